@@ -1,14 +1,16 @@
-"""Tables stored as numbered version folders with a pointer to the live one.
+"""Tables stored as version folders with a pointer to the live one.
 
 Parquet cannot be updated in place and a path being read must not be
 overwritten, so every next state of a table is written to a fresh folder
-``v00001``, ``v00002`` ... and only then does ``_LIVE`` name it.  A crash
-before the pointer moves leaves the previous version live; the partial
-folder is never read.
+(``v00001-<attempt>``, ``v00002-<attempt>`` ...) and only then does
+``_LIVE`` name it.  A crash before the pointer moves leaves the previous
+version live; the partial folder of the interrupted attempt is never read.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -24,31 +26,66 @@ class VersionedTable:
     def _pointer(self) -> str:
         return f"{self.location}/_LIVE"
 
-    def live_version(self) -> int | None:
+    def _live(self) -> tuple[int, str] | None:
         text = fs.read_text(self.spark, self._pointer)
-        return int(text.strip()) if text else None
+        if not text:
+            return None
+        number, folder = text.strip().split(" ", 1)
+        return int(number), folder
 
-    def exists(self) -> bool:
-        return self.live_version() is not None
+    def live_version(self) -> int | None:
+        live = self._live()
+        return live[0] if live else None
+
+    def live_path(self) -> str:
+        live = self._live()
+        if live is None:
+            raise FileNotFoundError(f"no live version under {self.location}")
+        return f"{self.location}/{live[1]}"
 
-    def path_of(self, version: int) -> str:
-        return f"{self.location}/v{version:05d}"
+    def exists(self) -> bool:
+        return self._live() is not None
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        v = self.live_version()
-        if v is None:
-            raise FileNotFoundError(f"no live version under {self.location}")
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path_of(v))
+        return reader.parquet(self.live_path())
 
     def write(self, df: DataFrame, partition_by: tuple[str, ...] = (), version: int | None = None) -> int:
-        """Write the next version and make it live; returns its number."""
+        """Write the next version to a fresh folder and make it live; returns its number."""
         v = version if version is not None else (self.live_version() or 0) + 1
-        writer = df.write.mode("overwrite")
+        folder = f"v{v:05d}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path_of(v))
-        fs.write_text(self.spark, self._pointer, str(v))
+        writer.parquet(f"{self.location}/{folder}")
+        self.commit(v, folder)
         return v
+
+    def commit(self, version: int, folder: str | None = None) -> None:
+        """Make ``version`` live; without a folder it keeps the live folder (no change).
+
+        Each commit is also logged, so every committed version stays findable.
+        """
+        if folder is None:
+            live = self._live()
+            if live is None:
+                raise FileNotFoundError(f"no live version under {self.location}")
+            folder = live[1]
+        fs.write_text(self.spark, f"{self.location}/_log/{version:05d}", folder)
+        fs.write_text(self.spark, self._pointer, f"{version} {folder}")
+
+    def committed(self) -> list[tuple[int, str]]:
+        """(version, full path) of every committed version, oldest first.
+
+        A version logged but superseded by a later commit of the same
+        number (a rerun) appears once, with its last folder.
+        """
+        out = []
+        for name in fs.list_names(self.spark, f"{self.location}/_log"):
+            if name.isdigit():
+                folder = fs.read_text(self.spark, f"{self.location}/_log/{name}")
+                out.append((int(name), f"{self.location}/{folder.strip()}"))
+        live = self.live_version()
+        return [x for x in out if live is not None and x[0] <= live]
