@@ -53,6 +53,21 @@ def audit_log_init(spark: SparkSession, existing: DataFrame | None, ctx: RunCont
     return current.unionByName(init.crossJoin(empty).drop("_n"))
 
 
+def model_events(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Audit events from plain values, with ``log_id`` computed by Spark.
+
+    Each row is (event_type, model_name, schema_name, invocation_id,
+    event_timestamp, status, row_count, execution_time_ms, run_started_at,
+    created_at), timestamps as naive ``datetime`` wall-clock values.  The
+    values travel as data, not as literals, so every run reuses the same
+    compiled plan.
+    """
+    schema = ("event_type string, model_name string, schema_name string, invocation_id string, "
+              "event_timestamp timestamp_ntz, status string, row_count bigint, execution_time_ms bigint, "
+              "run_started_at timestamp_ntz, created_at timestamp_ntz")
+    return with_log_id(spark.createDataFrame(rows, schema))
+
+
 def model_event(spark: SparkSession, model: str, ctx: RunContext, event_type: str, status: str,
                 at: str, row_count: DataFrame | None = None) -> DataFrame:
     """One start or end event of a model run.

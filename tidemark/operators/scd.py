@@ -35,14 +35,18 @@ def scd_id(key: str, valid_from: str = "valid_from") -> Column:
 
 
 def scd2_apply(state: DataFrame | None, batch: DataFrame, key: str, payload: Sequence[str],
-               clock: Column, loaded_at: Column, hard_deletes: bool = True) -> DataFrame:
+               clock: Column, loaded_at: Column, hard_deletes: bool = True,
+               params: DataFrame | None = None) -> DataFrame:
     """Apply one batch; returns rows tagged ``_kind`` = ``state`` or ``closed``.
 
     ``batch`` holds one row per non-NULL key with the payload and
     ``updated_at``.  ``state`` holds one row per key ever seen: the open
     version's payload and times with ``is_open``, and ``last_valid_to``.
     ``state`` rows form the next state; ``closed`` rows are the versions
-    this batch closed, in history layout.
+    this batch closed, in history layout.  ``params``, a one-row DataFrame,
+    is joined to every row so that ``clock`` and ``loaded_at`` can name its
+    columns: a run's values then travel as data and every run reuses the
+    same compiled plan.
     """
     payload = list(payload)
     b = batch.select(F.col(key).alias("_k"), *[F.col(c).alias(f"b_{c}") for c in payload],
@@ -60,6 +64,8 @@ def scd2_apply(state: DataFrame | None, batch: DataFrame, key: str, payload: Seq
                          *[F.col(c).alias(f"s_{c}") for c in ["updated_at", "valid_from", "snapshot_loaded_at",
                                                                "is_open", "last_valid_to"]])
         j = s.join(b, "_k", "full_outer")
+    if params is not None:
+        j = j.crossJoin(F.broadcast(params))
     is_open = F.coalesce(F.col("s_is_open"), F.lit(False))
     present = F.coalesce(F.col("b_present"), F.lit(False))
     advance = is_open & present & (F.col("b_u") > F.col("s_valid_from"))
@@ -160,14 +166,24 @@ def scd2_lookup(history: DataFrame, probes: DataFrame, key: str, at_col: str,
                 version_cols: Sequence[str]) -> DataFrame:
     """For each probe row, the version of its key valid at its instant, or NULLs.
 
-    An equi-join on the key with the interval test as a join condition; a
-    key's versions are few (at most one per run), so even a key asked about
-    very often meets a bounded number of versions per probe.
+    Versions are spread over the calendar days they cover (open ones up to
+    the latest probe) and joined to the probes on (key, day), with the exact
+    half-open interval test as a join condition.  A key asked about very
+    often, with many versions, is thus spread over many join partitions
+    instead of meeting all its probes in one task; each probe meets only the
+    few versions overlapping its day.
     """
-    h = history.select(F.col(key).alias("_hk"), *version_cols)
-    cond = ((probes[key] == h["_hk"]) & (h["valid_from"] <= probes[at_col])
-            & (h["valid_to"].isNull() | (probes[at_col] < h["valid_to"])))
-    return probes.join(h, cond, "left").drop("_hk")
+    last = probes.agg(F.max(F.to_date(at_col)).alias("_last_day"))
+    start = F.to_date("valid_from")
+    end = F.least(F.to_date(F.coalesce(F.col("valid_to"), F.col("valid_from"))), F.col("_last_day"))
+    end = F.when(F.col("valid_to").isNull(), F.col("_last_day")).otherwise(end)
+    days = F.when(end >= start, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
+    h = (history.select(F.col(key).alias("_hk"), *version_cols).crossJoin(F.broadcast(last))
+         .select("*", F.explode(days).alias("_day")).drop("_last_day"))
+    p = probes.withColumn("_pday", F.to_date(at_col))
+    cond = ((p[key] == h["_hk"]) & (p["_pday"] == h["_day"]) & (h["valid_from"] <= p[at_col])
+            & (h["valid_to"].isNull() | (p[at_col] < h["valid_to"])))
+    return p.join(h, cond, "left").drop("_hk", "_day", "_pday")
 
 
 def scd2_changes(history: DataFrame, key: str, cols: Sequence[str], at: str = "valid_from") -> DataFrame:

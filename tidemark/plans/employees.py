@@ -21,11 +21,12 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.context import RunContext, new_work_dir, ts_lit
+from tidemark.context import new_work_dir
 from tidemark.functions import midnight
 from tidemark.operators import audit, incremental, scd, staging
 from tidemark.plans.schedule import Run, runs_frame, successful_runs, tag_batches
@@ -206,38 +207,58 @@ class EmployeeReplay:
         name = "employees_current" if mode == "merge" else "employees_snapshot"
         table = VersionedTable(self.spark, f"{self.location}/{name}")
         self.stage("current")
-        for run in self._runs_after(table, until):
-            began = time.monotonic()
-            prev = self._read(table.live_path(), name) if table.exists() else None
-            batch = self._batch("current", run)
-            observation = Observation(f"{name}_{run.idx}") if audit_log else None
-            if batch is None and prev is not None:
-                table.commit(run.idx)
-                rows = None
-            else:
-                if batch is None:
-                    batch = self.spark.createDataFrame([], self._schemas["current"])
-                batch = batch.select(*CURRENT_COLUMNS)
-                op = incremental.merge_upsert if mode == "merge" else incremental.delete_insert
-                nxt = op(prev, batch, ["employee_id"])
-                if observation is not None:
-                    nxt = nxt.observe(observation, F.count(F.lit(1)).alias("n"))
-                table.write(nxt, version=run.idx)
-                rows = observation.get["n"] if observation is not None else None
+        # Appends only read a committed state, so they overlap the next run's merge.
+        with ThreadPoolExecutor(max_workers=1) as appends:
+            pending = [self._step(table, name, mode, run, fact, audit_log, appends)
+                       for run in self._runs_after(table, until)]
+            for f in pending:
+                if f is not None:
+                    f.result()
+        return table
+
+    def _step(self, table: VersionedTable, name: str, mode: str, run: Run, fact: bool, audit_log: bool,
+              appends: ThreadPoolExecutor):
+        """Apply one run and commit it; returns its pending appends, if any."""
+        began = time.monotonic()
+        prev = self._read(table.live_path(), name) if table.exists() else None
+        batch = self._batch("current", run)
+        observation = Observation(f"{name}_{run.idx}") if audit_log else None
+        if batch is None and prev is not None:
+            table.commit(run.idx)
+            rows = None
+        else:
+            if batch is None:
+                batch = self.spark.createDataFrame([], self._schemas["current"])
+            batch = batch.select(*CURRENT_COLUMNS)
+            op = incremental.merge_upsert if mode == "merge" else incremental.delete_insert
+            nxt = op(prev, batch, ["employee_id"])
+            if observation is not None:
+                nxt = nxt.observe(observation, F.count(F.lit(1)).alias("n"))
+            table.write(nxt, version=run.idx)
+            rows = observation.get["n"] if observation is not None else None
+        if audit_log and rows is None:
+            rows = self._read(table.live_path(), name).count()
+        elapsed = time.monotonic() - began
+        state_path = table.live_path()
+
+        def after() -> None:
             if fact:
-                self._append_fact(table, run)
+                self._append_fact(state_path, run)
             if audit_log:
-                if rows is None:
-                    rows = self._read(table.live_path(), name).count()
-                self._log_events(name, run, rows, time.monotonic() - began)
-        return table
+                self._log_events(name, run, rows, elapsed)
+        return appends.submit(after) if (fact or audit_log) else None
 
-    def _append_fact(self, current: VersionedTable, run: Run) -> None:
-        ctx = RunContext(execution_date=str(run.execution_date), now=str(run.run_started_at),
-                         invocation_id=run.invocation_id, run_started_at=str(run.run_started_at),
-                         target=run.target, schema=run.target)
-        state = self._read(current.live_path(), "employees_current")
-        rows = incremental.append_by_date(run.idx > 1, state, "record_date", ctx)
+    def _append_fact(self, state_path: str, run: Run) -> None:
+        """Append the run's rows: the whole table on the first run, else its execution date's.
+
+        The date and clock come in as a one-row frame rather than literals,
+        so every run reuses one compiled plan.
+        """
+        state = self._read(state_path, "employees_current")
+        params = self.spark.createDataFrame([(run.idx == 1, run.execution_date, run.run_started_at)],
+                                            "_all boolean, _day date, loaded_at timestamp_ntz")
+        rows = (state.crossJoin(F.broadcast(params))
+                .filter(F.col("_all") | (F.col("record_date") == F.col("_day"))))
         rows.select(*FACT_COLUMNS).write.mode("append").partitionBy("record_date").parquet(self.fact_path)
 
     @property
@@ -249,13 +270,13 @@ class EmployeeReplay:
         return f"{self.location}/audit_log"
 
     def _log_events(self, model: str, run: Run, rows: int, elapsed_s: float) -> None:
+        """Append the run's start and end events; the end carries the table's row count."""
         start = run.run_started_at
         end = start + dt.timedelta(seconds=max(elapsed_s, 0.0))
-        ctx = RunContext(execution_date=str(run.execution_date), now=str(end), invocation_id=run.invocation_id,
-                         run_started_at=str(start), target=run.target, schema=run.target)
-        counted = self.spark.createDataFrame([(int(rows),)], "n bigint")
-        events = audit.model_event(self.spark, model, ctx, "MODEL_START", "RUNNING", str(start)).unionByName(
-            audit.model_event(self.spark, model, ctx, "MODEL_END", "SUCCESS", str(end), counted))
+        events = audit.model_events(self.spark, [
+            ("MODEL_START", model, run.target, run.invocation_id, start, "RUNNING", None, None, start, start),
+            ("MODEL_END", model, run.target, run.invocation_id, end, "SUCCESS", int(rows), None, start, end),
+        ])
         events.coalesce(1).write.mode("append").parquet(self.audit_path)
 
     def scd(self, until: int | None = None) -> VersionedTable:
@@ -273,8 +294,9 @@ class EmployeeReplay:
             batch = self._batch("scd", run)
             if batch is None:
                 batch = self.spark.createDataFrame([], self._schemas["scd"])
-            clock = ts_lit(run.run_started_at)
-            out = scd.scd2_apply(prev, batch, "employee_id", SCD_PAYLOAD, clock=clock, loaded_at=clock)
+            params = self.spark.createDataFrame([(run.run_started_at,)], "_clock timestamp_ntz")
+            out = scd.scd2_apply(prev, batch, "employee_id", SCD_PAYLOAD, clock=F.col("_clock"),
+                                 loaded_at=F.col("_clock"), params=params)
             table.write(out, partition_by=("_kind",), version=run.idx)
         return table
 

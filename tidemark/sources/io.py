@@ -137,14 +137,15 @@ def inline_source(spark: SparkSession, rows: Iterable[tuple], schema: T.StructTy
     return spark.createDataFrame(list(rows), schema)
 
 
+def _plain_path(p: str) -> str:
+    if p.startswith("file:"):
+        p = "/" + p[5:].lstrip("/")
+    return p.rstrip("/")
+
+
 def _reads_from(df: DataFrame, location: str) -> bool:
-    loc = location.rstrip("/")
-    loc_plain = loc[5:] if loc.startswith("file:") else loc
-    for f in df.inputFiles():
-        f_plain = f[5:] if f.startswith("file:") else f
-        if f_plain.startswith(loc_plain + "/") or f_plain == loc_plain:
-            return True
-    return False
+    loc = _plain_path(location)
+    return any(f == loc or f.startswith(loc + "/") for f in map(_plain_path, df.inputFiles()))
 
 
 def full_refresh(df: DataFrame, location: str, partition_by: Iterable[str] = ()) -> None:
