@@ -113,3 +113,24 @@ def test_column_profile_orders_each_type_natively(spark):
     assert (p["n"]["min_value"], p["n"]["max_value"], p["n"]["distinct_count"]) == ("9", "10", 2)
     assert (p["s"]["min_value"], p["s"]["max_value"]) == ("B", "b")
     assert p["t"]["min_value"] == "2024-01-01 00:00:00.5" and str(p["t"]["null_percentage"]) == "66.67"
+
+
+def test_error_severity_stops_the_run(spark):
+    df = spark.createDataFrame([(None,), (1,)], "k int")
+    report = checks.run_checks(df, [checks.Check("k", "not_null", severity="error")])
+    with pytest.raises(checks.CheckFailed, match="not_null"):
+        checks.enforce(report)
+    warn = checks.run_checks(df, [checks.Check("k", "not_null")])
+    assert checks.enforce(warn).first()["status"] == "warn"
+
+
+def test_audit_hooks_skip_ci_target(spark):
+    from tidemark.context import RunContext
+    from tidemark.operators import audit
+
+    at = dt.datetime(2024, 1, 1, 6, 0, 1)
+    prod = RunContext(run_started_at="2024-01-01 06:00:00")
+    start = audit.log_model_start(spark, "m", prod, at).first()
+    assert (start["event_type"], start["status"], start["row_count"]) == ("MODEL_START", "RUNNING", None)
+    assert audit.log_model_end(spark, "m", prod, at, 7).first()["row_count"] == 7
+    assert audit.log_model_start(spark, "m", prod.with_(target="ci"), at).count() == 0

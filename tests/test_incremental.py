@@ -52,3 +52,26 @@ def test_retention_keeps_recent_and_undated_rows(spark):
         .select(F.col("t").cast("timestamp_ntz").alias("t"))
     kept = incremental.apply_retention(df, "t", 90, "2024-07-01").collect()
     assert sorted(str(r["t"]) for r in kept) == ["2024-04-02 00:00:00", "None"]
+
+
+def test_merge_can_require_unique_batch_keys(spark):
+    import pytest
+
+    batch = spark.createDataFrame([(1, "a"), (1, "b"), (None, "x"), (None, "y")], SCHEMA)
+    with pytest.raises(incremental.DuplicateKeyError):
+        incremental.merge_upsert(None, batch, ["k"], require_unique=True)
+    ok = spark.createDataFrame([(1, "a"), (None, "x"), (None, "y")], SCHEMA)
+    assert len(rows(incremental.merge_upsert(None, ok, ["k"], require_unique=True))) == 3
+
+
+def test_idempotent_append_replaces_the_day(spark, tmp_path):
+    path = str(tmp_path / "fact")
+    day1 = spark.createDataFrame([(1, "2024-01-01"), (2, "2024-01-02")], "k int, d string")
+    incremental.write_appended(day1, path, "d")
+    rerun = spark.createDataFrame([(3, "2024-01-02")], "k int, d string")
+    incremental.write_appended(rerun, path, "d", replace_partitions=True)
+    incremental.write_appended(rerun, path, "d", replace_partitions=True)
+    assert sorted((r["k"], str(r["d"])) for r in spark.read.parquet(path).collect()) == \
+        [(1, "2024-01-01"), (3, "2024-01-02")]
+    incremental.write_appended(rerun, path, "d")
+    assert spark.read.parquet(path).count() == 3

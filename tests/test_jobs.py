@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests import oracle
 from tests.fixtures import three_day_calendar, three_day_extract, write_tables

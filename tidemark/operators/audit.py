@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.context import RunContext, ts_lit
+from tidemark.context import RunContext
 from tidemark.functions import audit_log_id
 
 AUDIT_LOG_COLUMNS = ["log_id", "event_type", "model_name", "schema_name", "invocation_id",
@@ -68,26 +68,30 @@ def model_events(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return with_log_id(spark.createDataFrame(rows, schema))
 
 
-def model_event(spark: SparkSession, model: str, ctx: RunContext, event_type: str, status: str,
-                at: str, row_count: DataFrame | None = None) -> DataFrame:
-    """One start or end event of a model run.
+def _hooks_enabled(ctx: RunContext) -> bool:
+    # Continuous-integration runs write no audit events.
+    return ctx.target != "ci"
 
-    For an end event ``row_count`` is a one-row DataFrame with column ``n``,
-    typically the whole table's count, so the count stays lazy.
-    """
-    base = spark.createDataFrame([(1,)], "one int")
-    if row_count is not None:
-        base = base.crossJoin(row_count.select(F.col("n").cast("long").alias("_rows")))
-        rows = F.col("_rows")
-    else:
-        rows = F.lit(None).cast("long")
-    ev = base.select(
-        F.lit(event_type).alias("event_type"), F.lit(model).alias("model_name"),
-        F.lit(ctx.schema).alias("schema_name"), F.lit(ctx.invocation_id).alias("invocation_id"),
-        ts_lit(at).alias("event_timestamp"), F.lit(status).alias("status"),
-        rows.alias("row_count"), F.lit(None).cast("long").alias("execution_time_ms"),
-        ctx.started_col().alias("run_started_at"), ts_lit(at).alias("created_at"))
-    return with_log_id(ev)
+
+def log_model_start(spark: SparkSession, model: str, ctx: RunContext, at) -> DataFrame:
+    """A ``MODEL_START`` / ``RUNNING`` event with NULL metrics; none for target ``ci``."""
+    rows = [("MODEL_START", model, ctx.schema, ctx.invocation_id, at, "RUNNING", None, None,
+             _as_dt(ctx.run_started_at), at)] if _hooks_enabled(ctx) else []
+    return model_events(spark, rows)
+
+
+def log_model_end(spark: SparkSession, model: str, ctx: RunContext, at, row_count: int,
+                  execution_time_ms: int | None = None) -> DataFrame:
+    """A ``MODEL_END`` / ``SUCCESS`` event with the whole table's row count; none for ``ci``."""
+    rows = [("MODEL_END", model, ctx.schema, ctx.invocation_id, at, "SUCCESS", int(row_count),
+             execution_time_ms, _as_dt(ctx.run_started_at), at)] if _hooks_enabled(ctx) else []
+    return model_events(spark, rows)
+
+
+def _as_dt(value):
+    import datetime as dt
+
+    return dt.datetime.fromisoformat(value) if isinstance(value, str) else value
 
 
 def run_summary(events: DataFrame, sla_ms: int = 3_600_000) -> DataFrame:

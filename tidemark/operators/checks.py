@@ -177,6 +177,22 @@ def run_checks(df: DataFrame, checks: Sequence[Check], model: str | None = None)
     return report
 
 
+class CheckFailed(RuntimeError):
+    """Raised when a check of severity ``error`` has failures."""
+
+
+def enforce(report: DataFrame) -> DataFrame:
+    """Raise if any ``error``-severity check failed; otherwise return the report.
+
+    Only the failing checks' names reach the driver.
+    """
+    failed = report.filter(F.col("status") == "error").select("column_name", "test_name", "failures").collect()
+    if failed:
+        names = ", ".join(f"{r['test_name']}({r['column_name']}): {r['failures']}" for r in failed)
+        raise CheckFailed(f"error-severity checks failed: {names}")
+    return report
+
+
 def store_check_failures(df: DataFrame, checks: Sequence[Check], location: str,
                          prefix: str = "") -> dict[str, str]:
     """Store each check's failing rows in its own folder, replacing the last run's."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.context import RunContext, date_lit
@@ -28,13 +28,26 @@ def _key_match_anti(target: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     return target.join(batch_keys, cond, "left_anti")
 
 
-def merge_upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+class DuplicateKeyError(ValueError):
+    """Raised when a merge batch repeats a non-NULL key."""
+
+
+def merge_upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
+                 require_unique: bool = False) -> DataFrame:
     """Batch rows replace target rows with the same key; new keys are inserted.
 
     Target rows whose key is not in the batch are kept; a NULL key never
     matches, so a NULL-key batch row is always inserted.  The batch should
-    hold one row per key (see ``latest_per_key``).
+    hold one row per key (see ``latest_per_key``); ``require_unique`` checks
+    that with one aggregation and raises ``DuplicateKeyError`` otherwise.
     """
+    if require_unique:
+        keyed = batch
+        for k in keys:
+            keyed = keyed.filter(F.col(k).isNotNull())
+        repeated = keyed.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).collect()
+        if repeated:
+            raise DuplicateKeyError(f"merge batch repeats key {tuple(repeated[0])[:-1]}")
     if target is None:
         return batch
     return _key_match_anti(target, batch, keys).unionByName(batch)
@@ -61,6 +74,21 @@ def append_by_date(target_exists: bool, source: DataFrame, date_col: str, ctx: R
     return rows.withColumn(loaded_at, ctx.now_col())
 
 
+def write_appended(rows: DataFrame, location: str, partition_col: str, replace_partitions: bool = False) -> None:
+    """Store the rows an append produced, partitioned by ``partition_col``.
+
+    Plain append duplicates a rerun's rows.  With ``replace_partitions`` the
+    partitions the rows fall into are replaced instead (dynamic partition
+    overwrite), so a rerun of the same day leaves the table unchanged.
+    """
+    writer = rows.write.partitionBy(partition_col)
+    if replace_partitions:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("append")
+    writer.parquet(location)
+
+
 def append_new_columns(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Target rows then batch rows, matched by name.
 

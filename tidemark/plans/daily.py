@@ -13,11 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.context import RunContext, new_work_dir, ts_lit
+from tidemark.context import RunContext, new_work_dir
 from tidemark.functions import parse_ymd
-from tidemark.operators import audit, checks, incremental, profiling, scd, staging
-from tidemark.plans import defaults, dimensions
-from tidemark.plans.employees import (CURRENT_COLUMNS, FACT_COLUMNS, SCD_COLUMNS, SCD_PAYLOAD, current_tops,
+from tidemark.operators import audit, checks, incremental, profiling, scd
+from tidemark.plans import dimensions
+from tidemark.plans.employees import (CURRENT_COLUMNS, FACT_COLUMNS, SCD_PAYLOAD, current_tops,
                                       rebuild_current, rebuild_fact, rebuild_scd, scd_tops, typed_batches)
 from tidemark.plans.schedule import Run, batch_of, runs_frame, successful_runs
 from tidemark.sources.io import full_refresh, read_tables, store_failures
@@ -123,12 +123,13 @@ def daily_run(spark: SparkSession, tables: str, execution_date: str | None = Non
     batch = tops.filter(F.col("run_idx") == run.idx).select(*CURRENT_COLUMNS)
     for model, op in (("employees_current", incremental.merge_upsert),
                       ("employees_snapshot", incremental.delete_insert)):
-        audit_rows = [audit.model_event(spark, model, ctx, "MODEL_START", "RUNNING", ctx.now)]
+        started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        start_event = audit.log_model_start(spark, model, ctx, max(started, run.run_started_at))
         op(previous, batch, ["employee_id"]).write.parquet(f"{location}/{model}")
         n = spark.read.parquet(f"{location}/{model}").count()
-        audit_rows.append(audit.model_event(spark, model, ctx, "MODEL_END", "SUCCESS", ctx.now,
-                                            spark.createDataFrame([(n,)], "n bigint")))
-        staging.union_all(*audit_rows).write.mode("append").parquet(f"{location}/audit_log")
+        ended = max(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), started, run.run_started_at)
+        end_event = audit.log_model_end(spark, model, ctx, ended, n)
+        start_event.unionByName(end_event).write.mode("append").parquet(f"{location}/audit_log")
         note(model, n, "success")
     current = spark.read.parquet(f"{location}/employees_current")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.context import RunContext, date_lit, new_work_dir, ts_lit
-from tidemark.functions import (cents_to_dollars, parse_dmy, parse_ymd, pct_2dp,
+from tidemark.functions import (cents_to_dollars, parse_dmy, parse_ymd,
                                 surrogate_key)
 from tidemark.operators import checks, profiling, staging
 from tidemark.plans import defaults
