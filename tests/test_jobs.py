@@ -109,3 +109,20 @@ def test_store_check_failures_one_set_per_check(spark, tmp_path):
                                              checks.Check("k", "positive_value")], str(tmp_path))
     counts = {name: spark.read.parquet(p).count() for name, p in paths.items()}
     assert counts == {"not_null_k": 1, "not_null_v": 1, "positive_value_k": 0}
+
+
+def test_backfill_replaces_only_its_range_and_is_idempotent(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tidemark.plans import employees
+
+    tables = oracle_tables_dir()
+    location = str(tmp_path / "fact")
+    in_range = employee_jobs.backfill_fact_history(spark, tables, "2024-03-01", "2024-03-07", location=location)
+    stored = spark.read.parquet(location)
+    outside = stored.filter(~F.col("record_date").between("2024-03-01", "2024-03-07"))
+    before = employees.fact_table(spark, tables).filter(~F.col("record_date").between("2024-03-01", "2024-03-07"))
+    cols = employees.FACT_COLUMNS
+    assert sorted(outside.select(*cols).collect()) == sorted(before.select(*cols).collect())
+    keys = in_range.groupBy("employee_id", "record_date").count()
+    assert keys.filter("count > 1").count() == 0 and in_range.count() > 0

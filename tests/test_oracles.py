@@ -53,6 +53,11 @@ FAST = {
     "stream_current_upsert": (streams.stream_current_upsert, streams.STREAM_CURRENT_UPSERT_SQL),
     "stream_extract_history": (streams.stream_extract_history, streams.STREAM_EXTRACT_HISTORY_SQL),
     "stream_run_summary": (streams.stream_run_summary, streams.STREAM_RUN_SUMMARY_SQL),
+    "orphan_job_title_rows": (extract.orphan_job_title_rows, extract.ORPHAN_JOB_TITLE_ROWS_SQL),
+    "employees_current_rebuild": (employee_jobs.employees_current_rebuild, employee_sql.EMPLOYEES_CURRENT_SQL),
+    "fact_employee_history_rebuild": (employee_jobs.fact_employee_history_rebuild,
+                                      employee_sql.FACT_EMPLOYEE_HISTORY_SQL),
+    "employee_scd_rebuild": (employee_jobs.employee_scd_rebuild, employee_sql.EMPLOYEE_SCD_SQL),
 }
 
 REPLAYED = {

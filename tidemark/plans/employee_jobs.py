@@ -52,6 +52,23 @@ def audit_model_events(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(replay.audit_path)
 
 
+# --- one-pass rebuilds ---------------------------------------------------------
+
+def employees_current_rebuild(spark: SparkSession, tables: str) -> DataFrame:
+    """The current table after every successful run, rebuilt in one job instead of run by run."""
+    return current_table(spark, tables)
+
+
+def fact_employee_history_rebuild(spark: SparkSession, tables: str) -> DataFrame:
+    """The history fact after every successful run, rebuilt in one job."""
+    return fact_table(spark, tables)
+
+
+def employee_scd_rebuild(spark: SparkSession, tables: str) -> DataFrame:
+    """The type 2 history after every successful run, rebuilt in one job."""
+    return scd_history(spark, tables)
+
+
 # --- point-in-time questions ------------------------------------------------
 
 def employee_as_of_lookup(spark: SparkSession, tables: str) -> DataFrame:
@@ -154,22 +171,24 @@ BACKFILL_LAST = "2024-03-07"
 
 
 def backfill_fact_history(spark: SparkSession, tables: str, first: str = BACKFILL_FIRST,
-                          last: str = BACKFILL_LAST, now: str = defaults.NOW) -> DataFrame:
+                          last: str = BACKFILL_LAST, now: str = defaults.NOW,
+                          location: str | None = None) -> DataFrame:
     """Reload the fact for a range of record dates, replacing only those dates' partitions.
 
-    Runs the backfill twice into the same stored fact: dynamic partition
-    overwrite replaces the range's partitions, so the rerun leaves the same
-    rows.  Returns the rows of the range as stored.
+    The stored fact starts as the schedule left it; the backfill then runs
+    twice.  Dynamic partition overwrite replaces exactly the range's
+    partitions, so dates outside it are untouched and the rerun leaves the
+    same rows.  Returns the range's rows as stored.
     """
-    location = new_work_dir(spark, "fact_backfill") + "/fact"
+    location = location or new_work_dir(spark, "fact_backfill") + "/fact"
+    fact_table(spark, tables).write.partitionBy("record_date").parquet(location)
     ctx = defaults.DEFAULT_CONTEXT.with_(now=now)
     typed = staging.stage_employees(read_tables(spark, tables, "hr_extract"))
     source = typed.filter(F.col("employee_id").isNotNull())
     rows = incremental.backfill_rows(source, "record_date", first, last, ctx)
     rows = staging.latest_per_key(rows, ["employee_id", "record_date"], [F.col("record_id").desc()])
     for _ in range(2):
-        (rows.select(*FACT_COLUMNS).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("record_date").parquet(location))
+        incremental.write_appended(rows.select(*FACT_COLUMNS), location, "record_date", replace_partitions=True)
     stored = spark.read.parquet(location)
     return stored.filter(F.col("record_date").between(date_lit(first), date_lit(last))).select(*FACT_COLUMNS)
 

@@ -57,6 +57,19 @@ WHERE department_id IS NOT NULL
 """
 
 
+def orphan_job_title_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Relationships test: extract rows whose job title id is missing from the seed."""
+    return checks.relationships(extract(spark, tables, ["record_id", "job_title_id"]), "job_title_id",
+                                read_tables(spark, tables, "job_titles"), "job_title_id")
+
+
+ORPHAN_JOB_TITLE_ROWS_SQL = """
+SELECT record_id, job_title_id FROM hr_extract e
+WHERE job_title_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM job_titles j WHERE j.job_title_id = e.job_title_id)
+"""
+
+
 def orphan_department_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Referential integrity: distinct extract department ids with no seed row."""
     return checks.referential_integrity(extract(spark, tables, ["department_id"]), "department_id",
