@@ -123,6 +123,6 @@ def test_backfill_replaces_only_its_range_and_is_idempotent(spark, tmp_path):
     outside = stored.filter(~F.col("record_date").between("2024-03-01", "2024-03-07"))
     before = employees.fact_table(spark, tables).filter(~F.col("record_date").between("2024-03-01", "2024-03-07"))
     cols = employees.FACT_COLUMNS
-    assert sorted(outside.select(*cols).collect()) == sorted(before.select(*cols).collect())
+    assert sorted(outside.select(*cols).collect(), key=str) == sorted(before.select(*cols).collect(), key=str)
     keys = in_range.groupBy("employee_id", "record_date").count()
     assert keys.filter("count > 1").count() == 0 and in_range.count() > 0

@@ -99,7 +99,7 @@ def test_replay_equals_brute_force_and_resumes(spark, small):
     assert sorted(((r["employee_id"], r["last_name"], r["valid_from"], r["valid_to"]) for r in hist), key=str) == \
         brute_scd(runs)
     again = employees.EmployeeReplay(spark, small, location=replay.location).current("merge", until=limit)
-    assert sorted(again.read().collect()) == sorted(table.read().collect())
+    assert sorted(again.read().collect(), key=str) == sorted(table.read().collect(), key=str)
 
 
 def test_replay_ignores_uncommitted_partial_write(spark, tmp_path, small):

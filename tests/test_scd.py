@@ -38,9 +38,10 @@ def test_three_days_replay_and_rebuild(spark, tmp_path):
     fact = spark.read.parquet(replay.fact_path)
     assert [fact.filter(F.col("loaded_at") <= D(2024, 3, d, 6)).count() for d in (1, 2, 3)] == [4, 7, 7]
     cols = employees.FACT_COLUMNS
-    assert sorted(fact.select(*cols).collect()) == sorted(employees.fact_table(spark, tables).select(*cols).collect())
+    assert sorted(fact.select(*cols).collect(), key=str) == \
+        sorted(employees.fact_table(spark, tables).select(*cols).collect(), key=str)
     snapshot = replay.current("delete_insert").read()
-    assert sorted(snapshot.collect()) == sorted(current.collect())
+    assert sorted(snapshot.collect(), key=str) == sorted(current.collect(), key=str)
 
 
 def _random_batches(seed: int, runs: int = 8, keys: int = 5):
