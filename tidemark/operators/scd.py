@@ -48,24 +48,41 @@ def scd2_apply(state: DataFrame | None, batch: DataFrame, key: str, payload: Seq
     columns: a run's values then travel as data and every run reuses the
     same compiled plan.
     """
-    payload = list(payload)
-    b = batch.select(F.col(key).alias("_k"), *[F.col(c).alias(f"b_{c}") for c in payload],
-                     F.col("updated_at").alias("b_u"), F.lit(True).alias("b_present"))
+    payload = tuple(payload)
+    types = tuple(batch.select(*payload).dtypes)
+    s_cols, b_cols, rows = _apply_expressions(key, payload, types, hard_deletes, clock, loaded_at)
+    b = batch.select(*b_cols)
     if state is None:
-        s_cols = [F.lit(None).cast(t).alias(f"s_{c}") for c, t in batch.select(*payload).dtypes]
-        j = b.select("*", *s_cols,
-                     F.lit(None).cast("timestamp_ntz").alias("s_updated_at"),
-                     F.lit(None).cast("timestamp_ntz").alias("s_valid_from"),
-                     F.lit(None).cast("timestamp_ntz").alias("s_snapshot_loaded_at"),
-                     F.lit(None).cast("boolean").alias("s_is_open"),
-                     F.lit(None).cast("timestamp_ntz").alias("s_last_valid_to"))
+        j = b.select("*", *[F.lit(None).cast(t).alias(f"s_{c}") for c, t in types],
+                     *[F.lit(None).cast(t).alias(f"s_{c}") for c, t in _STATE_TIMES])
     else:
-        s = state.select(F.col(key).alias("_k"), *[F.col(c).alias(f"s_{c}") for c in payload],
-                         *[F.col(c).alias(f"s_{c}") for c in ["updated_at", "valid_from", "snapshot_loaded_at",
-                                                               "is_open", "last_valid_to"]])
-        j = s.join(b, "_k", "full_outer")
+        j = state.select(*s_cols).join(b, "_k", "full_outer")
     if params is not None:
         j = j.crossJoin(F.broadcast(params))
+    return j.select(F.inline(rows))
+
+
+_STATE_TIMES = (("updated_at", "timestamp_ntz"), ("valid_from", "timestamp_ntz"),
+                ("snapshot_loaded_at", "timestamp_ntz"), ("is_open", "boolean"),
+                ("last_valid_to", "timestamp_ntz"))
+_EXPRESSIONS: dict = {}
+
+
+def _apply_expressions(key: str, payload: tuple, types: tuple, hard_deletes: bool, clock: Column,
+                       loaded_at: Column):
+    """The projections and the per-key outcome of ``scd2_apply``.
+
+    Column expressions do not depend on the DataFrames they are applied to,
+    so a replay that applies a batch per run builds them once.
+    """
+    cache_key = (key, payload, types, hard_deletes, str(clock), str(loaded_at))
+    if cache_key in _EXPRESSIONS:
+        return _EXPRESSIONS[cache_key]
+    s_cols = [F.col(key).alias("_k"), *[F.col(c).alias(f"s_{c}") for c in payload],
+              *[F.col(c).alias(f"s_{c}") for c, _ in _STATE_TIMES]]
+    b_cols = [F.col(key).alias("_k"), *[F.col(c).alias(f"b_{c}") for c in payload],
+              F.col("updated_at").alias("b_u"), F.lit(True).alias("b_present")]
+    payload_types = dict(types)
     is_open = F.coalesce(F.col("s_is_open"), F.lit(False))
     present = F.coalesce(F.col("b_present"), F.lit(False))
     advance = is_open & present & (F.col("b_u") > F.col("s_valid_from"))
@@ -75,8 +92,6 @@ def scd2_apply(state: DataFrame | None, batch: DataFrame, key: str, payload: Seq
     new_from = F.when(advance, F.col("b_u")).when(
         reopen, F.greatest(F.col("b_u"), F.coalesce(F.col("s_last_valid_to"), F.col("b_u"))))
 
-    payload_types = dict(batch.select(*payload).dtypes)
-
     def version(prefix, kind, valid_from, updated_at, valid_to, loaded, open_flag, last_to):
         values = [F.col(f"{prefix}_{c}") if prefix else F.lit(None).cast(payload_types[c]) for c in payload]
         return F.struct(
@@ -101,8 +116,8 @@ def scd2_apply(state: DataFrame | None, batch: DataFrame, key: str, payload: Seq
             .when(delete, F.array(closed, gone))
             .when(reopen, F.array(opened))
             .otherwise(F.array(kept)))
-    out = j.select(F.inline(rows))
-    return out
+    _EXPRESSIONS[cache_key] = (s_cols, b_cols, rows)
+    return s_cols, b_cols, rows
 
 
 def history_layout(versions: DataFrame, key: str, payload: Sequence[str], first: str = "first_name",
