@@ -31,7 +31,8 @@ VERSION_COLUMNS = ["updated_at", "valid_from", "valid_to", "snapshot_loaded_at"]
 
 def scd_id(key: str, valid_from: str = "valid_from") -> Column:
     """MD5 of the key and ``valid_from`` as ``yyyy-MM-dd HH:mm:ss``, joined by a pipe."""
-    return surrogate_key([F.col(key), F.date_format(valid_from, "yyyy-MM-dd HH:mm:ss")])
+    # The text cast of a wall-clock timestamp does not depend on the session time zone.
+    return surrogate_key([F.col(key), F.substring(F.col(valid_from).cast("string"), 1, 19)])
 
 
 def scd2_apply(state: DataFrame | None, batch: DataFrame, key: str, payload: Sequence[str],
@@ -212,7 +213,7 @@ def scd2_changes(history: DataFrame, key: str, cols: Sequence[str], at: str = "v
 
     def text(c: Column, t: str) -> Column:
         if t.startswith("timestamp"):
-            return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+            return F.substring(c.cast("string"), 1, 19)
         return c.cast("string")
 
     df = history.select(key, at, *[F.col(c) for c in cols],
