@@ -16,7 +16,7 @@ from tidemark.sources.versioned import VersionedTable
 EVENT_COLUMNS = [f.name for f in RUN_EVENTS_SCHEMA.fields]
 
 
-def events(spark: SparkSession, tables: str, columns=None) -> DataFrame:
+def read_events(spark: SparkSession, tables: str, columns=None) -> DataFrame:
     return read_tables(spark, tables, "run_events", columns)
 
 
@@ -26,7 +26,7 @@ def _log_id_sql(ts: str = "event_timestamp") -> str:
 
 def unexpected_event_types(spark: SparkSession, tables: str) -> DataFrame:
     """Accepted-values test on event types, with each unexpected value's count."""
-    return checks.accepted_values(events(spark, tables, ["event_type"]), "event_type", audit.EVENT_TYPES)
+    return checks.accepted_values(read_events(spark, tables, ["event_type"]), "event_type", audit.EVENT_TYPES)
 
 
 UNEXPECTED_EVENT_TYPES_SQL = """
@@ -38,7 +38,7 @@ GROUP BY event_type
 
 def rows_per_ms(spark: SparkSession, tables: str) -> DataFrame:
     """Throughput of each model end event: rows per millisecond, 0 without a duration."""
-    df = events(spark, tables, ["invocation_id", "event_type", "model_name", "event_timestamp",
+    df = read_events(spark, tables, ["invocation_id", "event_type", "model_name", "event_timestamp",
                                 "row_count", "execution_time_ms"])
     return df.filter(F.col("event_type") == "MODEL_END").select(
         "invocation_id", "model_name", "event_timestamp",
@@ -55,7 +55,7 @@ FROM run_events WHERE event_type = 'MODEL_END'
 
 def audit_log_ids(spark: SparkSession, tables: str) -> DataFrame:
     """The audit identifier of every event."""
-    df = audit.with_log_id(events(spark, tables))
+    df = audit.with_log_id(read_events(spark, tables))
     return df.select("invocation_id", "event_type", "model_name", "event_timestamp", "log_id")
 
 
@@ -64,7 +64,7 @@ AUDIT_LOG_IDS_SQL = f"SELECT invocation_id, event_type, model_name, event_timest
 
 def start_end_event_gap(spark: SparkSession, tables: str) -> DataFrame:
     """Model start events minus model end events, in one scan."""
-    df = events(spark, tables, ["event_type"])
+    df = read_events(spark, tables, ["event_type"])
     return df.agg((F.count_if(F.col("event_type") == "MODEL_START")
                    - F.count_if(F.col("event_type") == "MODEL_END")).alias("row_diff"))
 
@@ -77,7 +77,7 @@ SELECT (SELECT count(*) FROM run_events WHERE event_type = 'MODEL_START')
 
 def run_summary(spark: SparkSession, tables: str, sla_ms: int = 3_600_000) -> DataFrame:
     """One row per model run with duration, rows, status and a slow-run flag."""
-    return audit.run_summary(events(spark, tables), sla_ms)
+    return audit.run_summary(read_events(spark, tables), sla_ms)
 
 
 RUN_SUMMARY_SQL = """
@@ -100,7 +100,7 @@ FROM g
 
 def audit_log_init(spark: SparkSession, tables: str, ctx: RunContext = defaults.DEFAULT_CONTEXT) -> DataFrame:
     """The audit log after initialisation: existing events kept, INIT added only to an empty log."""
-    return audit.audit_log_init(spark, events(spark, tables), ctx)
+    return audit.audit_log_init(spark, read_events(spark, tables), ctx)
 
 
 AUDIT_LOG_INIT_SQL = f"""
@@ -117,7 +117,7 @@ WHERE NOT EXISTS (SELECT 1 FROM run_events)
 def audit_log_retention(spark: SparkSession, tables: str, today: str = defaults.TODAY, days: int = 90) -> DataFrame:
     """Rewrite the stored log keeping events of the last ``days`` days (and undated ones)."""
     log = VersionedTable(spark, new_work_dir(spark, "audit_log"))
-    log.write(events(spark, tables))
+    log.write(read_events(spark, tables))
     log.write(incremental.apply_retention(log.read(), "event_timestamp", days, today))
     return log.read()
 
@@ -137,7 +137,7 @@ AUDIT_LOG_CHECKS = (
 
 def audit_log_tests(spark: SparkSession, tables: str, failures_location: str | None = None) -> DataFrame:
     """The audit log's ten warn-level assertions, failing rows stored per assertion."""
-    log = audit.with_log_id(events(spark, tables))
+    log = audit.with_log_id(read_events(spark, tables))
     checks.store_check_failures(log, AUDIT_LOG_CHECKS, failures_location or new_work_dir(spark, "audit_log_failures"))
     return checks.run_checks(log, AUDIT_LOG_CHECKS).select(*checks.REPORT_COLUMNS)
 
@@ -183,7 +183,7 @@ def append_new_columns(spark: SparkSession, tables: str, change_at: str = SCHEMA
     """
     from tidemark.context import ts_lit
 
-    all_events = events(spark, tables)
+    all_events = read_events(spark, tables)
     old_cols = [c for c in EVENT_COLUMNS if c not in ("execution_time_ms", "created_at")]
     target = all_events.filter(F.col("event_timestamp") < ts_lit(change_at)).select(*old_cols)
     batch = all_events.filter(F.col("event_timestamp") >= ts_lit(change_at))
@@ -210,7 +210,7 @@ FROM run_events WHERE event_timestamp >= TIMESTAMP '{SCHEMA_CHANGE_AT}'
 def truncate_table_if_exists(spark: SparkSession, tables: str) -> DataFrame:
     """Store a copy of the log, empty it keeping its schema, and read it back."""
     location = new_work_dir(spark, "audit_log_copy") + "/table"
-    events(spark, tables).write.parquet(location)
+    read_events(spark, tables).write.parquet(location)
     truncate_if_exists(spark, location)
     return spark.read.parquet(location)
 

@@ -17,7 +17,7 @@ from tidemark.plans import defaults
 from tidemark.sources.io import read_tables, store_failures
 
 
-def extract(spark: SparkSession, tables: str, columns=None) -> DataFrame:
+def read_extract(spark: SparkSession, tables: str, columns=None) -> DataFrame:
     return read_tables(spark, tables, "hr_extract", columns)
 
 
@@ -25,7 +25,7 @@ def extract(spark: SparkSession, tables: str, columns=None) -> DataFrame:
 
 def not_null_employee_id(spark: SparkSession, tables: str) -> DataFrame:
     """Every extract row with a missing employee id: the not-null test on the key."""
-    return checks.not_null(extract(spark, tables), "employee_id")
+    return checks.not_null(read_extract(spark, tables), "employee_id")
 
 
 NOT_NULL_EMPLOYEE_ID_SQL = "SELECT * FROM hr_extract WHERE employee_id IS NULL"
@@ -33,7 +33,7 @@ NOT_NULL_EMPLOYEE_ID_SQL = "SELECT * FROM hr_extract WHERE employee_id IS NULL"
 
 def repeated_employee_days(spark: SparkSession, tables: str) -> DataFrame:
     """Uniqueness of (employee id, record date text): each repeated pair and its row count."""
-    return checks.unique(extract(spark, tables, ["employee_id", "record_date"]),
+    return checks.unique(read_extract(spark, tables, ["employee_id", "record_date"]),
                          ["employee_id", "record_date"])
 
 
@@ -46,7 +46,7 @@ GROUP BY employee_id, record_date HAVING count(*) > 1
 
 def orphan_department_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Relationships test: extract rows whose department id is missing from the seed."""
-    return checks.relationships(extract(spark, tables, ["record_id", "department_id"]), "department_id",
+    return checks.relationships(read_extract(spark, tables, ["record_id", "department_id"]), "department_id",
                                 read_tables(spark, tables, "departments"), "department_id")
 
 
@@ -59,7 +59,7 @@ WHERE department_id IS NOT NULL
 
 def orphan_job_title_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Relationships test: extract rows whose job title id is missing from the seed."""
-    return checks.relationships(extract(spark, tables, ["record_id", "job_title_id"]), "job_title_id",
+    return checks.relationships(read_extract(spark, tables, ["record_id", "job_title_id"]), "job_title_id",
                                 read_tables(spark, tables, "job_titles"), "job_title_id")
 
 
@@ -72,7 +72,7 @@ WHERE job_title_id IS NOT NULL
 
 def orphan_department_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Referential integrity: distinct extract department ids with no seed row."""
-    return checks.referential_integrity(extract(spark, tables, ["department_id"]), "department_id",
+    return checks.referential_integrity(read_extract(spark, tables, ["department_id"]), "department_id",
                                         read_tables(spark, tables, "departments"), "department_id")
 
 
@@ -85,7 +85,7 @@ WHERE department_id IS NOT NULL
 
 def orphan_job_title_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Referential integrity: distinct extract job title ids with no seed row."""
-    return checks.referential_integrity(extract(spark, tables, ["job_title_id"]), "job_title_id",
+    return checks.referential_integrity(read_extract(spark, tables, ["job_title_id"]), "job_title_id",
                                         read_tables(spark, tables, "job_titles"), "job_title_id")
 
 
@@ -98,7 +98,7 @@ WHERE job_title_id IS NOT NULL
 
 def nonpositive_salaries(spark: SparkSession, tables: str) -> DataFrame:
     """Positive-value test: every salary that is zero or negative."""
-    return checks.positive_value(extract(spark, tables, ["salary_cents"]), "salary_cents")
+    return checks.positive_value(read_extract(spark, tables, ["salary_cents"]), "salary_cents")
 
 
 NONPOSITIVE_SALARIES_SQL = "SELECT salary_cents AS field_value FROM hr_extract WHERE salary_cents <= 0"
@@ -106,7 +106,7 @@ NONPOSITIVE_SALARIES_SQL = "SELECT salary_cents AS field_value FROM hr_extract W
 
 def blank_first_names(spark: SparkSession, tables: str) -> DataFrame:
     """Not-empty-string test: first names empty once spaces are trimmed."""
-    return checks.not_empty_string(extract(spark, tables, ["first_name"]), "first_name")
+    return checks.not_empty_string(read_extract(spark, tables, ["first_name"]), "first_name")
 
 
 BLANK_FIRST_NAMES_SQL = "SELECT first_name AS field_value FROM hr_extract WHERE trim(first_name, ' ') = ''"
@@ -124,7 +124,7 @@ STAGED_SQL = (f"SELECT record_id, employee_id, first_name, last_name, {DOB_SQL}
 
 def future_birth_dates(spark: SparkSession, tables: str, today: str = defaults.TODAY) -> DataFrame:
     """Date-in-past test: parsed birth dates after today."""
-    dob = extract(spark, tables, ["date_of_birth"]).select(parse_dmy("date_of_birth").alias("date_of_birth"))
+    dob = read_extract(spark, tables, ["date_of_birth"]).select(parse_dmy("date_of_birth").alias("date_of_birth"))
     return checks.date_in_past(dob, "date_of_birth", date_lit(today))
 
 
@@ -135,7 +135,7 @@ FUTURE_BIRTH_DATES_SQL = (f"SELECT date_of_birth AS date_value FROM ({STAGED_SQL
 def extract_row_count_minimum(spark: SparkSession, tables: str,
                               min_count: int = defaults.MIN_EXTRACT_ROWS) -> DataFrame:
     """Row-count-minimum test: one row with the count when below ``min_count``."""
-    return checks.row_count_minimum(extract(spark, tables, ["record_id"]), min_count)
+    return checks.row_count_minimum(read_extract(spark, tables, ["record_id"]), min_count)
 
 
 EXTRACT_ROW_COUNT_MINIMUM_SQL = (f"SELECT count(*) AS cnt FROM hr_extract "
@@ -145,7 +145,7 @@ EXTRACT_ROW_COUNT_MINIMUM_SQL = (f"SELECT count(*) AS cnt FROM hr_extract "
 def assert_extract_row_count(spark: SparkSession, tables: str,
                              min_count: int = defaults.MIN_EXTRACT_ROWS) -> DataFrame:
     """Stop with an error naming the table and both counts when the extract is too small."""
-    return checks.assert_row_count(extract(spark, tables, ["record_id"]), min_count, "hr_extract")
+    return checks.assert_row_count(read_extract(spark, tables, ["record_id"]), min_count, "hr_extract")
 
 
 ASSERT_EXTRACT_ROW_COUNT_SQL = (f"SELECT 'hr_extract' AS table_name, count(*) AS actual, "
@@ -158,7 +158,7 @@ def store_test_failures(spark: SparkSession, tables: str, location: str | None =
     Returns every (test, failing row) pair as read back from the stored sets.
     """
     location = location or new_work_dir(spark, "source_test_failures")
-    raw = extract(spark, tables)
+    raw = read_extract(spark, tables)
     cols = ["employee_id", "first_name", "last_name", "record_date"]
     store_failures({f"not_null_{c}": checks.not_null(raw, c) for c in cols}, location)
     parts = [spark.read.parquet(f"{location}/not_null_{c}").select(F.lit(f"not_null_{c}").alias("test_name"), "*")
@@ -175,7 +175,7 @@ STORE_TEST_FAILURES_SQL = " UNION ALL ".join(
 
 def employee_surrogate_keys(spark: SparkSession, tables: str) -> DataFrame:
     """A surrogate key per extract row from employee id and record date text."""
-    df = extract(spark, tables, ["record_id", "employee_id", "record_date"])
+    df = read_extract(spark, tables, ["record_id", "employee_id", "record_date"])
     return df.select("record_id", surrogate_key(["employee_id", "record_date"]).alias("employee_key"))
 
 
@@ -187,7 +187,7 @@ FROM hr_extract
 
 def salary_in_dollars(spark: SparkSession, tables: str) -> DataFrame:
     """Salary cents as exact dollars, to cents and to whole dollars."""
-    df = extract(spark, tables, ["record_id", "salary_cents"])
+    df = read_extract(spark, tables, ["record_id", "salary_cents"])
     return df.select("record_id", cents_to_dollars("salary_cents", 2).alias("salary_dollars"),
                      cents_to_dollars("salary_cents", 0).alias("salary_whole_dollars"))
 
@@ -203,7 +203,7 @@ FROM hr_extract
 def stamp_audit_columns(spark: SparkSession, tables: str,
                         ctx: RunContext = defaults.DEFAULT_CONTEXT, table: str = "employees_raw") -> DataFrame:
     """Every extract row with the five standard audit columns appended."""
-    return staging.audit_columns(extract(spark, tables), ctx, table)
+    return staging.audit_columns(read_extract(spark, tables), ctx, table)
 
 
 STAMP_AUDIT_COLUMNS_SQL = f"""
@@ -222,7 +222,7 @@ def stage_employee_types(spark: SparkSession, tables: str, quarantine_location:
     The quarantine keeps each failing row unchanged with the names of the
     failing columns.  Returns the typed rows.
     """
-    raw = extract(spark, tables)
+    raw = read_extract(spark, tables)
     quarantine_location = quarantine_location or new_work_dir(spark, "staging_quarantine")
     staging.quarantine(raw, staging.EMPLOYEE_DATE_PARSERS).write.mode("overwrite").parquet(quarantine_location)
     return staging.stage_employees(raw)
@@ -233,7 +233,7 @@ STAGE_EMPLOYEE_TYPES_SQL = STAGED_SQL
 
 def latest_record_per_employee(spark: SparkSession, tables: str) -> DataFrame:
     """Each employee's latest record over the whole extract (NULL ids form one group)."""
-    typed = staging.stage_employees(extract(spark, tables))
+    typed = staging.stage_employees(read_extract(spark, tables))
     return staging.latest_per_key(typed, ["employee_id"], staging.latest_record_order())
 
 
@@ -249,7 +249,7 @@ SELECT record_id, employee_id, first_name, last_name, date_of_birth, hire_date,
 
 def extract_row_count(spark: SparkSession, tables: str) -> DataFrame:
     """The number of extract rows, repeated rows included."""
-    return profiling.row_count(extract(spark, tables, ["record_id"]))
+    return profiling.row_count(read_extract(spark, tables, ["record_id"]))
 
 
 EXTRACT_ROW_COUNT_SQL = "SELECT count(*) AS cnt FROM hr_extract"
@@ -257,7 +257,7 @@ EXTRACT_ROW_COUNT_SQL = "SELECT count(*) AS cnt FROM hr_extract"
 
 def null_percentage_by_column(spark: SparkSession, tables: str) -> DataFrame:
     """NULL share of every extract column, 0 to 100 to two places."""
-    return profiling.null_percentage_by_column(extract(spark, tables))
+    return profiling.null_percentage_by_column(read_extract(spark, tables))
 
 
 def _null_pct_sql(col: str) -> str:
@@ -274,7 +274,7 @@ NULL_PERCENTAGE_BY_COLUMN_SQL = " UNION ALL ".join(
 
 def duplicate_employee_day_count(spark: SparkSession, tables: str) -> DataFrame:
     """Rows beyond one per distinct (employee id, record date) pair."""
-    return profiling.duplicate_count(extract(spark, tables, ["employee_id", "record_date"]),
+    return profiling.duplicate_count(read_extract(spark, tables, ["employee_id", "record_date"]),
                                      ["employee_id", "record_date"])
 
 
@@ -287,13 +287,13 @@ FROM hr_extract
 
 def duplicate_employee_day_count_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Surplus rows per (employee id, record date) with an estimated distinct count."""
-    return profiling.duplicate_count_approx(extract(spark, tables, ["employee_id", "record_date"]),
+    return profiling.duplicate_count_approx(read_extract(spark, tables, ["employee_id", "record_date"]),
                                             ["employee_id", "record_date"])
 
 
 def salary_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Minimum, maximum, mean, row count and non-NULL count of salaries."""
-    return profiling.column_stats(extract(spark, tables, ["salary_cents"]), "salary_cents")
+    return profiling.column_stats(read_extract(spark, tables, ["salary_cents"]), "salary_cents")
 
 
 SALARY_STATS_SQL = """
@@ -304,7 +304,7 @@ SELECT min(salary_cents) AS min_value, max(salary_cents) AS max_value, avg(salar
 
 def flag_salary_outliers(spark: SparkSession, tables: str) -> DataFrame:
     """Flag salaries strictly outside the whole table's interquartile fences."""
-    df = extract(spark, tables, ["record_id", "salary_cents"])
+    df = read_extract(spark, tables, ["record_id", "salary_cents"])
     return profiling.flag_outliers(df, "salary_cents", 1.5, "is_salary_outlier")
 
 
@@ -318,12 +318,12 @@ FROM hr_extract, q
 
 def salary_fences_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate salary fences, for extracts too large for exact quartiles."""
-    return profiling.approx_fences(extract(spark, tables, ["salary_cents"]), "salary_cents")
+    return profiling.approx_fences(read_extract(spark, tables, ["salary_cents"]), "salary_cents")
 
 
 def extract_column_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Counts, NULL share, distinct count, minimum and maximum of every extract column."""
-    return profiling.column_profile(extract(spark, tables))
+    return profiling.column_profile(read_extract(spark, tables))
 
 
 def _text_sql(col: str, kind: str) -> str:
@@ -344,7 +344,7 @@ EXTRACT_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 def daily_extract_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Scorecard per landing day: volume, employees, missing keys, repeats,
     bad or late record dates and unknown departments."""
-    raw = extract(spark, tables, ["record_id", "employee_id", "record_date", "department_id", "landed_at"])
+    raw = read_extract(spark, tables, ["record_id", "employee_id", "record_date", "department_id", "landed_at"])
     depts = read_tables(spark, tables, "departments", ["department_id"]).distinct() \
         .select(F.col("department_id").alias("_dept"), F.lit(True).alias("_known"))
     rd = parse_ymd("record_date")
@@ -376,7 +376,7 @@ GROUP BY 1
 
 def extract_freshness(spark: SparkSession, tables: str, now: str = defaults.NOW) -> DataFrame:
     """Freshness of the employee source from its newest valid record date."""
-    df = extract(spark, tables, ["record_date"])
+    df = read_extract(spark, tables, ["record_date"])
     return profiling.source_freshness(df, parse_ymd("record_date").cast("timestamp_ntz"), ts_lit(now))
 
 
