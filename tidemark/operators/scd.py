@@ -135,7 +135,7 @@ def scd2_rebuild(tops: DataFrame, runs: DataFrame, key: str, payload: Sequence[s
 
     ``tops`` holds at most one row per (``run_idx``, key) with the payload
     and ``updated_at``; ``runs`` holds every run's ``run_idx`` (1, 2, ...)
-    and ``clock``.  For each key, the running maximum over its runs of
+    and ``clock`` (mark it for broadcast when small).  For each key, the running maximum over its runs of
     ``updated_at`` and of the clocks at which it was closed gives every
     ``valid_from``; a version ends where the next one of the same unbroken
     stretch of runs starts, or where the stretch ends.
@@ -149,8 +149,8 @@ def scd2_rebuild(tops: DataFrame, runs: DataFrame, key: str, payload: Sequence[s
           .withColumn("_prev", F.lag("run_idx").over(w))
           .withColumn("_next", F.lead("run_idx").over(w)))
     gap_before = F.col("_prev").isNotNull() & (F.col("_prev") < F.col("run_idx") - 1) & F.lit(hard_deletes)
-    df = (df.join(F.broadcast(clock_prev), F.col("_gap_run") == F.col("_prev") + 1, "left")
-          .join(F.broadcast(clock_next), F.col("_next_run_idx") == F.col("run_idx") + 1, "left")
+    df = (df.join(clock_prev, F.col("_gap_run") == F.col("_prev") + 1, "left")
+          .join(clock_next, F.col("_next_run_idx") == F.col("run_idx") + 1, "left")
           .crossJoin(F.broadcast(last_run)))
     value = F.greatest(F.col("updated_at"), F.when(gap_before, F.col("_close_before")))
     running = Window.partitionBy(key).orderBy("run_idx").rowsBetween(Window.unboundedPreceding, 0)

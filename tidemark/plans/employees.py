@@ -61,7 +61,7 @@ def scd_tops(typed: DataFrame, runs_df: DataFrame) -> DataFrame:
     valid = typed.filter(F.col("employee_id").isNotNull() & F.col("record_date").isNotNull())
     tops = staging.latest_per_key(valid, ["run_idx", "employee_id"],
                                   [F.col("record_date").desc(), F.col("record_id").desc()])
-    clocks = F.broadcast(runs_df.select("run_idx", F.col("clock").alias("snapshot_loaded_at")))
+    clocks = runs_df.select("run_idx", F.col("clock").alias("snapshot_loaded_at"))
     return tops.withColumn("updated_at", midnight("record_date")).join(clocks, "run_idx")
 
 
@@ -93,9 +93,9 @@ def rebuild_fact(tops: DataFrame, runs_df: DataFrame) -> DataFrame:
 
     w = Window.partitionBy("employee_id").orderBy("run_idx")
     spans = tops.withColumn("_until", F.when(F.col("employee_id").isNotNull(), F.lead("run_idx").over(w)))
-    first = F.broadcast(runs_df.filter(F.col("run_idx") == 1).select(F.col("clock").alias("loaded_at")))
+    first = runs_df.filter(F.col("run_idx") == 1).select(F.col("clock").alias("loaded_at"))
     first_rows = spans.filter(F.col("run_idx") == 1).crossJoin(first).select(*FACT_COLUMNS)
-    later = F.broadcast(runs_df.filter(F.col("run_idx") > 1).select(
+    later = (runs_df.filter(F.col("run_idx") > 1).select(
         F.col("run_idx").alias("_r"), F.col("execution_date").alias("_e"), F.col("clock").alias("loaded_at")))
     cond = ((spans["record_date"] == later["_e"]) & (later["_r"] >= spans["run_idx"])
             & (spans["_until"].isNull() | (later["_r"] < spans["_until"])))

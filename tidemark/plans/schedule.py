@@ -45,10 +45,16 @@ def successful_runs(spark: SparkSession, tables: str) -> list[Run]:
 
 
 def runs_frame(spark: SparkSession, runs: list[Run]) -> DataFrame:
-    """``run_idx``, ``execution_date``, ``clock`` (the run's start) and ids of each run."""
-    return spark.createDataFrame(
+    """``run_idx``, ``execution_date``, ``clock`` (the run's start) and ids of each run.
+
+    Marked for broadcast when the schedule is within ``BROADCAST_RUN_DAYS``
+    rows, a count known here; joins against it then never shuffle the data
+    side.  Beyond that the planner chooses.
+    """
+    df = spark.createDataFrame(
         [(r.idx, r.run_id, r.execution_date, r.run_started_at, r.invocation_id, r.target) for r in runs],
         "run_idx int, run_id bigint, execution_date date, clock timestamp_ntz, invocation_id string, target string")
+    return F.broadcast(df) if len(runs) <= BROADCAST_RUN_DAYS else df
 
 
 def _windows(spark: SparkSession, runs: list[Run]) -> DataFrame:
