@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running reference SQL over the same tables."""
+"""Compare a Spark result with DuckDB running expected-result SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -52,6 +52,6 @@ def rows_of_sql(con, sql):
 def assert_same(df, con, sql):
     got = rows_of_spark(df)
     want = rows_of_sql(con, sql)
-    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs reference {len(want)}"
+    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs expected {len(want)}"
     for i, (a, b) in enumerate(zip(got, want)):
-        assert a == b, f"row {i} differs:\n spark {a}\n  ref  {b}"
+        assert a == b, f"row {i} differs:\n spark {a}\n  want {b}"

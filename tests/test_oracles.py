@@ -1,4 +1,4 @@
-"""Each job against reference SQL run by DuckDB over the same input tables."""
+"""Each job against expected-result SQL run by DuckDB over the same input tables."""
 
 import pytest
 
@@ -68,14 +68,14 @@ REPLAYED = {
 
 @pytest.mark.parametrize("name", sorted(FAST))
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_matches_reference_sql(spark, data_dir, name, scale):
+def test_matches_expected_sql(spark, data_dir, name, scale):
     tables = f"{data_dir}/{scale}"
     fn, sql = FAST[name]
     oracle.assert_same(fn(spark, tables), oracle.duck(tables), sql)
 
 
 @pytest.mark.parametrize("name", sorted(REPLAYED))
-def test_replayed_tables_match_reference_sql(spark, data_dir, name):
+def test_replayed_tables_match_expected_sql(spark, data_dir, name):
     tables = f"{data_dir}/sf0.001"
     fn, sql = REPLAYED[name]
     oracle.assert_same(fn(spark, tables), oracle.duck(tables), sql)

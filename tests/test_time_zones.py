@@ -28,5 +28,5 @@ def test_scd_history_in_another_zone(los_angeles, tmp_path):
     (audit_log.run_summary, audit_log.RUN_SUMMARY_SQL),
     (employee_jobs.employee_scd_rebuild, employee_sql.EMPLOYEE_SCD_SQL),
 ])
-def test_reference_sql_in_another_zone(los_angeles, sf001, fn, sql):
+def test_expected_sql_in_another_zone(los_angeles, sf001, fn, sql):
     oracle.assert_same(fn(los_angeles, sf001), oracle.duck(sf001), sql)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the employee tables.
+"""Expected-result SQL (DuckDB) for the employee tables.
 
 They restate, over the raw input tables, what the replay of every
 successful run produces; tests compare the Spark jobs with them.

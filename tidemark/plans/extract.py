@@ -111,7 +111,7 @@ def blank_first_names(spark: SparkSession, tables: str) -> DataFrame:
 
 BLANK_FIRST_NAMES_SQL = "SELECT first_name AS field_value FROM hr_extract WHERE trim(first_name, ' ') = ''"
 
-# DuckDB expressions typing the extract's date text, shared by the reference SQL.
+# DuckDB expressions typing the extract's date text, shared by the expected-result SQL.
 DOB_SQL = ("CASE WHEN regexp_full_match(date_of_birth, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}') "
            "THEN try_strptime(date_of_birth, '%d-%m-%Y')::DATE END")
 HIRE_SQL = ("CASE WHEN regexp_full_match(hire_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
@@ -261,7 +261,7 @@ def null_percentage_by_column(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _null_pct_sql(col: str) -> str:
-    # Half-up rounding in integer arithmetic, so the reference is exact too.
+    # Half-up rounding in integer arithmetic, so the DuckDB check is exact too.
     return (f"CASE WHEN count(*) > 0 THEN (((20000 * count(*) FILTER (WHERE {col} IS NULL) + count(*)) "
             f"// (2 * count(*))) / 100)::DECIMAL(5,2) END")
 

@@ -244,7 +244,7 @@ def stream_scd_history(spark: SparkSession, tables: str, source: str | None = No
     return scd.history_layout(versions, "employee_id", SCD_STREAM_PAYLOAD)
 
 
-# Reference SQL (DuckDB) for the streams whose result is fixed.
+# Expected-result SQL (DuckDB) for the streams whose result is fixed.
 
 def _staged_sql() -> str:
     from tidemark.plans.extract import DOB_SQL, HIRE_SQL, RECORD_SQL
