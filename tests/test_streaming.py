@@ -90,3 +90,22 @@ def test_run_summary_stream_updates_late_end(spark, landing, tmp_path):
             assert (r["status"], r["duration_ms"], r["is_slow"]) == ("unfinished", None, False)
     r = out.first()
     assert (r["status"], r["duration_ms"], r["row_count"], r["is_slow"]) == ("success", 3660000, 5, True)
+
+
+@pytest.mark.parametrize("job, key", [(jobs.stream_current_upsert, "employee_id"),
+                                      (jobs.stream_extract_history, "record_id"),
+                                      (jobs.stream_staging_quarantine, "record_id")])
+def test_replayed_micro_batch_is_not_applied_twice(spark, landing, tmp_path, job, key):
+    import glob
+    import os
+
+    first = sorted(tuple(r) for r in run_in_steps(spark, landing, tmp_path, job).collect())
+    # Forget the last commit, as a crash between the sink's write and the commit would.
+    for commits in glob.glob(str(tmp_path / "state" / "_checkpoints" / "*" / "commits")):
+        last = max(glob.glob(f"{commits}/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+        os.remove(last)
+        crc = os.path.join(commits, f".{os.path.basename(last)}.crc")
+        if os.path.exists(crc):
+            os.remove(crc)
+    again = job(spark, None, source=landing, location=str(tmp_path / "state"), max_files=1)
+    assert sorted(tuple(r) for r in again.collect()) == first
