@@ -140,8 +140,3 @@ def pct_2dp(part: ColumnOrName, whole: ColumnOrName) -> Column:
     hundredths = F.floor((part * 20000 + whole) / (whole * 2)).cast("long")
     value = (hundredths.cast("decimal(20,0)") / F.lit(100)).cast("decimal(5,2)")
     return F.when(whole > 0, value)
-
-
-def greatest_ts(*cols: ColumnOrName) -> Column:
-    """The latest of several timestamps, ignoring NULLs."""
-    return F.greatest(*[_c(x) for x in cols])
