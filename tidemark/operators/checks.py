@@ -193,13 +193,45 @@ def enforce(report: DataFrame) -> DataFrame:
     return report
 
 
+def store_row_failures(df: DataFrame, flags: dict[str, Column], location: str) -> list[str]:
+    """Store each row-level test's failing rows, all tests in one pass over ``df``.
+
+    The failing rows go to ``location/test_name=<name>``, one set per test,
+    replacing the last run's sets; a test with no failures gets an empty set.
+    A row failing several tests is stored once per test.  Returns the names.
+    """
+    from tidemark.sources import fs
+
+    failed = F.filter(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in flags.items()]),
+                      lambda x: x.isNotNull())
+    (df.withColumn("_failed", failed).filter(F.size("_failed") > 0)
+     .withColumn("test_name", F.explode("_failed")).drop("_failed")
+     .write.mode("overwrite").partitionBy("test_name").parquet(location))
+    present = {n.split("=", 1)[1] for n in fs.list_names(df.sparkSession, location) if n.startswith("test_name=")}
+    for name in flags:
+        if name not in present:
+            df.limit(0).write.mode("overwrite").parquet(f"{location}/test_name={name}")
+    return list(flags)
+
+
 def store_check_failures(df: DataFrame, checks: Sequence[Check], location: str,
                          prefix: str = "") -> dict[str, str]:
-    """Store each check's failing rows in its own folder, replacing the last run's."""
+    """Store each check's failing rows (or values) in its own set, replacing the last run's.
+
+    Row-level checks share one pass over the table; value-level checks
+    (unique, accepted_values) store their offending values apart.
+    """
     from tidemark.sources.io import store_failures
 
-    return store_failures({f"{prefix}{ch.test_name}_{ch.column}": ch.violations(df) for ch in checks},
-                          location)
+    rows = {f"{prefix}{ch.test_name}_{ch.column}": ch.row_failure() for ch in checks if ch.row_failure() is not None}
+    paths = {}
+    if rows:
+        store_row_failures(df, rows, f"{location}/rows")
+        paths.update({name: f"{location}/rows/test_name={name}" for name in rows})
+    values = {f"{prefix}{ch.test_name}_{ch.column}": ch.violations(df) for ch in checks if ch.row_failure() is None}
+    if values:
+        paths.update(store_failures(values, f"{location}/values"))
+    return paths
 
 
 def quality_gate(df: DataFrame, cols: Sequence[str], max_null_pct: float = 5,

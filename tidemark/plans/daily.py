@@ -20,7 +20,7 @@ from tidemark.plans import dimensions
 from tidemark.plans.employees import (CURRENT_COLUMNS, FACT_COLUMNS, SCD_PAYLOAD, current_tops,
                                       rebuild_current, rebuild_fact, rebuild_scd, scd_tops, typed_batches)
 from tidemark.plans.schedule import Run, batch_of, runs_frame, successful_runs
-from tidemark.sources.io import full_refresh, read_tables, store_failures
+from tidemark.sources.io import full_refresh, read_tables
 
 RAW_COLUMNS = ["employee_id", "first_name", "last_name", "date_of_birth", "hire_date", "record_date"]
 SOURCE_NOT_NULL = ["employee_id", "first_name", "last_name", "record_date"]
@@ -48,7 +48,8 @@ def load_raw(spark: SparkSession, tables: str, runs: list[Run], run: Run, locati
     batch = batch_of(spark, extract, runs, run).select(*RAW_COLUMNS)
     full_refresh(batch, f"{location}/employees_raw")
     raw = spark.read.parquet(f"{location}/employees_raw")
-    store_failures({f"not_null_{c}": checks.not_null(raw, c) for c in SOURCE_NOT_NULL}, f"{location}/source_failures")
+    checks.store_row_failures(raw, {f"not_null_{c}": F.col(c).isNull() for c in SOURCE_NOT_NULL},
+                              f"{location}/source_failures")
     report = checks.run_checks(raw, [checks.Check(c, "not_null") for c in SOURCE_NOT_NULL], "employees_raw")
     return raw, report
 

@@ -14,7 +14,7 @@ from tidemark.functions import (cents_to_dollars, parse_dmy, parse_ymd,
                                 surrogate_key)
 from tidemark.operators import checks, profiling, staging
 from tidemark.plans import defaults
-from tidemark.sources.io import read_tables, store_failures
+from tidemark.sources.io import read_tables
 
 
 def read_extract(spark: SparkSession, tables: str, columns=None) -> DataFrame:
@@ -153,17 +153,17 @@ ASSERT_EXTRACT_ROW_COUNT_SQL = (f"SELECT 'hr_extract' AS table_name, count(*) AS
 
 
 def store_test_failures(spark: SparkSession, tables: str, location: str | None = None) -> DataFrame:
-    """The source not-null tests, each test's failing rows stored in its own set.
+    """The source not-null tests, each test's failing rows stored as its own set.
 
-    Returns every (test, failing row) pair as read back from the stored sets.
+    All four tests share one scan of the extract.  Returns every (test,
+    failing row) pair as read back from the stored sets.
     """
     location = location or new_work_dir(spark, "source_test_failures")
     raw = read_extract(spark, tables)
     cols = ["employee_id", "first_name", "last_name", "record_date"]
-    store_failures({f"not_null_{c}": checks.not_null(raw, c) for c in cols}, location)
-    parts = [spark.read.parquet(f"{location}/not_null_{c}").select(F.lit(f"not_null_{c}").alias("test_name"), "*")
-             for c in cols]
-    return staging.union_all(*parts)
+    checks.store_row_failures(raw, {f"not_null_{c}": F.col(c).isNull() for c in cols}, location)
+    stored = spark.read.parquet(location)
+    return stored.select("test_name", *raw.columns)
 
 
 STORE_TEST_FAILURES_SQL = " UNION ALL ".join(
