@@ -207,10 +207,15 @@ def store_row_failures(df: DataFrame, flags: dict[str, Column], location: str) -
     (df.withColumn("_failed", failed).filter(F.size("_failed") > 0)
      .withColumn("test_name", F.explode("_failed")).drop("_failed")
      .write.mode("overwrite").partitionBy("test_name").parquet(location))
-    present = {n.split("=", 1)[1] for n in fs.list_names(df.sparkSession, location) if n.startswith("test_name=")}
-    for name in flags:
-        if name not in present:
-            df.limit(0).write.mode("overwrite").parquet(f"{location}/test_name={name}")
+    spark = df.sparkSession
+    present = {n.split("=", 1)[1] for n in fs.list_names(spark, location) if n.startswith("test_name=")}
+    missing = [name for name in flags if name not in present]
+    if missing:
+        # One empty set with the table's schema, copied for every test that found nothing.
+        empty = f"{location}/_empty"
+        df.limit(0).write.mode("overwrite").parquet(empty)
+        for name in missing:
+            fs.copy_folder(spark, empty, f"{location}/test_name={name}")
     return list(flags)
 
 

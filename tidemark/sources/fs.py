@@ -54,3 +54,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
+
+
+def copy_folder(spark: SparkSession, src: str, dst: str) -> None:
+    """Copy a folder's files, without a Spark job (used for small marker sets)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    src_fs, src_path = _fs_and_path(spark, src)
+    dst_fs, dst_path = _fs_and_path(spark, dst)
+    jvm.org.apache.hadoop.fs.FileUtil.copy(src_fs, src_path, dst_fs, dst_path, False, conf)
