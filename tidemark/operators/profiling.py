@@ -213,9 +213,10 @@ def column_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
 
     Minimum and maximum follow each column's own order (numbers
     numerically, text by code point, timestamps in time) and are reported
-    as text.  Counts, minima and maxima come from one aggregation; distinct
-    values from a second one over the unpivoted columns, which pre-combines
-    repeated values before its shuffle.
+    as text.  Two one-row aggregations: counts, minima and maxima in one;
+    exact distinct counts in the other, where Spark expands the rows once
+    per column and pre-combines repeated values before the shuffle, on the
+    columns' own types.
     """
     cols = list(cols or df.columns)
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -224,19 +225,15 @@ def column_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
         aggs += [F.count(F.col(c)).alias(f"_nn{i}"),
                  _as_text(F.min(c), types[c]).alias(f"_mn{i}"),
                  _as_text(F.max(c), types[c]).alias(f"_mx{i}")]
-    a = df.agg(*aggs)
-    stack = ", ".join(f"'{c}', _nn{i}, _mn{i}, _mx{i}" for i, c in enumerate(cols))
-    basic = a.selectExpr("_total", f"stack({len(cols)}, {stack}) as (column_name, non_null_count, min_value, max_value)")
-    pairs = F.array(*[F.struct(F.lit(c).alias("k"), _as_text(F.col(c), types[c]).alias("v")) for c in cols])
-    distinct = (df.select(F.inline(pairs)).filter(F.col("v").isNotNull())
-                .distinct()
-                .groupBy("k").agg(F.count(F.lit(1)).alias("distinct_count")))
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "k string")
-    distinct = names.join(distinct, "k", "left").select(
-        F.col("k").alias("column_name"), F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"))
-    return basic.join(distinct, "column_name").select(
+    basic = df.agg(*aggs)
+    distinct = df.agg(*[F.count_distinct(F.col(c)).alias(f"_dc{i}") for i, c in enumerate(cols)])
+    a = basic.crossJoin(distinct)
+    stack = ", ".join(f"'{c}', _nn{i}, _dc{i}, _mn{i}, _mx{i}" for i, c in enumerate(cols))
+    long = a.selectExpr("_total", f"stack({len(cols)}, {stack}) as "
+                                  "(column_name, non_null_count, distinct_count, min_value, max_value)")
+    return long.select(
         "column_name",
         F.col("_total").cast("long").alias("total_count"),
         F.col("non_null_count").cast("long").alias("non_null_count"),
         pct_2dp(F.col("_total") - F.col("non_null_count"), F.col("_total")).alias("null_percentage"),
-        "distinct_count", "min_value", "max_value")
+        F.col("distinct_count").cast("long").alias("distinct_count"), "min_value", "max_value")
