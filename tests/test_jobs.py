@@ -126,3 +126,15 @@ def test_backfill_replaces_only_its_range_and_is_idempotent(spark, tmp_path):
     assert sorted(outside.select(*cols).collect(), key=str) == sorted(before.select(*cols).collect(), key=str)
     keys = in_range.groupBy("employee_id", "record_date").count()
     assert keys.filter("count > 1").count() == 0 and in_range.count() > 0
+
+
+def test_truncate_catalog_table(spark, tmp_path):
+    spark.createDataFrame([(1, "a")], "k int, v string").write.option("path", str(tmp_path / "wh")) \
+        .saveAsTable("truncate_me")
+    try:
+        assert io.truncate_if_exists(spark, "truncate_me") is True
+        assert spark.table("truncate_me").count() == 0
+        assert spark.table("truncate_me").dtypes == [("k", "int"), ("v", "string")]
+        assert io.truncate_if_exists(spark, "no_such_table") is False
+    finally:
+        spark.sql("DROP TABLE IF EXISTS truncate_me")

@@ -163,18 +163,30 @@ def full_refresh(df: DataFrame, location: str, partition_by: Iterable[str] = ())
     writer.parquet(location)
 
 
-def truncate_if_exists(spark: SparkSession, location: str) -> bool:
+def truncate_if_exists(spark: SparkSession, table: str) -> bool:
     """Empty a stored table and keep its schema; do nothing if it is absent.
 
-    Returns whether a table was found.  The empty table is written as a
-    schema-only Parquet file in place of the old contents.
+    ``table`` is a catalog table name or a Parquet location.  A catalog
+    table is truncated with ``TRUNCATE TABLE``; a location gets a
+    schema-only Parquet file in place of its contents.  Returns whether a
+    table was found; a missing one is neither created nor an error.
     """
     from tidemark.sources import fs
 
-    if not fs.exists(spark, location):
+    if "/" not in table and ":" not in table:
+        if not spark.catalog.tableExists(table):
+            return False
+        if spark.catalog.getTable(table).tableType == "EXTERNAL":
+            # External tables refuse TRUNCATE; an empty overwrite keeps the schema too.
+            empty = spark.createDataFrame([], spark.table(table).schema)
+            empty.write.insertInto(table, overwrite=True)
+        else:
+            spark.sql(f"TRUNCATE TABLE {table}")
+        return True
+    if not fs.exists(spark, table):
         return False
-    schema = spark.read.parquet(location).schema
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(location)
+    schema = spark.read.parquet(table).schema
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(table)
     return True
 
 
