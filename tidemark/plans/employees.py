@@ -168,9 +168,11 @@ class EmployeeReplay:
             else:
                 typed.transform(scd_quarantine).write.mode("overwrite").parquet(f"{self.location}/scd_quarantine")
                 tops = scd_tops(typed, self.runs_df).select("run_idx", "employee_id", *SCD_PAYLOAD, "updated_at")
-            # One run's top rows are one row per employee, so clustering them by
-            # run keeps each run's batch in a single file without a large task.
-            tops.repartition("run_idx").write.mode("overwrite").partitionBy("run_idx").parquet(path)
+            # Range-partitioning on (run, employee) gives tasks of even size that
+            # each cover a few consecutive runs, so every run's folder holds few
+            # files however large a run's batch is.
+            (tops.repartitionByRange("run_idx", "employee_id")
+             .write.mode("overwrite").partitionBy("run_idx").parquet(path))
         present = {int(n.split("=", 1)[1]) for n in fs.list_names(self.spark, path) if n.startswith("run_idx=")}
         self._staged[name] = present
         self._schemas[name] = self.spark.read.parquet(path).drop("run_idx").schema
