@@ -138,3 +138,18 @@ def test_truncate_catalog_table(spark, tmp_path):
         assert io.truncate_if_exists(spark, "no_such_table") is False
     finally:
         spark.sql("DROP TABLE IF EXISTS truncate_me")
+
+
+def test_two_consecutive_days(spark, tmp_path):
+    tables = write_tables(spark, str(tmp_path / "t"), three_day_extract(), three_day_calendar())
+    for name in ("departments", "job_titles"):
+        spark.read.parquet(f"{oracle_tables_dir()}/{name}.parquet").write.parquet(f"{tmp_path}/t/{name}.parquet")
+    day2 = {r["model"]: r for r in daily.daily_run(spark, tables, "2024-03-02").collect()}
+    day3 = {r["model"]: r for r in daily.daily_run(spark, tables, "2024-03-03").collect()}
+    assert (day2["employees_current"]["rows"], day3["employees_current"]["rows"]) == (5, 5)
+    assert (day2["employees_snapshot"]["rows"], day3["employees_snapshot"]["rows"]) == (5, 5)
+    # Day 3 brings id 3 back (closing nothing open) and a same-timestamp change for id 4.
+    assert day3["employee_scd"]["rows"] == 0
+    assert day3["fact_employee_history"]["rows"] == 0
+    # The newest record on day 3 is from 03-02, 30 hours before the run: a warning.
+    assert (day2["source_freshness"]["status"], day3["source_freshness"]["status"]) == ("pass", "warn")
