@@ -113,3 +113,18 @@ def test_replay_ignores_uncommitted_partial_write(spark, tmp_path, small):
     assert after.live_path() != f"{table.location}/v00004-crashed"
     assert after.read().filter(F.col("employee_id").isNotNull()).groupBy("employee_id").count() \
         .filter("count > 1").count() == 0
+
+
+def test_no_successful_run_gives_empty_tables(spark, tmp_path):
+    from tests.fixtures import three_day_calendar, three_day_extract, write_tables
+
+    failed = [row[:5] + ("failed",) for row in three_day_calendar()]
+    tables = write_tables(spark, str(tmp_path / "t"), three_day_extract(), failed)
+    replay = employees.EmployeeReplay(spark, tables)
+    current = replay.current("merge").read()
+    assert current.count() == 0 and current.columns == employees.CURRENT_COLUMNS
+    replay.scd()
+    history = replay.scd_history()
+    assert history.count() == 0 and history.columns == employees.SCD_COLUMNS
+    assert employees.scd_history(spark, tables).count() == 0
+    assert employees.current_table(spark, tables).count() == 0

@@ -160,14 +160,14 @@ class EmployeeReplay:
         if name in self._staged:
             return self._staged[name]
         path = self._stage_path(name)
-        done = f"{path}/_SUCCESS"
-        if not fs.exists(self.spark, done):
-            typed = typed_batches(self.spark, self.tables, self.runs)
-            if name == "current":
-                tops = current_tops(typed).select("run_idx", "record_id", *CURRENT_COLUMNS)
-            else:
+        typed = typed_batches(self.spark, self.tables, self.runs)
+        if name == "current":
+            tops = current_tops(typed).select("run_idx", "record_id", *CURRENT_COLUMNS)
+        else:
+            tops = scd_tops(typed, self.runs_df).select("run_idx", "employee_id", *SCD_PAYLOAD, "updated_at")
+        if not fs.exists(self.spark, f"{path}/_SUCCESS"):
+            if name == "scd":
                 typed.transform(scd_quarantine).write.mode("overwrite").parquet(f"{self.location}/scd_quarantine")
-                tops = scd_tops(typed, self.runs_df).select("run_idx", "employee_id", *SCD_PAYLOAD, "updated_at")
             # Range-partitioning on (run, employee) gives tasks of even size that
             # each cover a few consecutive runs, so every run's folder holds few
             # files however large a run's batch is.
@@ -175,7 +175,7 @@ class EmployeeReplay:
              .write.mode("overwrite").partitionBy("run_idx").parquet(path))
         present = {int(n.split("=", 1)[1]) for n in fs.list_names(self.spark, path) if n.startswith("run_idx=")}
         self._staged[name] = present
-        self._schemas[name] = self.spark.read.parquet(path).drop("run_idx").schema
+        self._schemas[name] = tops.drop("run_idx").schema
         return present
 
     def _batch(self, name: str, run: Run) -> DataFrame | None:
@@ -216,6 +216,9 @@ class EmployeeReplay:
             for f in pending:
                 if f is not None:
                     f.result()
+        if not table.exists():
+            # No successful run yet: the table exists, empty, with its schema.
+            table.write(self.spark.createDataFrame([], self._schemas["current"]).select(*CURRENT_COLUMNS), version=0)
         return table
 
     def _step(self, table: VersionedTable, name: str, mode: str, run: Run, fact: bool, audit_log: bool,
@@ -300,6 +303,12 @@ class EmployeeReplay:
             out = scd.scd2_apply(prev, batch, "employee_id", SCD_PAYLOAD, clock=F.col("_clock"),
                                  loaded_at=F.col("_clock"), params=params)
             table.write(out, partition_by=("_kind",), version=run.idx)
+        if not table.exists():
+            empty = self.spark.createDataFrame([], self._schemas["scd"])
+            params = self.spark.createDataFrame([], "_clock timestamp_ntz")
+            out = scd.scd2_apply(None, empty, "employee_id", SCD_PAYLOAD, clock=F.col("_clock"),
+                                 loaded_at=F.col("_clock"), params=params)
+            table.write(out, partition_by=("_kind",), version=0)
         return table
 
     def scd_history(self) -> DataFrame:
@@ -307,8 +316,19 @@ class EmployeeReplay:
         table = VersionedTable(self.spark, f"{self.location}/employee_scd_runs")
         closed_paths = [f"{p}/_kind=closed" for _, p in table.committed()
                         if fs.exists(self.spark, f"{p}/_kind=closed")]
-        state = self.spark.read.parquet(f"{table.live_path()}/_kind=state").filter(F.col("is_open"))
+        state_path = f"{table.live_path()}/_kind=state"
+        if fs.exists(self.spark, state_path):
+            state = self.spark.read.parquet(state_path).filter(F.col("is_open"))
+        else:
+            state = self._empty_versions()
         versions = state
         if closed_paths:
             versions = state.unionByName(self.spark.read.parquet(*closed_paths))
         return scd.history_layout(versions, "employee_id", SCD_PAYLOAD).select(*SCD_COLUMNS)
+
+    def _empty_versions(self) -> DataFrame:
+        empty = self.spark.createDataFrame([], self._schemas["scd"])
+        params = self.spark.createDataFrame([], "_clock timestamp_ntz")
+        out = scd.scd2_apply(None, empty, "employee_id", SCD_PAYLOAD, clock=F.col("_clock"),
+                             loaded_at=F.col("_clock"), params=params)
+        return out.drop("_kind")
