@@ -75,13 +75,17 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for state and lineage cuts.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).
-    Only when neither is set, as on a laptop or in tests, a fresh local
-    folder is made and recorded as the session's checkpoint dir.
+    Only when neither is set and Spark runs in local mode, as on a laptop
+    or in tests, a fresh local folder is made and recorded as the session's
+    checkpoint dir; on a cluster a machine-local folder would not be shared,
+    so an unset checkpoint dir is an error there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="tidemark-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
