@@ -1,9 +1,12 @@
 """One scheduled day, end to end, and its first step, the raw load.
 
 ``daily_run`` starts from the tables as they stood after the previous
-successful run (rebuilt in one pass) and applies the day in dependency
-order: seeds, raw load, freshness, staging, history, quality gate, marts,
-tests and audit events.  A failed gate leaves the marts untouched.
+successful run and applies the day in dependency order: seeds, raw load,
+freshness, staging, history, quality gate, marts, tests and audit events.
+A failed gate leaves the marts untouched.  Given only the input tables, it
+rebuilds the previous run's state in one pass; a schedule that keeps its
+tables between days reads them from its store instead
+(``EmployeeReplay`` does exactly that run after run).
 """
 
 from __future__ import annotations
