@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.context import new_work_dir
-from tidemark.llm import decontaminate, language_id, license_scan, main_text, packing, top_k, warc
+from tidemark.llm import decontaminate, language_id, license_scan, main_text, near_dups, packing, top_k, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = warc.read_archives(warc.archive_pieces(spark, path))
     return records.select(warc.page_id(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           warc.page_id(F.col("refers_to")).alias("refers_to"), "url")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, by four-word shingles."""
+    return near_dups.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=4)
