@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.context import new_work_dir
-from tidemark.llm import decontaminate, language_id, license_scan, main_text, near_dups, packing, top_k, warc
+from tidemark.llm import decontaminate, language_id, license_scan, main_text, near_dups, packing, suffix_dedup, top_k, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -78,3 +78,11 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document, by four-word shingles."""
     return near_dups.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=4)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document an earlier one already has, and a digest of what is left without it."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return suffix_dedup.remove_repeated_passages(docs).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), F.col("_removed").alias("n_removed"),
+        F.col("_spans").alias("n_spans"), F.sha2("_kept", 256).alias("kept_sha256"))
