@@ -8,7 +8,9 @@ sequences of one length form a bucket from which batches of equal shape are draw
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Words kept with their token ids in each Python worker; beyond it the store starts anew.
-STORED_WORDS = 500_000
+STORED_WORDS = 1_000_000
 #: Longer words are tokenized each time, so that a few huge ones can't fill the store.
 STORED_WORD_CHARS = 64
 
@@ -41,8 +43,8 @@ def power_of_two_pieces(n: int, max_length: int) -> list[tuple[int, int]]:
 class WordTokenizer:
     """Token ids of whole texts, as little-endian unsigned 32-bit bytes.
 
-    For tokenizers that drop white space and never join what stands on both sides of it:
-    each word between spaces is tokenized once and looked up afterwards.
+    For tokenizers that ignore case, drop white space and never join what stands on both sides
+    of it: each word between spaces is tokenized once and looked up afterwards.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -52,19 +54,43 @@ class WordTokenizer:
         self.words: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> bytes:
+        try:
+            text.encode("latin-1")
+            text = text.lower()  # the tokenizer does so too; in other scripts the order of its steps could matter
+        except UnicodeEncodeError:
+            pass
         words = text.replace("\n", " ").split(" ")
-        new = list(set(words).difference(self.words))
+        if len(self.words) > STORED_WORDS:
+            self.words = {}
+        new = set(words).difference(self.words)
         if new:
-            if len(self.words) > STORED_WORDS:
-                self.words, new = {}, list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.words[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
+            self._add(new)
         ids = b"".join(map(self.words.__getitem__, words))
         for word in new:
             if len(word) > STORED_WORD_CHARS:
                 del self.words[word]
         return ids
 
+    def _add(self, new: set[str]) -> None:
+        """Tokenize words; a full stop or comma after letters alone is a token of its own."""
+        closed = {word for word in new if word[-1:] in (".", ",") and word[:-1].isalpha()}
+        plain = new.difference(closed)
+        stems = {word[:-1] for word in closed}.union(".", ",").difference(self.words, plain)
+        todo = [*plain, *stems]
+        for word, found in zip(todo, self.tokenizer.encode_batch_fast(todo, add_special_tokens=False)):
+            self.words[word] = array("I", found.ids).tobytes()
+        for word in closed:
+            self.words[word] = self.words[word[:-1]] + self.words[word[-1]]
+        for word in stems:
+            if len(word) > STORED_WORD_CHARS:
+                del self.words[word]
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(tokenizer_file: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, kept with its words for the worker's next tasks."""
+    return WordTokenizer(tokenizer_file)
+
 
 def split_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, max_length: int = 2048) -> DataFrame:
     """One row per sequence of every document in ``docs`` (``doc_id``, ``text``; other columns are ignored).
@@ -82,7 +108,7 @@ def split_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, max_l
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize = WordTokenizer(tokenizer_file)
+        tokenize = word_tokenizer(tokenizer_file)
         for batch in batches:
             rows, starts, lengths, tokens, totals, held = [], [], [], [], [], 0
             for i, text in enumerate(batch["text"]):
