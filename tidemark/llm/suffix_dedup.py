@@ -8,13 +8,14 @@ anchors.  Neighbouring passages that share their anchor form one string of text.
 2. Each block builds the Burrows-Wheeler transforms of its remaining strings, one for
    each range of anchors.
 3. The transforms of a range are merged by refining their interleave: each pass sorts the
-   suffixes by one more byte, with stable counting sorts and without comparing suffixes.
-   Suffixes that are still together after ``LENGTH`` passes share a common prefix of that
+   suffixes by two more bytes, with stable counting sorts and without comparing suffixes.
+   Suffixes that are still together at a depth of ``LENGTH`` share a common prefix of that
    length: a repeated passage.  The smallest document id of each goes back to the blocks.
 4. The blocks cut what these ids say from their documents.
 
 Copies collapse within a block: a string that very many documents share reaches a merge
-at most once from each block.
+at most once from each block.  A string that is the only one with its anchor everywhere
+has nothing to be merged with, so only its hash goes there, not its text.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ BLOCK_BYTES = 4 << 20
 _STEP = 1 << 18
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 _BYTES = np.random.default_rng(50).integers(0, 2 ** 64, 256, dtype=np.uint64)
-_LAST = np.iinfo(np.int64).max
+_LAST, _ALL = np.iinfo(np.int64).max, 2 ** 40
 
 
 def _words(data: np.ndarray) -> np.ndarray:
@@ -137,22 +138,25 @@ def merged_passages(transforms: list[np.ndarray], length: int = LENGTH) -> tuple
     Returns, for each passage of ``length`` bytes, the number of its string (counted through
     all transforms), its start in the string and a number that equal passages share.
     """
+    if not transforms:
+        return (np.zeros(0, np.int64),) * 3
     symbols = np.concatenate(transforms)
     firsts = np.cumsum([0, *map(len, transforms)])
     before = np.empty(len(symbols), np.int32)  # the suffix that is longer by the byte before
     for first, part in zip(firsts, transforms):
         before[first + np.argsort(part, kind="stable")] = first + np.arange(len(part))
     marks = np.concatenate([first + np.arange(np.count_nonzero(part == 0)) for first, part in zip(firsts, transforms)])
+    # Two bytes a pass.  What lies beyond a string's start doesn't matter: no passage reaches there.
+    pairs, before_both = symbols[before].astype(np.uint16) << 8 | symbols, before[before]
     order, group = np.arange(len(symbols), dtype=np.int32), np.zeros(len(symbols), np.int32)
-    for _ in range(length):
-        byte = symbols[order]
-        step = np.argsort(byte, kind="stable")
-        byte, group = byte[step], group[step]
-        order = before[order[step]]
-        new = np.empty(len(order), bool)
-        new[0] = False
-        np.logical_or(byte[1:] != byte[:-1], group[1:] != group[:-1], out=new[1:])
-        order[:len(marks)], new[1:len(marks)] = marks, False  # end marks are the shortest suffixes of all
+    for bytes_more in [2] * (length // 2) + [1] * (length % 2):
+        keys, longer = (pairs, before_both) if bytes_more == 2 else (symbols, before)
+        key = keys.take(order)
+        step = np.argsort(key, kind="stable")  # of small numbers: a counting sort
+        key, group = key.take(step), group.take(step)
+        order = longer.take(order.take(step))
+        new = np.zeros(len(order), bool)
+        np.logical_or(key[1:] != key[:-1], group[1:] != group[:-1], out=new[1:])
         group = np.cumsum(new, dtype=np.int32)
     named = np.empty(len(order), np.int32)
     named[order] = group
@@ -185,43 +189,63 @@ def _report_anchors(ranges: int):
     def work(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         block = Block(table)
         order = np.lexsort((block.ids[block.rows], block.anchors))
-        anchors, ids = block.anchors[order], block.ids[block.rows][order]
+        anchors, ids, whole = block.anchors[order], block.ids[block.rows][order], block.whole[order]
         first = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]) != 0)
         last = np.append(first[1:], len(anchors)) - 1
         several, anchors = ids[first] != ids[last], anchors[first]
+        whole = _only(whole, first)
         parts = list(_split(anchors, ranges))
         return _blobs(range=[r for r, _ in parts], block=[key[0].as_py()] * len(parts), _anchors=[anchors[at] for _, at in parts],
-                      _several=[several[at] for _, at in parts])
+                      _several=[several[at] for _, at in parts], _whole=[whole[at] for _, at in parts])
     return work
 
 
+def _only(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The value that each group has throughout, or 0; groups begin at ``first``."""
+    if not len(first):
+        return values[:0]
+    low = np.minimum.reduceat(values, first)
+    return np.where(low == np.maximum.reduceat(values, first), low, np.uint64(0))
+
+
 def _repeated_anchors(table: pa.Table) -> pa.Table:
     parts = [np.frombuffer(x, np.uint64) for x in table["_anchors"].to_pylist()]
     several = np.frombuffer(b"".join(table["_several"].to_pylist()), bool)
-    anchors = np.concatenate(parts)
-    known, of = np.unique(anchors, return_inverse=True)
-    good = (np.bincount(of, minlength=len(known)) + np.bincount(of, weights=several, minlength=len(known)) > 1)[of]
+    anchors, whole = np.concatenate(parts), np.frombuffer(b"".join(table["_whole"].to_pylist()), np.uint64)
+    order = np.argsort(anchors, kind="stable")
+    first = np.flatnonzero(np.diff(anchors[order], prepend=~anchors[order[:1]]) != 0)
+    size = np.diff(np.append(first, len(anchors)))
+    good, alone = np.empty(len(anchors), bool), np.empty(len(anchors), bool)
+    good[order] = np.repeat((size > 1) | several[order[first]], size)
+    alone[order] = np.repeat(_only(whole[order], first) != 0, size)
     cuts = np.cumsum([len(p) for p in parts])[:-1]
-    return _blobs(block=table["block"].to_pylist(), _anchors=[p[g] for p, g in zip(parts, np.split(good, cuts))])
+    goods = np.split(good, cuts)
+    return _blobs(block=table["block"].to_pylist(), _anchors=[p[g] for p, g in zip(parts, goods)],
+                  _alone=[p[g] for p, g in zip(np.split(alone, cuts), goods)])
 
 
 def _build_transforms(ranges: int):
     def work(key: tuple[pa.Scalar, ...], table: pa.Table, repeated: pa.Table) -> pa.Table:
-        out = {"range": [], "block": [], "_transform": [], "_whole": [], "_first": [], "_several": []}
+        out = {name: [] for name in ("range", "block", "_transform", "_whole", "_first", "_several", "_alone")}
         if table.num_rows and repeated.num_rows:
             block = Block(table)
-            known = np.sort(np.frombuffer(b"".join(repeated["_anchors"].to_pylist()), np.uint64))
-            at = np.flatnonzero(known[np.minimum(np.searchsorted(known, block.anchors), len(known) - 1)] == block.anchors) if len(known) else []
-            at = at[np.lexsort((block.ids[block.rows[at]], block.whole[at]))] if len(at) else np.zeros(0, np.int64)
+            known = np.frombuffer(b"".join(repeated["_anchors"].to_pylist()), np.uint64)
+            order = np.argsort(known)
+            known, alone = known[order], np.frombuffer(b"".join(repeated["_alone"].to_pylist()), bool)[order]
+            place = np.minimum(np.searchsorted(known, block.anchors), max(len(known) - 1, 0))
+            at = np.flatnonzero(known[place] == block.anchors) if len(known) else np.zeros(0, np.int64)
+            at = at[np.lexsort((block.ids[block.rows[at]], block.whole[at]))]
             new = np.flatnonzero(np.diff(block.whole[at], prepend=~block.whole[at[:1]]) != 0)
-            first, last = at[new], at[np.append(new[1:], len(at)) - 1] if len(at) else at
+            first, last = at[new], at[np.append(new[1:], len(at))[:len(new)] - 1]
             for r, own in _split(block.anchors[first], ranges):
+                own = own[np.argsort(alone[place[first[own]]], kind="stable")]  # those to be merged come first
                 chosen = first[own]
-                strings = [block.texts[row][start:start + n + LENGTH - 1]
-                           for row, start, n in zip(block.rows[chosen], block.starts[chosen], block.passages[chosen])]
+                lone = alone[place[chosen]]
+                strings = [block.texts[row][start:start + n + LENGTH - 1] for row, start, n in zip(
+                    block.rows[chosen[~lone]], block.starts[chosen[~lone]], block.passages[chosen[~lone]])]
                 ids = block.ids[block.rows[chosen]]
-                for name, value in zip(out, (r, key[0].as_py(), transform(strings), block.whole[chosen], ids,
-                                             ids != block.ids[block.rows[last[own]]])):
+                for name, value in zip(out, (r, key[0].as_py(), transform(strings) if strings else b"", block.whole[chosen], ids,
+                                             ids != block.ids[block.rows[last[own]]], lone)):
                     out[name].append(value)
         return _blobs(**out)
     return work
@@ -230,8 +254,14 @@ def _build_transforms(ranges: int):
 def _merge_transforms(table: pa.Table) -> pa.Table:
     """For each block, the runs of passages in its strings that some document of the block must lose."""
     column = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-    whole, ids, several = column("_whole", np.uint64), column("_first", np.int64), column("_several", bool)
-    string, start, name = merged_passages([np.frombuffer(x, np.uint8) for x in table["_transform"].to_pylist()])
+    whole, ids, several, alone = (column(name, kind) for name, kind in (
+        ("_whole", np.uint64), ("_first", np.int64), ("_several", bool), ("_alone", bool)))
+    string, start, name = merged_passages([np.frombuffer(x, np.uint8) for x in table["_transform"].to_pylist() if x])
+    string = np.flatnonzero(~alone)[string]
+    _, lone = np.unique(whole[alone], return_inverse=True)  # one entry stands for all passages of such a string
+    names = int(name.max(initial=-1)) + 1
+    string, start = np.append(string, np.flatnonzero(alone)), np.append(start, np.zeros(len(lone), np.int64))
+    name = np.append(name, lone + names)
     first = np.full(int(name.max(initial=0)) + 1, _LAST)
     np.minimum.at(first, name, ids[string])
     first = first[name]
@@ -241,7 +271,7 @@ def _merge_transforms(table: pa.Table) -> pa.Table:
     new = np.ones(len(lost), bool)
     new[1:] = (np.diff(string) != 0) | (np.diff(start) != 1) | (np.diff(first) != 0)
     new = np.flatnonzero(new)
-    count = np.diff(np.append(new, len(lost)))
+    count = np.where(alone[string[new]], _ALL, np.diff(np.append(new, len(lost))))
     string, start, first = string[new], start[new], first[new]
     sizes = np.cumsum([len(x) // 8 for x in table["_whole"].to_pylist()])
     cuts = np.searchsorted(string, sizes)[:-1]
@@ -266,7 +296,7 @@ def _cut_documents(table: pa.Table, repeated: pa.Table) -> pa.Table:
         begin = block.starts[string] + start[entry]
         order = np.argsort(rows, kind="stable")
         cuts = np.searchsorted(rows[order], np.arange(len(block.texts) + 1))
-        begin, end = begin[order], (begin + count[entry] + LENGTH - 1)[order]
+        begin, end = begin[order], (begin + np.minimum(count[entry], block.passages[string]) + LENGTH - 1)[order]
         for row, text in enumerate(block.texts):
             own = slice(cuts[row], cuts[row + 1])
             change = np.zeros(len(text) + 1, np.int64)
@@ -292,10 +322,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))
     rows = docs.withColumn("_block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition(blocks, "_block")
-    anchors = rows.groupBy("_block").applyInArrow(_report_anchors(blocks), "range long, block long, _anchors binary, _several binary")
-    repeated = anchors.groupBy("range").applyInArrow(_repeated_anchors, "block long, _anchors binary")
+    anchors = rows.groupBy("_block").applyInArrow(_report_anchors(blocks), "range long, block long, _anchors binary, _several binary, _whole binary")
+    repeated = anchors.groupBy("range").applyInArrow(_repeated_anchors, "block long, _anchors binary, _alone binary")
     parts = rows.groupBy("_block").cogroup(repeated.groupBy("block")).applyInArrow(
-        _build_transforms(blocks), "range long, block long, _transform binary, _whole binary, _first binary, _several binary")
+        _build_transforms(blocks), "range long, block long, _transform binary, _whole binary, _first binary, _several binary, _alone binary")
     passages = parts.groupBy("range").applyInArrow(_merge_transforms, "block long, _whole binary, _start binary, _count binary, _first binary")
     schema = T.StructType([*docs.schema.fields, T.StructField("_kept", T.BinaryType()), T.StructField("_removed", T.LongType()),
                            T.StructField("_spans", T.LongType())])
