@@ -8,7 +8,7 @@ What shares a key is compared by its full set of shingles.
 
 Documents with equal sets are one class and compared once.  Within a key, everyone is
 first compared with the smallest id only; then just those that these links left in
-different components are compared with each other.
+different components are compared with each other, if they share a rare shingle.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected
@@ -116,10 +116,9 @@ def _keys(classes: DataFrame) -> DataFrame:
     return classes.select("id", "n", "sketch", "places").mapInArrow(work, "key long, id long, n long, sketch long")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``: ids of classes) whose full shingle sets overlap enough."""
-    pairs = stored(pairs, "candidate-pairs")
-    ids = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "candidate-ids")
+def _shingle_sets(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
+    """The full shingle sets of the documents in ``ids``: ``id``, ``found`` (sorted 64-bit hashes)."""
+    ids = stored(ids.distinct(), "candidate-ids")
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
 
@@ -128,23 +127,47 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: i
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
-                yield pd.DataFrame({"id": part["id"], "found": [shingles(text).tobytes() for text in part["text"]]})
+                yield pd.DataFrame({"id": part["id"], "found": [shingles(text).view(np.int64) for text in part["text"]]})
+
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text")
+    return stored(texts.join(ids, "id", "left_semi").mapInPandas(sets, "id long, found array<long>"), "shingle-sets")
+
 
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``: ids of classes) whose full shingle sets overlap enough."""
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        def judge(x: bytes, y: bytes) -> bool:
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+        def judge(x: np.ndarray, y: np.ndarray) -> bool:
             both = len(np.intersect1d(x, y, assume_unique=True))
             return 100 * both >= percent * (len(x) + len(y) - both)
         return pd.Series(map(judge, a, b), dtype=bool)
 
-    found = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi").mapInPandas(sets, "id long, found binary")
-    found = stored(found, "shingle-sets")
-    return pairs.join(found.select(F.col("id").alias("a"), F.col("found").alias("of_a")), "a") \
-        .join(found.select(F.col("id").alias("b"), F.col("found").alias("of_b")), "b") \
+    return pairs.join(sets.select(F.col("id").alias("a"), F.col("found").alias("of_a")), "a") \
+        .join(sets.select(F.col("id").alias("b"), F.col("found").alias("of_b")), "b") \
         .where(similar("of_a", "of_b")).select("a", "b").distinct()
 
 
+def _sharing_rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ``nodes`` (``id``, ``n``, ``sketch``, ``label``) with different labels that may overlap enough.
+
+    With everyone's shingles ordered from the rarest to the most common one, two sets that
+    overlap by ``percent`` share one of the first ones, as many as either may lack and one
+    more.  Documents that have just a common passage in common don't meet this way.
+    """
+    shingles = sets.select("id", F.explode("found").alias("shingle"))
+    common = stored(shingles.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1"), "common-shingles")
+    rarest = F.row_number().over(Window.partitionBy("id").orderBy("documents", "shingle"))
+    # shingles that one document has alone are its rarest: they are counted, not listed
+    listed = shingles.join(common, "shingle").withColumn("nth", rarest)
+    own = listed.groupBy("id").agg(F.count("*").alias("listed"))
+    needed = F.floor(F.col("n") * (100 - percent) / 100) + 1
+    first = stored(listed.join(own, "id").join(nodes, "id").where(F.col("nth") + F.col("n") - F.col("listed") <= needed)
+                   .select("shingle", "id", "n", "sketch", "label"), "rare-shingles")
+    return first.alias("x").join(first.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label")) &
+                                 (F.col("x.id") < F.col("y.id")) & _close("x", "y", percent)) \
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
 def _close(a: str, b: str, percent: int) -> Column:
     """What similar sets must meet: sizes within the threshold, and sketches that differ in few bits."""
     n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
@@ -171,20 +194,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("members")).where("members > 1")
     members = stored(keys.join(shared.drop("members"), "key"), "shared-keys")
 
-    stars = members.where("id != first").groupBy("id").agg(F.min("first").alias("a")).select("a", F.col("id").alias("b"))
-    texts = docs.where("doc_id is not null")
-    links = stored(_confirmed(stars, texts, shingle_words, percent), "links")
+    stars = stored(members.where("id != first").groupBy("id").agg(F.min("first").alias("a")).select("a", F.col("id").alias("b")), "stars")
+    sets = _shingle_sets(docs, stars.select(F.col("a").alias("id")).union(stars.select("b")), shingle_words)
+    links = stored(_confirmed(stars, sets, percent), "links")
     labels = connected(links)
 
     labelled = members.join(labels, "id", "left").select("key", "id", "n", "sketch", F.coalesce("component", "id").alias("label"))
     apart = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
-    rest = stored(labelled.join(apart, "key", "left_semi"), "keys-across-components")
-    across = rest.alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label")) &
-                                  (F.col("x.id") < F.col("y.id")) & _close("x", "y", percent)) \
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    rest = stored(labelled.join(apart, "key", "left_semi").select("id", "n", "sketch", "label").distinct(), "apart")
+    sets = _shingle_sets(docs, rest.select("id"), shingle_words)
+    across = _confirmed(_sharing_rare_shingles(rest, sets, percent), sets, percent)
     equal = profiles.where("n > 0 and doc_id is not null").join(classes.select("h", "h2", "n", "id"), ["h", "h2", "n"]) \
         .where("doc_id != id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
-    found = connected(links.union(_confirmed(across, texts, shingle_words, percent)).union(equal))
+    found = connected(links.union(across).union(equal))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return profiles.select("doc_id", F.col("n").alias("n_shingles")) \
         .join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
