@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from tests.fixtures import extract_row
-from tidemark.sources.io import HR_EXTRACT_SCHEMA, RUN_EVENTS_SCHEMA
+from tidemark.sources.io import EMPLOYEE_REMOVALS_SCHEMA, HR_EXTRACT_SCHEMA, RUN_EVENTS_SCHEMA
 from tidemark.streaming import jobs
 
 D = dt.datetime
@@ -109,3 +109,46 @@ def test_replayed_micro_batch_is_not_applied_twice(spark, landing, tmp_path, job
             os.remove(crc)
     again = job(spark, None, source=landing, location=str(tmp_path / "state"), max_files=1)
     assert sorted(tuple(r) for r in again.collect()) == first
+
+
+def test_scd_stream_is_the_same_from_one_file_as_from_many(spark, landing, tmp_path):
+    # Made-up records: several record dates a day, a late old one, and a correction with the same date.
+    rows = [extract_row(i, 20, name, date, D(2024, 3, day, 3)) for i, (name, date, day) in enumerate([
+        ("A", "2024-03-01", 2), ("B", "2024-03-02", 3), ("C", "2024-03-03", 3), ("C2", "2024-03-03", 3),
+        ("Late", "2024-03-01", 4), ("Again", "2024-03-03", 5), ("D", "2024-03-09", 10)])]
+    notices = [(1, 20, D(2024, 3, 3, 0), D(2024, 3, 4)), (2, 20, D(2024, 3, 5, 12), D(2024, 3, 6)),
+               (2, 20, D(2024, 3, 5, 12), D(2024, 3, 6)), (3, None, D(2024, 3, 1), D(2024, 3, 6)), (4, 20, None, D(2024, 3, 6))]
+    gone = tmp_path / "removals"
+    gone.mkdir()
+    land(spark, str(gone), "notices", notices, EMPLOYEE_REMOVALS_SCHEMA)
+    results = []
+    for name, parts in (("one", [rows]), ("many", [[r] for r in reversed(rows)])):
+        folder = tmp_path / name
+        folder.mkdir()
+        for i, part in enumerate(parts):
+            land(spark, str(folder), f"part{i}", part)
+        out = jobs.stream_scd_history(spark, None, source=str(folder), location=str(tmp_path / f"{name}-state"),
+                                      max_files=1, removals=str(gone))
+        results.append(sorted((r["last_name"], str(r["valid_from"])[:10], str(r["valid_to"])) for r in out.collect()))
+    assert results[0] == results[1] == [
+        ("A", "2024-03-01", "2024-03-02 00:00:00"), ("B", "2024-03-02", "2024-03-03 00:00:00"),
+        ("C2", "2024-03-03", "2024-03-05 12:00:00"), ("D", "2024-03-09", "None")]
+
+
+def test_history_stream_starts_with_an_empty_file_or_a_half_written_batch(spark, landing, tmp_path):
+    (tmp_path / "state" / "history" / "_temporary" / "0").mkdir(parents=True)
+    land(spark, landing, "empty", [])
+    first = jobs.stream_extract_history(spark, None, source=landing, location=str(tmp_path / "state"))
+    assert first.count() == 0
+    out = run_in_steps(spark, landing, tmp_path, jobs.stream_extract_history)
+    assert sorted(r["record_id"] for r in out.collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_current_stream_goes_on_after_a_stop_while_its_pointer_was_written(spark, landing, tmp_path):
+    run_in_steps(spark, landing, tmp_path, jobs.stream_current_upsert)
+    folder = tmp_path / "state" / "current"
+    (folder / "._LIVE.crc").unlink(missing_ok=True)
+    (folder / "_LIVE").write_text("")
+    land(spark, landing, "more", [extract_row(9, 30, "New", "2024-03-05", D(2024, 3, 6, 3))])
+    out = jobs.stream_current_upsert(spark, None, source=landing, location=str(tmp_path / "state"))
+    assert sorted(r["employee_id"] for r in out.collect()) == [10, 11, 30]

@@ -8,7 +8,6 @@ under the shared folder the session names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 import uuid
 from dataclasses import dataclass, replace
@@ -16,6 +15,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sources import fs
+
 
 def _ts_text(value: dt.datetime | str) -> str:
     if isinstance(value, str):
@@ -96,8 +97,5 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder no earlier run used, under the shared root."""
     root = shared_root(spark)
     path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[5:], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    fs.make_folder(spark, path)
     return path

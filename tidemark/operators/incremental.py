@@ -60,7 +60,7 @@ def delete_insert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str
     """
     if target is None:
         return batch
-    return _key_match_anti(target, batch, keys).unionByName(batch)
+    return _key_match_anti(target, batch.select(*keys).distinct(), keys).unionByName(batch)
 
 
 def append_by_date(target_exists: bool, source: DataFrame, date_col: str, ctx: RunContext,

@@ -182,20 +182,17 @@ def scd2_lookup(history: DataFrame, probes: DataFrame, key: str, at_col: str,
                 version_cols: Sequence[str]) -> DataFrame:
     """For each probe row, the version of its key valid at its instant, or NULLs.
 
-    Versions are spread over the calendar days they cover (open ones up to
-    the latest probe) and joined to the probes on (key, day), with the exact
-    half-open interval test as a join condition.  A key asked about very
-    often, with many versions, is thus spread over many join partitions
-    instead of meeting all its probes in one task; each probe meets only the
-    few versions overlapping its day.
+    Each distinct pair of key and day that the probes ask about first finds
+    the few versions that overlap the day; the probes then join these on
+    (key, day), with the exact half-open interval test as a condition.  A key
+    asked about very often is thus spread over many join partitions, and
+    however late a probe's instant lies, it adds one pair.
     """
-    last = probes.agg(F.max(F.to_date(at_col)).alias("_last_day"))
-    start = F.to_date("valid_from")
-    end = F.least(F.to_date(F.coalesce(F.col("valid_to"), F.col("valid_from"))), F.col("_last_day"))
-    end = F.when(F.col("valid_to").isNull(), F.col("_last_day")).otherwise(end)
-    days = F.when(end >= start, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
-    h = (history.select(F.col(key).alias("_hk"), *version_cols).crossJoin(F.broadcast(last))
-         .select("*", F.explode(days).alias("_day")).drop("_last_day"))
+    pairs = probes.select(F.col(key).alias("_hk"), F.to_date(at_col).alias("_day")).distinct()
+    versions = history.select(F.col(key).alias("_vk"), *version_cols)
+    overlaps = ((F.col("_vk") == F.col("_hk")) & (F.to_date("valid_from") <= F.col("_day"))
+                & (F.col("valid_to").isNull() | (F.to_date("valid_to") >= F.col("_day"))))
+    h = pairs.join(versions, overlaps).drop("_vk")
     p = probes.withColumn("_pday", F.to_date(at_col))
     cond = ((p[key] == h["_hk"]) & (p["_pday"] == h["_day"]) & (h["valid_from"] <= p[at_col])
             & (h["valid_to"].isNull() | (p[at_col] < h["valid_to"])))

@@ -119,6 +119,7 @@ def audit_log_retention(spark: SparkSession, tables: str, today: str = defaults.
     log = VersionedTable(spark, new_work_dir(spark, "audit_log"))
     log.write(read_events(spark, tables))
     log.write(incremental.apply_retention(log.read(), "event_timestamp", days, today))
+    log.drop_superseded()
     return log.read()
 
 

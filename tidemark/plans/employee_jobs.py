@@ -3,8 +3,12 @@ the quality gate, single-batch loads, backfill and retention."""
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.context import RunContext, date_lit, new_work_dir, ts_lit
 from tidemark.functions import midnight
@@ -13,8 +17,8 @@ from tidemark.plans import defaults
 from tidemark.plans.employee_sql import AS_OF_INSTANT
 from tidemark.plans.employees import (CURRENT_COLUMNS, FACT_COLUMNS, EmployeeReplay, current_table,
                                       fact_table, scd_history)
-from tidemark.sources.io import read_tables
-from tidemark.sources.versioned import VersionedTable
+from tidemark.sources import fs
+from tidemark.sources.io import HR_EXTRACT_SCHEMA, read_tables
 
 TYPED_COLUMNS = staging.STAGED_EMPLOYEE_COLUMNS
 
@@ -35,6 +39,8 @@ def fact_employee_history(spark: SparkSession, tables: str) -> DataFrame:
     """Replay every successful run, appending its execution date's current rows to the fact."""
     replay = EmployeeReplay(spark, tables)
     replay.current("merge", fact=True)
+    if not fs.exists(spark, replay.fact_path):  # no run succeeded yet
+        return spark.createDataFrame([], _fact_schema(spark))
     return spark.read.parquet(replay.fact_path).select(*FACT_COLUMNS)
 
 
@@ -155,15 +161,13 @@ def fact_history_retention(spark: SparkSession, tables: str, today: str = defaul
                            days: int = 2555) -> DataFrame:
     """Keep fact rows within the declared retention, dropping whole expired date partitions.
 
-    The next version of the stored fact is written from a read that prunes
-    the expired ``record_date`` partitions, so no row inside a kept
-    partition is touched.
+    The expired ``record_date`` folders are deleted from the stored fact, which this job
+    wrote; the files of the other dates stay as they are.
     """
-    fact = VersionedTable(spark, new_work_dir(spark, "fact_history"))
-    fact.write(fact_table(spark, tables), partition_by=("record_date",))
-    kept = incremental.apply_retention(fact.read(), "record_date", days, today)
-    fact.write(kept.select(*FACT_COLUMNS), partition_by=("record_date",))
-    return fact.read().select(*FACT_COLUMNS)
+    fact = _stored_fact(spark, tables, new_work_dir(spark, "fact_history") + "/fact")
+    oldest = dt.date.fromisoformat(today) - dt.timedelta(days=days)
+    _drop_dates(spark, fact, lambda day: day < oldest)
+    return _read_fact(spark, fact)
 
 
 BACKFILL_FIRST = "2024-03-01"
@@ -175,22 +179,51 @@ def backfill_fact_history(spark: SparkSession, tables: str, first: str = BACKFIL
                           location: str | None = None) -> DataFrame:
     """Reload the fact for a range of record dates, replacing only those dates' partitions.
 
-    The stored fact starts as the schedule left it; the backfill then runs
-    twice.  Dynamic partition overwrite replaces exactly the range's
-    partitions, so dates outside it are untouched and the rerun leaves the
-    same rows.  Returns the range's rows as stored.
+    The stored fact starts as the schedule left it.  Dynamic partition
+    overwrite replaces the dates that have new rows, and the range's other
+    dates are dropped, so dates outside it are untouched and a rerun leaves
+    the same rows.  Returns the range's rows as stored.
     """
-    location = location or new_work_dir(spark, "fact_backfill") + "/fact"
-    fact_table(spark, tables).write.partitionBy("record_date").parquet(location)
+    location = _stored_fact(spark, tables, location or new_work_dir(spark, "fact_backfill") + "/fact")
     ctx = defaults.DEFAULT_CONTEXT.with_(now=now)
     typed = staging.stage_employees(read_tables(spark, tables, "hr_extract"))
     source = typed.filter(F.col("employee_id").isNotNull())
     rows = incremental.backfill_rows(source, "record_date", first, last, ctx)
     rows = staging.latest_per_key(rows, ["employee_id", "record_date"], [F.col("record_id").desc()])
-    for _ in range(2):
-        incremental.write_appended(rows.select(*FACT_COLUMNS), location, "record_date", replace_partitions=True)
-    stored = spark.read.parquet(location)
-    return stored.filter(F.col("record_date").between(date_lit(first), date_lit(last))).select(*FACT_COLUMNS)
+    reload_fact_dates(spark, rows.select(*FACT_COLUMNS), location, first, last)
+    return _read_fact(spark, location).filter(F.col("record_date").between(date_lit(first), date_lit(last)))
+
+
+def reload_fact_dates(spark: SparkSession, rows: DataFrame, fact: str, first: str, last: str) -> None:
+    """Make ``rows`` all that a fact, written by the calling job, holds for a range of dates."""
+    incremental.write_appended(rows, fact, "record_date", replace_partitions=True)
+    loaded = {r["record_date"] for r in rows.select("record_date").distinct().collect()}
+    low, high = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
+    _drop_dates(spark, fact, lambda day: low <= day <= high and day not in loaded)
+
+
+def _stored_fact(spark: SparkSession, tables: str, location: str) -> str:
+    """Write the fact in one folder per record date; ranges of dates keep the number of files low."""
+    fact_table(spark, tables).repartitionByRange("record_date", "employee_id") \
+        .write.partitionBy("record_date").parquet(location)
+    return location
+
+
+def _read_fact(spark: SparkSession, fact: str) -> DataFrame:
+    return spark.read.schema(_fact_schema(spark)).parquet(fact).select(*FACT_COLUMNS)
+
+
+def _fact_schema(spark: SparkSession) -> StructType:
+    typed = staging.stage_employees(spark.createDataFrame([], HR_EXTRACT_SCHEMA))
+    return typed.withColumn("loaded_at", ts_lit(defaults.NOW)).select(*FACT_COLUMNS).schema
+
+
+def _drop_dates(spark: SparkSession, fact: str, unwanted: Callable[[dt.date], bool]) -> None:
+    """Delete date folders of a fact that the calling job wrote; rows without a date stay."""
+    for name in fs.list_names(spark, fact):
+        day = name.removeprefix("record_date=")
+        if day != name and not day.startswith("__") and unwanted(dt.date.fromisoformat(day)):
+            fs.remove_own_folder(spark, f"{fact}/{name}")
 
 
 # --- single-batch loads -----------------------------------------------------

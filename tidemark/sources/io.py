@@ -74,6 +74,13 @@ NAME_LOOKUPS_SCHEMA = T.StructType([
     T.StructField("requested_by", T.StringType()),
 ])
 
+EMPLOYEE_REMOVALS_SCHEMA = T.StructType([
+    T.StructField("removal_id", T.LongType()),
+    T.StructField("employee_id", T.LongType()),
+    T.StructField("removed_at", T.TimestampNTZType()),
+    T.StructField("landed_at", T.TimestampNTZType()),
+])
+
 DECLARED_SCHEMAS: dict[str, T.StructType] = {
     "hr_extract": HR_EXTRACT_SCHEMA,
     "departments": DEPARTMENTS_SCHEMA,
@@ -81,6 +88,7 @@ DECLARED_SCHEMAS: dict[str, T.StructType] = {
     "run_calendar": RUN_CALENDAR_SCHEMA,
     "run_events": RUN_EVENTS_SCHEMA,
     "name_lookups": NAME_LOOKUPS_SCHEMA,
+    "employee_removals": EMPLOYEE_REMOVALS_SCHEMA,
 }
 
 
@@ -96,7 +104,11 @@ def read_table(spark: SparkSession, location: str, columns: Iterable[str] | None
     """
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(schema)
+        stored = set(reader.parquet(location).columns)
+        missing = [name for name in schema.fieldNames() if name not in stored]
+        if missing:  # Parquet would read them as NULL
+            raise ValueError(f"{location} has no column {', '.join(missing)}")
+        reader = spark.read.schema(schema)
     df = reader.parquet(location)
     if columns is not None:
         df = df.select(*columns)

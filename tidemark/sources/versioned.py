@@ -21,6 +21,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._written: list[str] = []
 
     @property
     def _pointer(self) -> str:
@@ -28,10 +29,17 @@ class VersionedTable:
 
     def _live(self) -> tuple[int, str] | None:
         text = fs.read_text(self.spark, self._pointer)
-        if not text:
+        if text:
+            number, folder = text.strip().split(" ", 1)
+            return int(number), folder
+        if text is None:
             return None
-        number, folder = text.strip().split(" ", 1)
-        return int(number), folder
+        # A stop while the pointer was being written left it empty: the log, written before, has the version.
+        for name in sorted(filter(str.isdigit, fs.list_names(self.spark, f"{self.location}/_log")), key=int, reverse=True):
+            folder = fs.read_text(self.spark, f"{self.location}/_log/{name}")
+            if folder:
+                return int(name), folder.strip()
+        return None
 
     def live_version(self) -> int | None:
         live = self._live()
@@ -60,9 +68,17 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.location}/{folder}")
+        self._written.append(folder)
         self.commit(v, folder)
         return v
 
+    def drop_superseded(self) -> None:
+        """Delete the versions that this object wrote and that are no longer live."""
+        live = self.live_path()
+        for folder in [f for f in self._written if f"{self.location}/{f}" != live]:
+            fs.remove_own_folder(self.spark, f"{self.location}/{folder}")
+            self._written.remove(folder)
+
     def commit(self, version: int, folder: str | None = None) -> None:
         """Make ``version`` live; without a folder it keeps the live folder (no change).
 

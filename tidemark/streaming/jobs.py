@@ -9,7 +9,7 @@ idempotent besides.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ from tidemark.context import new_work_dir
 from tidemark.functions import midnight
 from tidemark.operators import audit, scd, staging
 from tidemark.sources import fs
-from tidemark.sources.io import HR_EXTRACT_SCHEMA, RUN_EVENTS_SCHEMA
+from tidemark.sources.io import EMPLOYEE_REMOVALS_SCHEMA, HR_EXTRACT_SCHEMA, RUN_EVENTS_SCHEMA
 from tidemark.sources.versioned import VersionedTable
 
 TYPED_WITH_LANDING = staging.STAGED_EMPLOYEE_COLUMNS + ["landed_at"]
@@ -105,12 +105,15 @@ def stream_extract_history(spark: SparkSession, tables: str, source: str | None
     """
     loc = StreamLocation(spark, "stream_history", location)
     history = loc.table("history")
+    landing = staging.stage_employees(spark.createDataFrame([], HR_EXTRACT_SCHEMA), extra=["landed_at"])
+    # Declared, as a stopped first write or a file without rows leaves nothing to infer it from.
+    schema = landing.select(*TYPED_WITH_LANDING).schema
 
     def land(batch: DataFrame, batch_id: int) -> None:
         typed = staging.stage_employees(batch, extra=["landed_at"]).dropDuplicates(["record_id"])
         if fs.exists(spark, f"{history}/_SUCCESS") or fs.list_names(spark, history):
             dates = [r["record_date"] for r in typed.select("record_date").distinct().collect()]
-            stored = spark.read.parquet(history).select("record_id", "record_date")
+            stored = spark.read.schema(schema).parquet(history).select("record_id", "record_date")
             known = [d for d in dates if d is not None]
             cond = F.col("record_date").isin(known) if known else F.lit(False)
             if None in dates:
@@ -122,7 +125,9 @@ def stream_extract_history(spark: SparkSession, tables: str, source: str | None
          .writeStream.foreachBatch(land).option("checkpointLocation", loc.checkpoint("history"))
          .trigger(availableNow=True).start())
     _finish(q)
-    return spark.read.parquet(history).select(*TYPED_WITH_LANDING)
+    if not fs.exists(spark, history):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(history).select(*TYPED_WITH_LANDING)
 
 
 # --- continuously upserted current table --------------------------------------
@@ -207,41 +212,70 @@ def stream_run_summary(spark: SparkSession, tables: str, source: str | None = No
 SCD_STREAM_PAYLOAD = ["first_name", "last_name", "date_of_birth", "hire_date", "record_date"]
 
 
-def stream_scd_history(spark: SparkSession, tables: str, source: str | None = None,
-                       location: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Feed type 2 history from extract micro-batches by record-date timestamp.
+def _scd_versions(landed: DataFrame) -> DataFrame:
+    """The versions that landed records and removal notices of some employees add up to.
 
-    A micro-batch is not a complete extract, so keys missing from it are
-    left open (no hard deletes).  Each batch writes the next key state and
-    the versions it closed as one committed version.
+    A record date opens a version if it is later than all that landed on earlier days.  It
+    ends where the next one begins or at the first removal after its start.
+    """
+    same = ["employee_id", "landed_day", "record_date"]
+    records = staging.latest_per_key(landed.filter("removed_at IS NULL"), same, [F.col("record_id").desc()])
+    earlier = Window.partitionBy("employee_id").orderBy(F.unix_date("landed_day")).rangeBetween(Window.unboundedPreceding, -1)
+    opening = records.withColumn("_before", F.max("record_date").over(earlier)) \
+        .filter(F.col("_before").isNull() | (F.col("record_date") > F.col("_before"))).drop("_before") \
+        .withColumn("valid_from", midnight("record_date"))
+    removals = landed.filter("removed_at IS NOT NULL").withColumn("valid_from", F.lit(None).cast("timestamp_ntz"))
+    # at one instant a removal stands first, as it ends only what began before it
+    later = Window.partitionBy("employee_id").orderBy(F.coalesce("removed_at", "valid_from"), F.col("removed_at").isNull()) \
+        .rowsBetween(1, Window.unboundedFollowing)
+    return opening.unionByName(removals) \
+        .withColumn("valid_to", F.least(F.min("valid_from").over(later), F.min("removed_at").over(later))) \
+        .filter("removed_at IS NULL").withColumn("updated_at", F.col("valid_from")) \
+        .select("employee_id", *SCD_STREAM_PAYLOAD, "updated_at", "valid_from", "valid_to")
+
+
+def stream_scd_history(spark: SparkSession, tables: str, source: str | None = None, location: str | None = None,
+                       max_files: int | None = None, removals: str | None = None) -> DataFrame:
+    """Keep type 2 history from extract records and removal notices as they land.
+
+    Each micro-batch stores what it brought in a folder of its own, which a replayed batch
+    replaces, and then computes the history of just the employees it touched anew.  So the
+    result doesn't depend on how the input was cut into micro-batches.  Records without an
+    employee id or valid record date are quarantined.  ``removals`` names the notices'
+    landing folder; with ``source`` alone there are none.
     """
     loc = StreamLocation(spark, "stream_scd", location)
-    runs = VersionedTable(spark, loc.table("scd_runs"))
+    history, landed = VersionedTable(spark, loc.table("history")), loc.table("landed")
+    stream = _source(spark, tables, "hr_extract", source, HR_EXTRACT_SCHEMA, max_files)
+    if source is None or removals is not None:
+        notices = _source(spark, tables, "employee_removals", removals, EMPLOYEE_REMOVALS_SCHEMA, max_files)
+        stream = stream.unionByName(notices, allowMissingColumns=True)
+    else:
+        stream = stream.withColumns({"removal_id": F.lit(None).cast("long"), "removed_at": F.lit(None).cast("timestamp_ntz")})
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        live = runs.live_version()
-        if live is not None and live >= batch_id + 1:
+        if (history.live_version() or 0) >= batch_id + 1:
             return
-        typed = staging.stage_employees(batch)
-        valid = typed.filter(F.col("employee_id").isNotNull() & F.col("record_date").isNotNull())
-        tops = staging.latest_per_key(valid, ["employee_id"], [F.col("record_date").desc(), F.col("record_id").desc()])
-        tops = tops.select("employee_id", *SCD_STREAM_PAYLOAD, midnight("record_date").alias("updated_at"))
-        prev = spark.read.parquet(f"{runs.live_path()}/_kind=state") if runs.exists() else None
-        # With no hard deletes the clock only stamps when a version was loaded.
-        clock = F.current_timestamp().cast("timestamp_ntz")
-        out = scd.scd2_apply(prev, tops, "employee_id", SCD_STREAM_PAYLOAD, clock=clock, loaded_at=clock,
-                             hard_deletes=False)
-        runs.write(out, partition_by=("_kind",), version=batch_id + 1)
-
-    q = (_source(spark, tables, "hr_extract", source, HR_EXTRACT_SCHEMA, max_files)
-         .writeStream.foreachBatch(apply).option("checkpointLocation", loc.checkpoint("scd"))
+        typed = staging.stage_employees(batch.filter("removal_id IS NULL AND removed_at IS NULL"), extra=["landed_at"])
+        usable = F.col("employee_id").isNotNull() & F.col("record_date").isNotNull()
+        typed.filter(~usable).write.mode("overwrite").parquet(f"{loc.table('quarantine')}/batch={batch_id}")
+        records = typed.filter(usable).select(
+            "employee_id", "record_id", *SCD_STREAM_PAYLOAD, F.to_date("landed_at").alias("landed_day"))
+        notices = batch.filter("removed_at IS NOT NULL AND employee_id IS NOT NULL").select("employee_id", "removed_at")
+        rows = records.unionByName(notices, allowMissingColumns=True)
+        rows.write.mode("overwrite").parquet(f"{landed}/batch={batch_id}")
+        all_landed = spark.read.schema(rows.schema).parquet(landed)
+        touched = spark.read.schema(rows.schema).parquet(f"{landed}/batch={batch_id}").select("employee_id").distinct()
+        versions = _scd_versions(all_landed.join(touched, "employee_id", "left_semi")) \
+            .withColumn("snapshot_loaded_at", F.current_timestamp().cast("timestamp_ntz"))
+        if history.exists():
+            versions = history.read().join(touched, "employee_id", "left_anti").unionByName(versions)
+        history.write(versions, version=batch_id + 1)
+
+    q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", loc.checkpoint("scd"))
          .trigger(availableNow=True).start())
     _finish(q)
-    closed = [f"{p}/_kind=closed" for _, p in runs.committed() if fs.exists(spark, f"{p}/_kind=closed")]
-    versions = spark.read.parquet(f"{runs.live_path()}/_kind=state").filter("is_open")
-    if closed:
-        versions = versions.unionByName(spark.read.parquet(*closed))
-    return scd.history_layout(versions, "employee_id", SCD_STREAM_PAYLOAD)
+    return scd.history_layout(history.read(), "employee_id", SCD_STREAM_PAYLOAD)
 
 
 # Expected-result SQL (DuckDB) for the streams whose result is fixed.
