@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.context import new_work_dir
-from tidemark.llm import decontaminate, language_id, license_scan, main_text, near_dups, packing, suffix_dedup, top_k, warc
+from tidemark.llm import decontaminate, fluency, language_id, license_scan, main_text, near_dups, packing, suffix_dedup, top_k, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -86,3 +86,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suffix_dedup.remove_repeated_passages(docs).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), F.col("_removed").alias("n_removed"),
         F.col("_spans").alias("n_spans"), F.sha2("_kept", 256).alias("kept_sha256"))
+
+
+def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document's words are in the language of all documents."""
+    return fluency.score_documents(_table(spark, tables_dir, "documents"))
