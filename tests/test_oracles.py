@@ -3,7 +3,7 @@
 import pytest
 
 from tests import oracle
-from tidemark.plans import audit_log, dimensions, employee_jobs, employee_sql, extract
+from tidemark.plans import audit_log, dimensions, employee_jobs, employee_sql, extract, workforce
 from tidemark.streaming import jobs as streams
 
 FAST = {
@@ -54,6 +54,8 @@ FAST = {
     "stream_extract_history": (streams.stream_extract_history, streams.STREAM_EXTRACT_HISTORY_SQL),
     "stream_run_summary": (streams.stream_run_summary, streams.STREAM_RUN_SUMMARY_SQL),
     "orphan_job_title_rows": (extract.orphan_job_title_rows, extract.ORPHAN_JOB_TITLE_ROWS_SQL),
+    "reconcile_fact_history": (employee_jobs.reconcile_fact_history, employee_sql.RECONCILE_FACT_HISTORY_SQL),
+    "headcount_by_department": (workforce.headcount_by_department, workforce.HEADCOUNT_BY_DEPARTMENT_SQL),
     "employees_current_rebuild": (employee_jobs.employees_current_rebuild, employee_sql.EMPLOYEES_CURRENT_SQL),
     "fact_employee_history_rebuild": (employee_jobs.fact_employee_history_rebuild,
                                       employee_sql.FACT_EMPLOYEE_HISTORY_SQL),

@@ -35,7 +35,7 @@ def test_three_days_replay_and_rebuild(spark, tmp_path):
     current = replay.current("merge", fact=True).read()
     assert sorted((r["employee_id"], r["last_name"]) for r in current.collect()) == \
         [(1, "Ash"), (2, "Beech"), (3, "Cedar"), (4, "Fir"), (5, "Oak")]
-    fact = spark.read.parquet(replay.fact_path)
+    fact = replay.fact_history()
     assert [fact.filter(F.col("loaded_at") <= D(2024, 3, d, 6)).count() for d in (1, 2, 3)] == [4, 7, 7]
     cols = employees.FACT_COLUMNS
     assert sorted(fact.select(*cols).collect(), key=str) == \

@@ -39,9 +39,7 @@ def fact_employee_history(spark: SparkSession, tables: str) -> DataFrame:
     """Replay every successful run, appending its execution date's current rows to the fact."""
     replay = EmployeeReplay(spark, tables)
     replay.current("merge", fact=True)
-    if not fs.exists(spark, replay.fact_path):  # no run succeeded yet
-        return spark.createDataFrame([], _fact_schema(spark))
-    return spark.read.parquet(replay.fact_path).select(*FACT_COLUMNS)
+    return replay.fact_history()
 
 
 def employee_scd(spark: SparkSession, tables: str) -> DataFrame:
@@ -55,7 +53,7 @@ def audit_model_events(spark: SparkSession, tables: str) -> DataFrame:
     """Start and end audit events of every run of the current-table model."""
     replay = EmployeeReplay(spark, tables)
     replay.current("merge", audit_log=True)
-    return spark.read.parquet(replay.audit_path)
+    return replay.audit_events()
 
 
 # --- one-pass rebuilds ---------------------------------------------------------
@@ -202,6 +200,34 @@ def reload_fact_dates(spark: SparkSession, rows: DataFrame, fact: str, first: st
     _drop_dates(spark, fact, lambda day: low <= day <= high and day not in loaded)
 
 
+def reconcile_fact_history(spark: SparkSession, tables: str, now: str = defaults.NOW,
+                           location: str | None = None) -> DataFrame:
+    """Append every employee-day that the extract holds but the history fact missed; report each date's completeness.
+
+    Late deliveries and missed runs leave such gaps.  The stored fact starts as the schedule left it.
+    """
+    location = location or new_work_dir(spark, "fact_reconciliation")
+    fact = _stored_fact(spark, tables, f"{location}/fact")
+    return append_missed_days(spark, tables, fact, f"{location}/employee_days", now)
+
+
+def append_missed_days(spark: SparkSession, tables: str, fact: str, days_path: str, now: str) -> DataFrame:
+    """Append missed employee-days to a stored fact, whose rows stay as they are; a second call adds nothing.
+
+    The comparison is written to ``days_path`` first, so the report shows the fact as it was.
+    """
+    typed = staging.stage_employees(read_tables(spark, tables, "hr_extract"))
+    valid = typed.filter(F.col("employee_id").isNotNull() & F.col("record_date").isNotNull())
+    days = staging.latest_per_key(valid, ["employee_id", "record_date"], [F.col("record_id").desc()])
+    held = _read_fact(spark, fact).select("employee_id", "record_date").distinct().withColumn("_held", F.lit(True))
+    days.join(held, ["employee_id", "record_date"], "left").write.parquet(days_path)
+    days = spark.read.parquet(days_path)
+    missed = days.filter(F.col("_held").isNull()).withColumn("loaded_at", ts_lit(now)).select(*FACT_COLUMNS)
+    missed.repartitionByRange("record_date", "employee_id").write.mode("append").partitionBy("record_date").parquet(fact)
+    return days.groupBy("record_date").agg(
+        F.count("*").alias("expected"), F.count("_held").alias("loaded"), F.count_if(F.col("_held").isNull()).alias("added"))
+
+
 def _stored_fact(spark: SparkSession, tables: str, location: str) -> str:
     """Write the fact in one folder per record date; ranges of dates keep the number of files low."""
     fact_table(spark, tables).repartitionByRange("record_date", "employee_id") \

@@ -17,7 +17,7 @@ runs AS (
   FROM run_calendar WHERE status = 'success'),
 staged AS (
   SELECT record_id, employee_id, first_name, last_name, {DOB_SQL} AS date_of_birth, {HIRE_SQL} AS hire_date,
-         {RECORD_SQL} AS record_date, landed_at FROM hr_extract),
+         {RECORD_SQL} AS record_date, landed_at, department_id FROM hr_extract),
 tagged AS (
   SELECT s.*, r.run_idx FROM staged s JOIN runs r
   ON s.landed_at <= r.clock AND (r.prev_clock IS NULL OR s.landed_at > r.prev_clock)),
@@ -43,14 +43,26 @@ spans AS (
   SELECT *, CASE WHEN employee_id IS NOT NULL THEN lead(run_idx) OVER (PARTITION BY employee_id ORDER BY run_idx) END
               AS until_run FROM tops),
 fact AS (
-  SELECT {CUR}, r.clock AS loaded_at FROM spans s JOIN runs r ON r.run_idx = 1 WHERE s.run_idx = 1
+  SELECT {CUR}, r.clock AS loaded_at, department_id FROM spans s JOIN runs r ON r.run_idx = 1 WHERE s.run_idx = 1
   UNION ALL
-  SELECT {', '.join('s.' + c for c in CUR.split(', '))}, r.clock AS loaded_at FROM spans s JOIN runs r
+  SELECT {', '.join('s.' + c for c in CUR.split(', '))}, r.clock AS loaded_at, s.department_id FROM spans s JOIN runs r
   ON r.run_idx > 1 AND s.record_date = r.execution_date AND r.run_idx >= s.run_idx
      AND (s.until_run IS NULL OR r.run_idx < s.until_run))
 """
 
-FACT_EMPLOYEE_HISTORY_SQL = FACT_SQL + "SELECT * FROM fact"
+FACT_EMPLOYEE_HISTORY_SQL = FACT_SQL + f"SELECT {CUR}, loaded_at FROM fact"
+
+RECONCILE_FACT_HISTORY_SQL = FACT_SQL + """
+SELECT record_date, count(*) AS expected, count(f.employee_id) AS loaded, count(*) - count(f.employee_id) AS added
+FROM (SELECT DISTINCT employee_id, record_date FROM staged WHERE employee_id IS NOT NULL AND record_date IS NOT NULL)
+LEFT JOIN (SELECT DISTINCT employee_id, record_date FROM fact) f USING (employee_id, record_date)
+GROUP BY record_date
+"""
+
+HEADCOUNT_SQL = FACT_SQL + """,
+heads AS (SELECT record_date, department_id, count(DISTINCT employee_id) AS headcount FROM fact
+          WHERE employee_id IS NOT NULL AND record_date IS NOT NULL GROUP BY ALL)
+"""
 
 SCD_SQL = f"""
 WITH {RUN_BASE_SQL},
@@ -161,7 +173,7 @@ def _fact_tests_sql() -> str:
 FACT_DATA_TESTS_SQL = _fact_tests_sql()
 
 FACT_HISTORY_RETENTION_SQL = FACT_SQL + f"""
-SELECT * FROM fact WHERE record_date IS NULL OR record_date >= DATE '{defaults.TODAY}' - INTERVAL 2555 DAY
+SELECT {CUR}, loaded_at FROM fact WHERE record_date IS NULL OR record_date >= DATE '{defaults.TODAY}' - INTERVAL 2555 DAY
 """
 
 _TYPED = "record_id, employee_id, first_name, last_name, date_of_birth, hire_date, record_date"

@@ -20,7 +20,6 @@ id that holds a large share of all rows costs no more than any other key.
 from __future__ import annotations
 
 import datetime as dt
-import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -41,12 +40,12 @@ SCD_COLUMNS = ["employee_id", *SCD_PAYLOAD, "full_name", "snapshot_loaded_at", "
 FACT_COLUMNS = CURRENT_COLUMNS + ["loaded_at"]
 
 
-def typed_batches(spark: SparkSession, tables: str, runs: list[Run]) -> DataFrame:
-    """The typed extract with ``run_idx``; rows landing after the last run are left out."""
+def typed_batches(spark: SparkSession, tables: str, runs: list[Run], extra: tuple[str, ...] = ()) -> DataFrame:
+    """The typed extract with ``run_idx`` and ``extra`` columns; rows landing after the last run are left out."""
     raw = read_tables(spark, tables, "hr_extract",
                       ["record_id", "employee_id", "first_name", "last_name", "date_of_birth", "hire_date",
-                       "record_date", "landed_at"])
-    return staging.stage_employees(tag_batches(spark, raw, runs), extra=["run_idx"])
+                       "record_date", "landed_at", *extra])
+    return staging.stage_employees(tag_batches(spark, raw, runs), extra=["run_idx", *extra])
 
 
 def current_tops(typed: DataFrame) -> DataFrame:
@@ -81,8 +80,8 @@ def rebuild_current(tops: DataFrame) -> DataFrame:
         tops.filter(F.col("employee_id").isNull()).select(*CURRENT_COLUMNS))
 
 
-def rebuild_fact(tops: DataFrame, runs_df: DataFrame) -> DataFrame:
-    """The history fact after the last run, in one pass.
+def rebuild_fact(tops: DataFrame, runs_df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The history fact after the last run, in one pass, with ``extra`` columns of ``tops``.
 
     The first run appends the whole current table; run r after it appends
     the current rows whose record date is its execution date.  A current row
@@ -94,12 +93,12 @@ def rebuild_fact(tops: DataFrame, runs_df: DataFrame) -> DataFrame:
     w = Window.partitionBy("employee_id").orderBy("run_idx")
     spans = tops.withColumn("_until", F.when(F.col("employee_id").isNotNull(), F.lead("run_idx").over(w)))
     first = runs_df.filter(F.col("run_idx") == 1).select(F.col("clock").alias("loaded_at"))
-    first_rows = spans.filter(F.col("run_idx") == 1).crossJoin(first).select(*FACT_COLUMNS)
+    first_rows = spans.filter(F.col("run_idx") == 1).crossJoin(first).select(*FACT_COLUMNS, *extra)
     later = (runs_df.filter(F.col("run_idx") > 1).select(
         F.col("run_idx").alias("_r"), F.col("execution_date").alias("_e"), F.col("clock").alias("loaded_at")))
     cond = ((spans["record_date"] == later["_e"]) & (later["_r"] >= spans["run_idx"])
             & (spans["_until"].isNull() | (later["_r"] < spans["_until"])))
-    later_rows = spans.join(later, cond, "inner").select(*FACT_COLUMNS)
+    later_rows = spans.join(later, cond, "inner").select(*FACT_COLUMNS, *extra)
     return first_rows.unionByName(later_rows)
 
 
@@ -139,18 +138,21 @@ class EmployeeReplay:
 
     ``stage()`` writes each run's top rows once, partitioned by run, so a run
     reads only its own batch.  Every replay method resumes after the last
-    committed run of its table.
+    committed run of its table.  ``runs``, numbered from 1, replaces the
+    schedule's successful runs.
     """
 
-    def __init__(self, spark: SparkSession, tables: str, location: str | None = None):
+    def __init__(self, spark: SparkSession, tables: str, location: str | None = None, runs: list[Run] | None = None):
         self.spark = spark
         self.tables = tables
         self.location = (location or new_work_dir(spark, "employee_replay")).rstrip("/")
-        self.runs = successful_runs(spark, tables)
+        self.runs = runs if runs is not None else successful_runs(spark, tables)
         self.runs_df = runs_frame(spark, self.runs)
         self._staged: dict[str, set[int]] = {}
         self._schemas: dict = {}
         self._state_schemas: dict = {}
+        self._logged_before: set[tuple[str, str, str]] | None = None
+        self.row_counts: dict[int, int] = {}  # rows in the current table after each run of an audited replay
 
     def _stage_path(self, name: str) -> str:
         return f"{self.location}/staged/{name}"
@@ -202,56 +204,79 @@ class EmployeeReplay:
         """Replay the current table (``merge``) or the snapshot (``delete_insert``).
 
         With ``fact`` each run then appends its execution date's current rows
-        (all rows on the first run) to the history fact, partitioned by
-        record date.  With ``audit_log`` each run appends a start and an end
-        event, the end carrying the table's row count.
+        (all rows on the first run) to the history fact.  With ``audit_log``
+        an event is logged before each run and one after it, the end event
+        carrying the table's row count; a run that raises logs an error
+        event.  What a stopped replay still owed to the fact or the log is
+        made up for first.
         """
         name = "employees_current" if mode == "merge" else "employees_snapshot"
         table = VersionedTable(self.spark, f"{self.location}/{name}")
         self.stage("current")
-        # Appends only read a committed state, so they overlap the next run's merge.
+        # Fact appends only read a committed state, so they overlap the next run's merge.
         with ThreadPoolExecutor(max_workers=1) as appends:
-            pending = [self._step(table, name, mode, run, fact, audit_log, appends)
-                       for run in self._runs_after(table, until)]
+            pending = self._make_up(table, name, fact, audit_log, appends)
+            ended: list[tuple] = []  # the last run's end event, written together with the next one's start
+            for run in self._runs_after(table, until):
+                if audit_log:
+                    self._log_events([*ended, self._event(name, run, "MODEL_START", "RUNNING")])
+                try:
+                    rows = self._step(table, name, mode, run, audit_log)
+                except Exception:
+                    if audit_log:
+                        self._log_events([self._event(name, run, "ERROR", "FAILED")])
+                    raise
+                if audit_log:
+                    self.row_counts[run.idx] = rows
+                    ended = [self._event(name, run, "MODEL_END", "SUCCESS", rows)]
+                if fact:
+                    pending.append(appends.submit(self._append_fact, table.live_path(), run))
+            self._log_events(ended)
             for f in pending:
-                if f is not None:
-                    f.result()
+                f.result()
         if not table.exists():
             # No successful run yet: the table exists, empty, with its schema.
             table.write(self.spark.createDataFrame([], self._schemas["current"]).select(*CURRENT_COLUMNS), version=0)
         return table
 
-    def _step(self, table: VersionedTable, name: str, mode: str, run: Run, fact: bool, audit_log: bool,
-              appends: ThreadPoolExecutor):
-        """Apply one run and commit it; returns its pending appends, if any."""
-        began = time.monotonic()
+    def _make_up(self, table: VersionedTable, name: str, fact: bool, audit_log: bool, appends: ThreadPoolExecutor) -> list:
+        """Append what committed runs have not yet appended to the fact and the audit log; returns pending appends."""
+        done = [r for r in self.runs if r.idx <= (table.live_version() or 0)]
+        in_fact = {version for version, _ in self._fact.committed()} if fact and done else set()
+        no_fact = [r for r in done if fact and r.idx not in in_fact]
+        no_end = [r for r in done if audit_log and r.idx not in self.row_counts
+                  and ("MODEL_END", name, r.invocation_id) not in self._logged()]
+        if not no_fact and not no_end:
+            return []
+        states = dict(table.committed())
+        for run in no_end:
+            rows = self._read(states[run.idx], name).count()
+            self._log_events([self._event(name, run, "MODEL_START", "RUNNING"),
+                              self._event(name, run, "MODEL_END", "SUCCESS", rows)])
+        return [appends.submit(self._append_fact, states[run.idx], run) for run in no_fact]
+
+    def _step(self, table: VersionedTable, name: str, mode: str, run: Run, count: bool) -> int | None:
+        """Apply one run and commit it; returns the table's row count if asked to."""
         prev = self._read(table.live_path(), name) if table.exists() else None
         batch = self._batch("current", run)
-        observation = Observation(f"{name}_{run.idx}") if audit_log else None
         if batch is None and prev is not None:
             table.commit(run.idx)
-            rows = None
-        else:
-            if batch is None:
-                batch = self.spark.createDataFrame([], self._schemas["current"])
-            batch = batch.select(*CURRENT_COLUMNS)
-            op = incremental.merge_upsert if mode == "merge" else incremental.delete_insert
-            nxt = op(prev, batch, ["employee_id"])
-            if observation is not None:
-                nxt = nxt.observe(observation, F.count(F.lit(1)).alias("n"))
-            table.write(nxt, version=run.idx)
-            rows = observation.get["n"] if observation is not None else None
-        if audit_log and rows is None:
-            rows = self._read(table.live_path(), name).count()
-        elapsed = time.monotonic() - began
-        state_path = table.live_path()
-
-        def after() -> None:
-            if fact:
-                self._append_fact(state_path, run)
-            if audit_log:
-                self._log_events(name, run, rows, elapsed)
-        return appends.submit(after) if (fact or audit_log) else None
+            return prev.count() if count else None
+        if batch is None:
+            batch = self.spark.createDataFrame([], self._schemas["current"])
+        op = incremental.merge_upsert if mode == "merge" else incremental.delete_insert
+        merged = op(prev, batch.select(*CURRENT_COLUMNS), ["employee_id"])
+        if not count:
+            table.write(merged, version=run.idx)
+            return None
+        observation = Observation(f"{name}_{run.idx}")
+        table.write(merged.observe(observation, F.count(F.lit(1)).alias("n")), version=run.idx)
+        return observation.get["n"]
+
+    @property
+    def _fact(self) -> VersionedTable:
+        """The fact: one folder per run, so a run that is repeated replaces only its own rows."""
+        return VersionedTable(self.spark, f"{self.location}/fact_employee_history", prefix="run=")
 
     def _append_fact(self, state_path: str, run: Run) -> None:
         """Append the run's rows: the whole table on the first run, else its execution date's.
@@ -264,25 +289,45 @@ class EmployeeReplay:
                                             "_all boolean, _day date, loaded_at timestamp_ntz")
         rows = (state.crossJoin(F.broadcast(params))
                 .filter(F.col("_all") | (F.col("record_date") == F.col("_day"))))
-        rows.select(*FACT_COLUMNS).write.mode("append").partitionBy("record_date").parquet(self.fact_path)
+        self._fact.write(rows.select(*FACT_COLUMNS), partition_by=("record_date",), version=run.idx)
 
-    @property
-    def fact_path(self) -> str:
-        return f"{self.location}/fact_employee_history"
+    def fact_history(self) -> DataFrame:
+        """The rows that all committed runs appended to the history fact."""
+        self.stage("current")
+        fields = self.spark.createDataFrame([], self._schemas["current"]).withColumn(
+            "loaded_at", F.lit(None).cast("timestamp_ntz")).select(*FACT_COLUMNS).schema
+        return self._fact.read_appended(fields)
 
     @property
     def audit_path(self) -> str:
         return f"{self.location}/audit_log"
 
-    def _log_events(self, model: str, run: Run, rows: int, elapsed_s: float) -> None:
-        """Append the run's start and end events; the end carries the table's row count."""
-        start = run.run_started_at
-        end = start + dt.timedelta(seconds=max(elapsed_s, 0.0))
-        events = audit.model_events(self.spark, [
-            ("MODEL_START", model, run.target, run.invocation_id, start, "RUNNING", None, None, start, start),
-            ("MODEL_END", model, run.target, run.invocation_id, end, "SUCCESS", int(rows), None, start, end),
-        ])
-        events.coalesce(1).write.mode("append").parquet(self.audit_path)
+    def audit_events(self) -> DataFrame:
+        """The audit log; empty before the first run."""
+        if not fs.exists(self.spark, self.audit_path):
+            return self.spark.createDataFrame([], audit.AUDIT_LOG_DDL)
+        return self.spark.read.schema(audit.AUDIT_LOG_DDL).parquet(self.audit_path)
+
+    def _logged(self) -> set[tuple[str, str, str]]:
+        """Events that an earlier, stopped replay logged: at most a few per scheduled run."""
+        if self._logged_before is None:
+            events = self.audit_events().select("event_type", "model_name", "invocation_id").distinct()
+            self._logged_before = {tuple(e) for e in events.collect()}
+        return self._logged_before
+
+    def _event(self, model: str, run: Run, event_type: str, status: str, rows: int | None = None) -> tuple:
+        now = max(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), run.run_started_at)
+        return (event_type, model, run.target, run.invocation_id, now, status, rows, None, run.run_started_at, now)
+
+    def _log_events(self, events: list[tuple]) -> None:
+        """Append events to the audit log, without the starts that a stopped replay logged already."""
+        new = [e for e in events if e[0] != "MODEL_START" or e[:2] + e[3:4] not in self._logged()]
+        if new:
+            audit.model_events(self.spark, new).coalesce(1).write.mode("append").parquet(self.audit_path)
+
+    def log_rejected(self, model: str, run: Run) -> None:
+        """Log a run whose batch failed a test that must pass, so that it never changed the table."""
+        self._log_events([self._event(model, run, "MODEL_START", "RUNNING"), self._event(model, run, "ERROR", "FAILED")])
 
     def scd(self, until: int | None = None) -> VersionedTable:
         """Replay the type 2 history with hard deletes.

@@ -1,12 +1,17 @@
-"""Monthly workforce reports: movement between departments and payroll by job level."""
+"""Workforce reports: daily headcount, monthly movement between departments, monthly payroll by job level."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.context import new_work_dir
 from tidemark.operators import staging
-from tidemark.plans.dimensions import JOB_TITLE_LIMITS, within_limits
+from tidemark.plans import defaults
+from tidemark.plans.dimensions import DIM_DEPARTMENTS_SQL, JOB_TITLE_LIMITS, build_dim_departments, within_limits
+from tidemark.plans.employee_sql import HEADCOUNT_SQL
+from tidemark.plans.employees import current_tops, rebuild_fact, typed_batches
+from tidemark.plans.schedule import runs_frame, successful_runs
 from tidemark.sources.io import read_tables
 
 
@@ -19,6 +24,30 @@ def _latest_of_month(spark: SparkSession, tables: str, *columns: str) -> DataFra
         .select("month", "employee_id", *columns)
 
 
+def headcount_by_department(spark: SparkSession, tables: str, location: str | None = None) -> DataFrame:
+    """Employees per department and day, from a history fact that keeps each row's department.
+
+    Departments that the dimension lacks, and employees without one, are counted too.
+    """
+    location = location or new_work_dir(spark, "department_fact") + "/fact"
+    runs = successful_runs(spark, tables)
+    tops = current_tops(typed_batches(spark, tables, runs, ("department_id",)))
+    fact = rebuild_fact(tops, runs_frame(spark, runs), ("department_id",))
+    fact.repartitionByRange("record_date", "employee_id").write.partitionBy("record_date").parquet(location)
+    heads = spark.read.schema(fact.schema).parquet(location) \
+        .filter(F.col("employee_id").isNotNull() & F.col("record_date").isNotNull()) \
+        .groupBy("record_date", "department_id").agg(F.count_distinct("employee_id").alias("headcount"))
+    names = build_dim_departments(read_tables(spark, tables, "departments"), defaults.DEFAULT_CONTEXT) \
+        .groupBy("department_id").agg(F.min("department_name").alias("department_name"))
+    return heads.join(names, "department_id", "left").select("record_date", "department_id", "department_name", "headcount")
+
+
+HEADCOUNT_BY_DEPARTMENT_SQL = HEADCOUNT_SQL + f""",
+names AS (SELECT department_id, min(department_name) AS department_name FROM ({DIM_DEPARTMENTS_SQL}) GROUP BY department_id)
+SELECT record_date, department_id, department_name, headcount FROM heads LEFT JOIN names USING (department_id)
+"""
+
+
 def department_turnover(spark: SparkSession, tables: str) -> DataFrame:
     """Who joined, left or changed each department every month, from opening to closing headcount.
 

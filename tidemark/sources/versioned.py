@@ -18,8 +18,11 @@ from tidemark.sources import fs
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, location: str):
+    """A table under ``location``; ``prefix`` starts the name of every version's folder."""
+
+    def __init__(self, spark: SparkSession, location: str, prefix: str = "v"):
         self.spark = spark
+        self.prefix = prefix
         self.location = location.rstrip("/")
         self._written: list[str] = []
 
@@ -60,10 +63,20 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(self.live_path())
 
+    def read_appended(self, schema: StructType) -> DataFrame:
+        """The rows of all committed versions, for a table whose versions each hold what one run appended.
+
+        The prefix must end in ``=``, so that version folders read as partitions.
+        """
+        paths = [path for _, path in self.committed()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.location).parquet(*paths).select(*schema.names)
+
     def write(self, df: DataFrame, partition_by: tuple[str, ...] = (), version: int | None = None) -> int:
         """Write the next version to a fresh folder and make it live; returns its number."""
         v = version if version is not None else (self.live_version() or 0) + 1
-        folder = f"v{v:05d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.prefix}{v:05d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
