@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.stored import stored
 from tidemark.llm.text import words_of
 
 BACKOFF = 0.4
@@ -20,7 +21,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     Other columns than ``doc_id`` and ``text`` are ignored.  Texts without words, null ones
     too, have a null score.  Rows are scored one by one, also those with a repeated or null id.
     """
-    words = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words_of(F.col("text")).alias("words"))
+    # Rows equal in id and text have the same mean, so these two are key enough.
+    key = ["doc_id", "text_hash"]
+    words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("words"))
 
     def phrase(i: Column) -> Column:
         word = lambda back: F.coalesce(F.get("words", i - back), F.lit(""))  # before the text stand empty words
@@ -29,17 +32,35 @@ def score_documents(docs: DataFrame) -> DataFrame:
                         F.xxhash64(word(1)).alias("before_one"))
 
     places = F.when(F.size("words") > 0, F.transform(F.sequence(F.lit(0), F.size("words") - 1), phrase))
-    phrases = words.select("row", F.explode(places).alias("p")).select("row", "p.*")
-    kinds = phrases.groupBy("three", "two", "one", "before_two", "before_one").agg(F.count("*").alias("n_three"))
-    total = kinds.agg(F.sum("n_three").alias("total"))
-    for name in ("two", "one", "before_two", "before_one"):
-        counts = kinds.groupBy(name).agg(F.sum("n_three").alias(f"n_{name}"))
-        kinds = kinds.join(counts, name)
-    n = lambda name: F.col(f"n_{name}") - 1
-    chance = F.when(n("three") > 0, n("three") / n("before_two")).when(n("two") > 0, BACKOFF * n("two") / n("before_one")) \
-        .otherwise(BACKOFF ** 2 * F.greatest(n("one"), F.lit(0.5)) / F.col("total"))
-    scores = kinds.crossJoin(F.broadcast(total)).select("three", F.log(chance).alias("log_chance"))
-    summed = phrases.groupBy("row", "three").count().join(scores, "three") \
-        .groupBy("row").agg(F.sum(F.col("count") * F.col("log_chance")).alias("sum"))
-    return words.select("row", "doc_id", F.size("words").cast("long").alias("n_words")).join(summed, "row", "left") \
-        .select("doc_id", "n_words", (F.col("sum") / F.col("n_words")).alias("score"))
+    phrases = words.select(*key, F.explode(places).alias("p")).select(*key, "p.*")
+    pair_scores = stored(_pair_scores(phrases), "pair-scores")
+
+    # A phrase of three words seen elsewhere corrects the score of its last two.
+    triples = phrases.groupBy("three", "two", "before_two").agg(F.count("*").alias("n"))
+    contexts = triples.groupBy("before_two").agg(F.sum("n").alias("n_before"))
+    corrections = triples.where("n > 1").join(contexts, "before_two").join(pair_scores, "two") \
+        .select("three", (F.log((F.col("n") - 1) / (F.col("n_before") - 1)) - F.col("score")).alias("score"))
+
+    def sums(size: str, scores: DataFrame) -> DataFrame:
+        return phrases.groupBy(*key, size).agg(F.count("*").alias("times")).join(scores, size) \
+            .groupBy(*key).agg(F.sum(F.col("times") * F.col("score")).alias("sum"), F.sum("times").alias("times"))
+
+    corrected = sums("three", corrections).withColumn("times", F.lit(0).cast("long"))  # the pairs count each word
+    means = sums("two", pair_scores).unionByName(corrected) \
+        .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg((F.sum("sum") / F.sum("times")).alias("score"))
+    return words.select(*key, F.size("words").cast("long").alias("n_words")) \
+        .join(means, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left") \
+        .select("doc_id", "n_words", "score")
+
+
+def _pair_scores(phrases: DataFrame) -> DataFrame:
+    """``two`` and ``score``, the log chance of its last word by the pair, or by the word alone if only seen here."""
+    pairs = phrases.groupBy("two", "one", "before_one").agg(F.count("*").alias("n"))
+    contexts = pairs.groupBy("before_one").agg(F.sum("n").alias("n_before"))
+    singles = pairs.groupBy("one").agg(F.sum("n").alias("n_one"))
+    total = singles.agg(F.sum("n_one").alias("total"))
+    seen = pairs.where("n > 1").join(contexts, "before_one") \
+        .select("two", F.log(BACKOFF * (F.col("n") - 1) / (F.col("n_before") - 1)).alias("score"))
+    chance = BACKOFF ** 2 * F.greatest(F.col("n_one") - 1, F.lit(0.5)) / F.col("total")
+    unseen = pairs.where("n = 1").join(singles.crossJoin(F.broadcast(total)), "one").select("two", F.log(chance).alias("score"))
+    return seen.unionByName(unseen)
