@@ -9,10 +9,14 @@ from tidemark.llm import warc
 
 # made up for the test: a page that quotes an archive record, with a believable length
 QUOTED = "<pre>WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n</pre>"
+# made up for the test: two whole records back to back, and a page that ends with a record's body
+RECORD = QUOTED[len("<pre>"):-len("</pre>")]
+TWICE, LAST = f"<pre>{RECORD}{RECORD}</pre>", f"<pre>{RECORD}"[:-len("\r\n\r\n")]
 PAGES = [
     (1, "http://a", "<p>one</p>"), (2, "http://b", "<p>one</p>"), (3, None, None), (4, "http://d", ""),
     (5, "http://e", QUOTED), (6, "http://f", "WARC/1.1\r\n" * 3), (7, "http://g", QUOTED), (8, "http://h\r\nX: y", "ü" * 70_000),
     (9, "http://i", "\r\n\r\nWARC/1.1\r\nContent-Length: 99999\r\n\r\n"), (10, "http://j", "WARC/1.1"),
+    (11, "http://k", TWICE), (12, "http://l", LAST), (13, "http://m", "<p>two</p>"),
 ]
 
 

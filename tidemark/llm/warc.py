@@ -73,11 +73,27 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
     rows.select(record.alias("value")).write.option("lineSep", END).text(path)
 
 
+def _text_hash() -> Column:
+    return F.sha2(F.col("value").cast("binary"), 256)
+
+
+def _with_quoted_texts(pieces: DataFrame, folder: DataFrame) -> DataFrame:
+    """``pieces`` with the texts of those that look like whole records, read again from ``folder``; most archives have none."""
+    quoted = stored(pieces.where("whole").select("text_hash").distinct(), "quoted-records")
+    if quoted.isEmpty():
+        return pieces
+    texts = folder.select(_text_hash().alias("text_hash"), F.col("value").alias("quoted")) \
+        .join(quoted, "text_hash", "left_semi").dropDuplicates(["text_hash"])
+    return pieces.join(texts, "text_hash", "left").withColumn("value", F.coalesce("value", "quoted"))
+
+
 def _candidates(folder: DataFrame) -> DataFrame:
     """A row per record mark: where it stands, where its record would end, and its header's fields.
 
-    The text reader cuts at every mark.  A piece keeps its text only if the record it
-    begins isn't whole in it, as then a mark inside the payload may have cut it.
+    The text reader cuts at every mark.  A piece keeps its text if the record it begins
+    isn't whole in it, as then a mark inside the payload may have cut it.  A piece that looks
+    like a whole record keeps a hash by which its text is found again, should it turn out to
+    be quoted in a payload.
     """
     pieces = folder.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
                            F.monotonically_increasing_id().alias("nth"), "value")
@@ -98,7 +114,7 @@ def _candidates(folder: DataFrame) -> DataFrame:
         "file", "block", "nth", "size", "body_at", "body_size", "payload_at", "whole", "WARC-Type", "WARC-Record-ID",
         "WARC-Target-URI", "WARC-Payload-Digest", "Payload-Length", "WARC-Refers-To",
         F.when(F.col("whole") & (F.col("WARC-Type") == "response"), payload_digest(payload)).alias("digest"),
-        F.when(~F.col("whole"), F.col("value")).alias("value")) \
+        F.when(F.col("whole"), _text_hash()).alias("text_hash"), F.when(~F.col("whole"), F.col("value")).alias("value")) \
         .withColumn("at", F.sum(F.col("size") + len(MARK)).over(in_file) - F.col("size") - 2 * len(MARK)) \
         .where("at >= 0") \
         .withColumn("next", F.col("at") + len(MARK) + F.col("body_at") + F.col("body_size") + len(END))
@@ -143,7 +159,8 @@ def read_archives(folder: DataFrame) -> DataFrame:
     # pieces between two records belong to the payload of the first
     owned = candidates.join(real, ["file", "at"], "left") \
         .withColumn("record", F.last(F.when(F.col("real"), F.col("at")), ignorenulls=True).over(in_file))
-    whole, cut = owned.where("real and whole"), owned.where("not coalesce(real and whole, false)")
+    whole = owned.where("real and whole")
+    cut = _with_quoted_texts(owned.where("not coalesce(real and whole, false)"), folder)
     pieces = F.transform(F.array_sort(F.collect_list(F.struct("at", "value"))), lambda p: p["value"])
     first = lambda name: F.min_by(name, "at").alias(name)
     columns = ["WARC-Type", "WARC-Record-ID", "WARC-Target-URI", "WARC-Payload-Digest", "Payload-Length", "WARC-Refers-To"]
