@@ -33,6 +33,14 @@ def test_a_notice_with_changed_words_is_still_one_span(spark):
     assert 0.6 <= row.spans[0].share < 1
 
 
+def test_licenses_are_found_by_name(spark):
+    texts = ["This work is licensed under the GNU General Public License, version 3.", "GNU Lesser General Public License", "BSD 3-Clause",
+             "a general public license"]
+    rows = scan_licenses(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [[(s.start, s.label, s.exact, s.share) for s in r.spans] for r in rows] == [
+        [(6, "gpl", False, 1.0)], [(0, "lgpl", False, 1.0)], [(0, "bsd", False, 1.0)], []]
+
+
 ITEMS = [("a", sentence(5, 30)), ("b", sentence(5, 12)), ("c", "only four words here"), ("d", None), ("e", " .. "), ("a", sentence(9, 11))]
 
 

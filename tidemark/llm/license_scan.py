@@ -35,6 +35,18 @@ NOTICES = {
     "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "cc-by": "this work is licensed under a creative commons attribution 4 0 international license",
 }
+#: Short forms in which licenses are named, found where their words stand consecutively.
+NAMES = {
+    "mit": ("the mit license", "under mit license", "under an mit license", "mit license mit"),
+    "apache-2": ("apache license 2 0", "apache 2 0 license", "the apache 2 0"),
+    "bsd": ("the bsd license", "under bsd license", "under a bsd license", "bsd 2 clause", "bsd 3 clause", "2 clause bsd", "3 clause bsd"),
+    "gpl": ("gnu general public license", "the gnu gpl", "under the gpl", "gnu gpl version", "gpl version 2", "gpl version 3",
+            "gpl 2 0", "gpl 3 0", "under the gplv2", "under the gplv3"),
+    "lgpl": ("gnu lesser general public license", "gnu library general public license", "the gnu lgpl", "under the lgpl",
+             "lgpl 2 1", "lgpl 3 0"),
+    "agpl": ("gnu affero general public license", "the gnu agpl", "under the agpl", "agpl 3 0"),
+    "mpl-2": ("mozilla public license 2 0", "mozilla public license version 2 0", "mozilla public license v 2 0", "mpl 2 0"),
+}
 #: Diagonals of one notice that lie this close belong to one span.
 NEAR_DIAGONALS = 4
 #: Share of a notice's word runs that a span needs.
@@ -46,26 +58,31 @@ def _two_hashes(words: list[Column]) -> Column:
     return F.struct(F.xxhash64(*words).alias("h"), F.hash(*words).alias("check"))
 
 
-def _templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
+def _templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str], names: dict[str, tuple[str, ...]]) -> DataFrame:
     """The word runs of all templates, a table no longer than the templates' words.
 
     One more row, whose hashes are 0, matches the marker that every document carries.
     """
+    templates = [(label, True, 0, 1.0, text) for label, text in phrases.items()]
+    templates += [(label, False, NEAR_DIAGONALS, NOTICE_SHARE, text) for label, text in notices.items()]
+    templates += [(label, False, 0, 1.0, text) for label, texts in names.items() for text in texts]
     rows = []
-    for exact, group in ((True, phrases), (False, notices)):
-        for label, text in group.items():
-            words = text.split()
-            if len(words) < GRAM:
-                raise ValueError(f"{text!r} has fewer than {GRAM} words")
-            runs = len(words) - GRAM + 1
-            rows += [(label, exact, t, runs, words[t:t + GRAM]) for t in range(runs)]
-    table = spark.createDataFrame(rows, "label string, exact boolean, t int, runs int, run array<string>")
-    marker = spark.range(1).selectExpr("cast(null as string) label", "true exact", "0 t", "0 runs", "0L h", "0 check")
-    return table.select("label", "exact", "t", "runs", _two_hashes([F.col("run")[i] for i in range(GRAM)]).alias("k")) \
-        .select("label", "exact", "t", "runs", "k.h", "k.check").unionByName(marker)
+    for number, (label, exact, near, needed, text) in enumerate(templates):
+        words = text.split()
+        if len(words) < GRAM:
+            raise ValueError(f"{text!r} has fewer than {GRAM} words")
+        runs = len(words) - GRAM + 1
+        rows += [(number, label, exact, near, needed, t, runs, words[t:t + GRAM]) for t in range(runs)]
+    table = spark.createDataFrame(
+        rows, "template int, label string, exact boolean, near int, needed double, t int, runs int, run array<string>")
+    marker = spark.range(1).selectExpr("-1 template", "cast(null as string) label", "true exact", "0 near", "1D needed", "0 t",
+                                       "1 runs", "0L h", "0 check")
+    return table.withColumn("k", _two_hashes([F.col("run")[i] for i in range(GRAM)])).select("*", "k.h", "k.check") \
+        .drop("run", "k").unionByName(marker)
 
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
+def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
+                  names: dict[str, tuple[str, ...]] = NAMES) -> DataFrame:
     """License findings for every row of ``docs`` (``doc_id``, ``text``; other columns are ignored).
 
     Returns ``doc_id``, ``n_words`` and ``spans``: an array of ``start`` (word, from 0),
@@ -85,19 +102,19 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     places = words.select("row", "doc_id", F.size("words").cast("long").alias("n_words"),
                           F.posexplode(F.concat(marker, F.coalesce(runs, F.array()))).alias("place", "k"))
     hits = places.select("row", "doc_id", "n_words", (F.col("place") - 1).alias("p"), "k.h", "k.check") \
-        .join(F.broadcast(_templates(docs.sparkSession, phrases, notices)), ["h", "check"])
+        .join(F.broadcast(_templates(docs.sparkSession, phrases, notices, names)), ["h", "check"])
 
-    template = ["row", "doc_id", "n_words", "label", "exact", "runs"]
+    template = ["row", "doc_id", "n_words", "template", "label", "exact", "near", "needed", "runs"]
     diagonals = hits.groupBy(*template, (F.col("p") - F.col("t")).alias("diagonal")).agg(F.collect_set("t").alias("found"))
     along = Window.partitionBy(*template).orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.when(F.col("exact"), 0).otherwise(NEAR_DIAGONALS)
+    apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.col("near")
     spans = diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")) \
         .withColumn("span", F.sum("apart").over(along)) \
         .groupBy(*template, "span") \
         .agg(F.min("diagonal").alias("start"),
              F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("n_found"))
     share = F.col("n_found") / F.col("runs")
-    good = F.col("label").isNotNull() & (share >= F.when(F.col("exact"), 1.0).otherwise(NOTICE_SHARE))
+    good = F.col("label").isNotNull() & (share >= F.col("needed"))
     return spans.groupBy("row", "doc_id", "n_words").agg(F.sort_array(F.collect_list(F.when(good, F.struct(
         F.greatest("start", F.lit(0)).cast("long").alias("start"), "label", "exact", share.alias("share"))))).alias("spans")) \
         .drop("row")
