@@ -41,6 +41,15 @@ def test_licenses_are_found_by_name(spark):
         [(6, "gpl", False, 1.0)], [(0, "lgpl", False, 1.0)], [(0, "bsd", False, 1.0)], []]
 
 
+@pytest.mark.parametrize("terms, labels", [
+    ("Attribution", ["cc-by"]), ("Attribution-NonCommercial", ["cc-by-nc"]), ("Attribution-NonCommercial-ShareAlike", ["cc-by-nc-sa"]),
+    ("Attribution-NoDerivatives", ["cc-by-nd"])])
+def test_only_the_best_of_similar_licenses_is_reported(spark, terms, labels):
+    text = f"This work is licensed under a Creative Commons {terms} 4.0 International License. GNU General Public License"
+    row = scan_licenses(documents(spark, [(1, text)])).first()
+    assert [s.label for s in row.spans] == [*labels, "gpl"]
+
+
 ITEMS = [("a", sentence(5, 30)), ("b", sentence(5, 12)), ("c", "only four words here"), ("d", None), ("e", " .. "), ("a", sentence(9, 11))]
 
 
