@@ -70,6 +70,21 @@ def test_main_text_of_a_page():
     assert len(main_text("<article>" + "<p>One more paragraph of this page.</p>" * 20_000)) == 33 * 20_000 - 1
 
 
+STORY = "<p>This is the story that the page was made for, with words enough to be told from a menu.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'><article>{}</article>", "<body class='sidebar'>{}", "<div class='no-sidebar'>{}</div>",
+    "<article class='post tag-social'>{}</article>", "<div class='social'><article>{}</article></div>",
+    "<div id='comments'><main>{}</main></div>", "<form><nav>Home</nav><article>{}</article></form>",
+    "<form id='page'><nav>Home</nav><div>{}</div><footer>End</footer></form>",
+    "<article>{}</article><div class='comments'><article class='comment'><p>I do not agree with a single word of all this, says a reader.</p></article></div>",
+    "<article>{}</article><form><p>Leave your address here and we will write to you each and every week.</p></form>",
+])
+def test_wrappers_do_not_hide_the_content_within(page):
+    assert main_text(page.format(STORY)) == STORY[3:-4]
+
+
 def test_labels_are_the_cheapest_ones():
     rng = random.Random(3)
     for _ in range(60):

@@ -23,15 +23,24 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as part of a page's text.
 SILENT = frozenset("head script style template noscript textarea select option button svg math iframe object canvas".split())
-BOILERPLATE = frozenset("nav footer aside form menu dialog".split())
+BOILERPLATE = frozenset("nav footer aside menu dialog".split())
 CONTENT = frozenset("article main".split())
+#: Elements whose names describe the whole page or the content's topics, not what they are for.
+NAMED_FREELY = CONTENT | {"html", "body"}
 #: Words in class, id and role that tell what an element is for.
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|"
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|reply|share|sharing|"
     r"sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Names of lists whose entries are often articles too, though not the page's own.
+LIST_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|related|replies|reply)(?:$|[\s_-])", re.I)
+#: Names that only tell whether something else is on the page.
+LAYOUT_NAMES = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without)[_-]\S+", re.I)
 CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.I)
 
+#: Kinds of boilerplate: by name, which an article or main within overrides; lists of others' articles; by element.
+NAMED, LISTED, FIRM = -1, -2, -3
+
 #: The classifier: how much each sign speaks for content.
 IN_BOILERPLATE, IN_CONTENT, LINKED, PROSE, OTHER = -12.0, 6.0, -4.0, 2.0, -0.5
 #: What it costs to tell two neighbours apart, and two within one element.
@@ -41,7 +50,8 @@ NEXT_TO, SAME_PARENT = 0.5, 1.0
 @dataclass
 class Block:
     parent: int
-    kind: int  # sum of the signs of the elements around it
+    kind: int  # what the elements around it say: 1 content, 0 nothing, below 0 boilerplate
+    form: int = 0  # number of the form around it
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -55,11 +65,23 @@ class PageBlocks(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, int]] = [("", 0, 0)]  # tag, number of the element, kind
+        self.open: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]  # tag, number of the element, kind, form
         self.elements = self.silent = self.links = 0
-        self.fresh = True
+        self.fresh, self.content_seen = True, False
         self.feed(html)
         self.close()
+        self._judge_forms()
+
+    def _judge_forms(self) -> None:
+        """Forms are boilerplate, but for one around most of the text that nothing else marks as such."""
+        sizes: dict[int, int] = {}
+        for block in self.blocks:
+            if block.kind >= 0:
+                sizes[block.form] = sizes.get(block.form, 0) + len(block.text())
+        half = sum(sizes.values()) / 2
+        for block in self.blocks:
+            if block.form and sizes.get(block.form, 0) <= half:
+                block.kind = min(block.kind, FIRM)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -76,20 +98,29 @@ class PageBlocks(HTMLParser):
             self._end("p", ("div", "article", "section", "td", "li", "blockquote"))
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         hidden = any(k == "hidden" or k == "style" and re.search(r"display\s*:\s*none", v or "") for k, v in attrs)
-        kind = self.open[-1][2]
-        inside = any(t in CONTENT for t, _, _ in self.open)
-        if tag in BOILERPLATE or hidden or BOILERPLATE_NAMES.search(names) or tag == "header" and not inside:
-            kind = -1
-        elif kind == 0 and (tag in CONTENT or CONTENT_NAMES.search(names)):
-            kind = 1
+        _, _, kind, form = self.open[-1]
         self.elements += 1
-        self.open.append((tag, self.elements, kind))
+        names = "" if tag in NAMED_FREELY else LAYOUT_NAMES.sub("", names)
+        if tag in BOILERPLATE or hidden:
+            kind = FIRM
+        elif tag in CONTENT:
+            if kind >= NAMED or kind == LISTED and (tag == "main" or not self.content_seen):
+                kind, form, self.content_seen = 1, 0, True
+        elif LIST_NAMES.search(names):
+            kind = min(kind, LISTED)
+        elif BOILERPLATE_NAMES.search(names) or tag == "header" and not any(t in CONTENT for t, *_ in self.open):
+            kind = min(kind, NAMED)
+        elif kind == 0 and CONTENT_NAMES.search(names):
+            kind = 1
+        if tag == "form" and not form:
+            form = self.elements
+        self.open.append((tag, self.elements, kind, form))
         self.silent += tag in SILENT
 
     def _end(self, tag: str, within: tuple[str, ...] = ()) -> None:
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
-                self.silent = max(0, self.silent - sum(t in SILENT for t, _, _ in self.open[at:]))
+                self.silent = max(0, self.silent - sum(t in SILENT for t, *_ in self.open[at:]))
                 del self.open[at:]
                 return
             if self.open[at][0] in within:
@@ -109,9 +140,9 @@ class PageBlocks(HTMLParser):
         if self.fresh:
             if not data.strip():
                 return
-            _, number, kind = self.open[-1]
+            _, number, kind, form = self.open[-1]
             parent = self.open[-2][1] if len(self.open) > 1 else number
-            self.blocks.append(Block(parent, kind))
+            self.blocks.append(Block(parent, kind, form))
             self.fresh = False
         self.blocks[-1].parts.append(data)
         if self.links:
