@@ -65,6 +65,9 @@ def test_passages_of_smaller_ids_are_cut_to_the_byte(spark):
         expected.append((doc or 0, bytes(b for b, c in zip(data, cut) if not c), sum(cut), sum(1 for r in bytes(cut).split(b"\0") if r)))
     docs = documents(spark, texts)
     assert sorted((r.doc_id or 0, bytes(r._kept), r._removed, r._spans) for r in remove_repeated_passages(docs).collect()) == sorted(expected)
+    for most_strings in (0, 3):  # anchors with more strings are spread by their passages
+        spread = remove_repeated_passages(docs, most_strings)
+        assert sorted((r.doc_id or 0, bytes(r._kept), r._removed, r._spans) for r in spread.collect()) == sorted(expected)
     left = drop_repeated_passages(docs)
     assert left.columns == docs.columns and left.where("doc_id = 47").isEmpty()
 

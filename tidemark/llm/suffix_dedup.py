@@ -15,7 +15,9 @@ anchors.  Neighbouring passages that share their anchor form one string of text.
 
 Copies collapse within a block: a string that very many documents share reaches a merge
 at most once from each block.  A string that is the only one with its anchor everywhere
-has nothing to be merged with, so only its hash goes there, not its text.
+has nothing to be merged with, so only its hash goes there, not its text.  An anchor with
+very many strings, as the edges of a common line have, would burden one merge: its passages
+are spread over all ranges by hashes of their own bytes, so equal ones still meet.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from pyspark.sql import types as T
 LENGTH, ANCHOR = 50, 16
 #: Text in a block of documents; there are as many ranges of anchors as blocks.
 BLOCK_BYTES = 4 << 20
+#: Most strings of one anchor that are merged together: about a block of text.
+MOST_STRINGS = BLOCK_BYTES // (2 * LENGTH)
 #: Text whose anchors are looked for at once: small enough for a processor's cache.
 _STEP = 1 << 18
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -104,6 +108,27 @@ class Block:
             parts.append((anchors, row + rows, starts - np.concatenate([[0], ends])[rows], passages, whole))
             row = stop
         self.anchors, self.rows, self.starts, self.passages, self.whole = map(np.concatenate, zip(*parts))
+        self.keys, self.heavy = self.anchors, np.zeros(len(self.anchors), bool)
+
+    def split(self, anchors: np.ndarray) -> None:
+        """Make every passage with one of these anchors a string of its own, whose key is the hash of its bytes."""
+        heavy = np.isin(self.anchors, anchors)
+        if not heavy.any():
+            return
+        times = np.where(heavy, self.passages, 1)
+        string = np.repeat(np.arange(len(times)), times)
+        self.heavy, self.anchors, self.rows, self.whole = heavy[string], self.anchors[string], self.rows[string], self.whole[string]
+        self.starts = self.starts[string] + np.arange(len(string)) - np.repeat(np.cumsum(times) - times, times)
+        self.passages = np.where(self.heavy, 1, self.passages[string])
+        data, firsts = np.frombuffer(b"".join(self.texts), np.uint8), np.cumsum([0, *map(len, self.texts)])
+        at = firsts[self.rows[self.heavy]] + self.starts[self.heavy]
+        powers = np.full(LENGTH, _A, np.uint64)
+        powers[0] = 1
+        total = np.full(len(at), _C, np.uint64)
+        for i, power in enumerate(np.multiply.accumulate(powers)):
+            total += _BYTES[data[at + i]] * power
+        self.whole[self.heavy] = _mixed(total)
+        self.keys = np.where(self.heavy, self.whole, self.anchors)
 
 
 def transform(strings: list[bytes]) -> np.ndarray:
@@ -192,11 +217,12 @@ def _report_anchors(ranges: int):
         anchors, ids, whole = block.anchors[order], block.ids[block.rows][order], block.whole[order]
         first = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]) != 0)
         last = np.append(first[1:], len(anchors)) - 1
-        several, anchors = ids[first] != ids[last], anchors[first]
+        several, anchors, strings = ids[first] != ids[last], anchors[first], (last - first + 1).astype(np.int32)
         whole = _only(whole, first)
         parts = list(_split(anchors, ranges))
         return _blobs(range=[r for r, _ in parts], block=[key[0].as_py()] * len(parts), _anchors=[anchors[at] for _, at in parts],
-                      _several=[several[at] for _, at in parts], _whole=[whole[at] for _, at in parts])
+                      _several=[several[at] for _, at in parts], _whole=[whole[at] for _, at in parts],
+                      _strings=[strings[at] for _, at in parts])
     return work
 
 
@@ -208,44 +234,53 @@ def _only(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.where(low == np.maximum.reduceat(values, first), low, np.uint64(0))
 
 
-def _repeated_anchors(table: pa.Table) -> pa.Table:
-    parts = [np.frombuffer(x, np.uint64) for x in table["_anchors"].to_pylist()]
-    several = np.frombuffer(b"".join(table["_several"].to_pylist()), bool)
-    anchors, whole = np.concatenate(parts), np.frombuffer(b"".join(table["_whole"].to_pylist()), np.uint64)
-    order = np.argsort(anchors, kind="stable")
-    first = np.flatnonzero(np.diff(anchors[order], prepend=~anchors[order[:1]]) != 0)
-    size = np.diff(np.append(first, len(anchors)))
-    good, alone = np.empty(len(anchors), bool), np.empty(len(anchors), bool)
-    good[order] = np.repeat((size > 1) | several[order[first]], size)
-    alone[order] = np.repeat(_only(whole[order], first) != 0, size)
-    cuts = np.cumsum([len(p) for p in parts])[:-1]
-    goods = np.split(good, cuts)
-    return _blobs(block=table["block"].to_pylist(), _anchors=[p[g] for p, g in zip(parts, goods)],
-                  _alone=[p[g] for p, g in zip(np.split(alone, cuts), goods)])
+def _repeated_anchors(most_strings: int):
+    def work(table: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(x, np.uint64) for x in table["_anchors"].to_pylist()]
+        several = np.frombuffer(b"".join(table["_several"].to_pylist()), bool)
+        anchors, whole = np.concatenate(parts), np.frombuffer(b"".join(table["_whole"].to_pylist()), np.uint64)
+        strings = np.frombuffer(b"".join(table["_strings"].to_pylist()), np.int32)
+        order = np.argsort(anchors, kind="stable")
+        first = np.flatnonzero(np.diff(anchors[order], prepend=~anchors[order[:1]]) != 0)
+        size = np.diff(np.append(first, len(anchors)))
+        good, alone, heavy = (np.empty(len(anchors), bool) for _ in range(3))
+        good[order] = np.repeat((size > 1) | several[order[first]], size)
+        only = _only(whole[order], first) != 0
+        alone[order] = np.repeat(only, size)
+        heavy[order] = np.repeat(~only & (np.add.reduceat(strings[order], first, dtype=np.int64) > most_strings), size)
+        cuts = np.cumsum([len(p) for p in parts])[:-1]
+        goods = np.split(good, cuts)
+        chosen = lambda flags: [p[g] for p, g in zip(np.split(flags, cuts), goods)]
+        return _blobs(block=table["block"].to_pylist(), _anchors=[p[g] for p, g in zip(parts, goods)],
+                      _alone=chosen(alone), _heavy=chosen(heavy))
+    return work
 
 
 def _build_transforms(ranges: int):
     def work(key: tuple[pa.Scalar, ...], table: pa.Table, repeated: pa.Table) -> pa.Table:
-        out = {name: [] for name in ("range", "block", "_transform", "_whole", "_first", "_several", "_alone")}
+        out = {name: [] for name in ("range", "block", "_transform", "_whole", "_first", "_several", "_alone", "_heavy")}
         if table.num_rows and repeated.num_rows:
             block = Block(table)
             known = np.frombuffer(b"".join(repeated["_anchors"].to_pylist()), np.uint64)
             order = np.argsort(known)
+            block.split(known[np.frombuffer(b"".join(repeated["_heavy"].to_pylist()), bool)])
             known, alone = known[order], np.frombuffer(b"".join(repeated["_alone"].to_pylist()), bool)[order]
             place = np.minimum(np.searchsorted(known, block.anchors), max(len(known) - 1, 0))
             at = np.flatnonzero(known[place] == block.anchors) if len(known) else np.zeros(0, np.int64)
+            alone = alone[place] | block.heavy if len(known) else block.heavy
             at = at[np.lexsort((block.ids[block.rows[at]], block.whole[at]))]
             new = np.flatnonzero(np.diff(block.whole[at], prepend=~block.whole[at[:1]]) != 0)
             first, last = at[new], at[np.append(new[1:], len(at))[:len(new)] - 1]
-            for r, own in _split(block.anchors[first], ranges):
-                own = own[np.argsort(alone[place[first[own]]], kind="stable")]  # those to be merged come first
+            for r, own in _split(block.keys[first], ranges):
+                own = own[np.argsort(alone[first[own]], kind="stable")]  # those to be merged come first
                 chosen = first[own]
-                lone = alone[place[chosen]]
+                lone = alone[chosen]
                 strings = [block.texts[row][start:start + n + LENGTH - 1] for row, start, n in zip(
                     block.rows[chosen[~lone]], block.starts[chosen[~lone]], block.passages[chosen[~lone]])]
                 ids = block.ids[block.rows[chosen]]
                 for name, value in zip(out, (r, key[0].as_py(), transform(strings) if strings else b"", block.whole[chosen], ids,
-                                             ids != block.ids[block.rows[last[own]]], lone)):
+                                             ids != block.ids[block.rows[last[own]]], lone,
+                                             np.where(block.heavy[chosen], block.anchors[chosen], np.uint64(0)))):
                     out[name].append(value)
         return _blobs(**out)
     return work
@@ -254,8 +289,8 @@ def _build_transforms(ranges: int):
 def _merge_transforms(table: pa.Table) -> pa.Table:
     """For each block, the runs of passages in its strings that some document of the block must lose."""
     column = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-    whole, ids, several, alone = (column(name, kind) for name, kind in (
-        ("_whole", np.uint64), ("_first", np.int64), ("_several", bool), ("_alone", bool)))
+    whole, ids, several, alone, heavy = (column(name, kind) for name, kind in (
+        ("_whole", np.uint64), ("_first", np.int64), ("_several", bool), ("_alone", bool), ("_heavy", np.uint64)))
     string, start, name = merged_passages([np.frombuffer(x, np.uint8) for x in table["_transform"].to_pylist() if x])
     string = np.flatnonzero(~alone)[string]
     _, lone = np.unique(whole[alone], return_inverse=True)  # one entry stands for all passages of such a string
@@ -275,8 +310,9 @@ def _merge_transforms(table: pa.Table) -> pa.Table:
     string, start, first = string[new], start[new], first[new]
     sizes = np.cumsum([len(x) // 8 for x in table["_whole"].to_pylist()])
     cuts = np.searchsorted(string, sizes)[:-1]
-    parts = [np.split(x, cuts) for x in (whole[string], start, count, first)]
-    return _blobs(block=table["block"].to_pylist(), _whole=parts[0], _start=parts[1], _count=parts[2], _first=parts[3])
+    parts = [np.split(x, cuts) for x in (whole[string], start, count, first, heavy[string])]
+    return _blobs(block=table["block"].to_pylist(), _whole=parts[0], _start=parts[1], _count=parts[2], _first=parts[3],
+                  _heavy=[np.unique(x[x != 0]) for x in parts[4]])
 
 
 def _cut_documents(table: pa.Table, repeated: pa.Table) -> pa.Table:
@@ -284,6 +320,7 @@ def _cut_documents(table: pa.Table, repeated: pa.Table) -> pa.Table:
     if table.num_rows:
         block = Block(table)
         column = lambda name, kind: np.frombuffer(b"".join(repeated[name].to_pylist()), kind)
+        block.split(np.unique(column("_heavy", np.uint64)))
         whole = column("_whole", np.uint64)
         order = np.argsort(whole, kind="stable")
         start, count, first = (column(name, np.int64)[order] for name in ("_start", "_count", "_first"))
@@ -310,7 +347,7 @@ def _cut_documents(table: pa.Table, repeated: pa.Table) -> pa.Table:
         .append_column("_removed", pa.array(removed, pa.int64())).append_column("_spans", pa.array(spans, pa.int64()))
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, most_strings: int = MOST_STRINGS) -> DataFrame:
     """``docs`` (``doc_id``, a long, ``text`` and any others) without passages that smaller ids have.
 
     Removes every byte that lies in a string of ``LENGTH`` bytes which also starts in a
@@ -322,11 +359,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))
     rows = docs.withColumn("_block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition(blocks, "_block")
-    anchors = rows.groupBy("_block").applyInArrow(_report_anchors(blocks), "range long, block long, _anchors binary, _several binary, _whole binary")
-    repeated = anchors.groupBy("range").applyInArrow(_repeated_anchors, "block long, _anchors binary, _alone binary")
+    anchors = rows.groupBy("_block").applyInArrow(_report_anchors(blocks), "range long, block long, _anchors binary, _several binary, _whole binary, _strings binary")
+    repeated = anchors.groupBy("range").applyInArrow(
+        _repeated_anchors(most_strings), "block long, _anchors binary, _alone binary, _heavy binary")
     parts = rows.groupBy("_block").cogroup(repeated.groupBy("block")).applyInArrow(
-        _build_transforms(blocks), "range long, block long, _transform binary, _whole binary, _first binary, _several binary, _alone binary")
-    passages = parts.groupBy("range").applyInArrow(_merge_transforms, "block long, _whole binary, _start binary, _count binary, _first binary")
+        _build_transforms(blocks), "range long, block long, _transform binary, _whole binary, _first binary, _several binary, _alone binary, _heavy binary")
+    passages = parts.groupBy("range").applyInArrow(_merge_transforms, "block long, _whole binary, _start binary, _count binary, _first binary, _heavy binary")
     schema = T.StructType([*docs.schema.fields, T.StructField("_kept", T.BinaryType()), T.StructField("_removed", T.LongType()),
                            T.StructField("_spans", T.LongType())])
     return rows.groupBy("_block").cogroup(passages.groupBy("block")).applyInArrow(_cut_documents, schema)
