@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.context import new_work_dir
-from tidemark.llm import decontaminate, fluency, language_id, license_scan, main_text, near_dups, packing, suffix_dedup, top_k, warc
+from tidemark.llm import (decontaminate, fill_in_middle, fluency, language_id, license_scan, main_text, merkle, near_dups, packing,
+                          repeated_lines, suffix_dedup, top_k, warc)
+from tidemark.llm.text import lower_latin
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -91,3 +93,33 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document's words are in the language of all documents."""
     return fluency.score_documents(_table(spark, tables_dir, "documents"))
+
+
+def rearranged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document was rearranged for filling in its middle, and digests of the output and of the restored text."""
+    return fill_in_middle.verify(fill_in_middle.arrange(_table(spark, tables_dir, "documents")))
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document in a manifest of digests, and whether its proof still holds.
+
+    To show that the proofs notice changes, every fifth document or so is judged with its text in lower case.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    about = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    leaves = docs.select("doc_id", "source", merkle.row_digest(*about, F.col("text")).alias("leaf"),
+                         F.when(changed, merkle.row_digest(*about, lower_latin(F.col("text")))).alias("tampered"))
+    proofs = merkle.prove(leaves, group="source", order="doc_id")
+    siblings = F.array_join(F.transform("path", lambda level: F.concat(level["before"], level["after"])), "")
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                         merkle.fold(F.coalesce("tampered", "leaf"), F.col("path")).alias("folded_root")) \
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines every document loses because many others have them, and a digest of what it keeps."""
+    judged = repeated_lines.judged_documents(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    text = F.col("doc.text")
+    return judged.select("doc.doc_id", F.size(repeated_lines.lines_of(text)).cast("long").alias("n_lines"), "n_dropped",
+                         F.sha2(repeated_lines.kept_text(text, F.col("keep")), 256).alias("kept_sha256"))

@@ -15,3 +15,9 @@ def words_of(text: Column) -> Column:
     """The words of a text, A-Z lower-cased and other letters as they are; a null text has none."""
     lower = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     return F.filter(F.split(lower, SEPARATORS), lambda word: word != "")
+
+
+def lower_latin(text: Column) -> Column:
+    """``text`` with A-Z lower-cased and all other letters as they are."""
+    letters = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(letters)  # the first is faster
