@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["hr_extract", "departments", "job_titles", "run_calendar", "run_events", "name_lookups"]
+TABLES = ["hr_extract", "departments", "job_titles", "run_calendar", "run_events", "name_lookups", "employee_removals"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
