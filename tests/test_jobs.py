@@ -7,7 +7,9 @@ from tests import oracle
 from tests.fixtures import three_day_calendar, three_day_extract, write_tables
 from tidemark.operators import checks
 from tidemark.plans import daily, employee_jobs, extract
+from tidemark.plans.employees import FACT_COLUMNS
 from tidemark.sources import io
+from tidemark.sources.versioned import VersionedTable
 
 
 def test_approximate_distinct_pairs_within_five_percent(spark, sf001):
@@ -153,3 +155,38 @@ def test_two_consecutive_days(spark, tmp_path):
     assert day3["fact_employee_history"]["rows"] == 0
     # The newest record on day 3 is from 03-02, 30 hours before the run: a warning.
     assert (day2["source_freshness"]["status"], day3["source_freshness"]["status"]) == ("pass", "warn")
+
+
+def test_a_day_reads_only_its_own_batch_and_continues_the_stored_tables(spark, tmp_path):
+    """Day 3 gives the same tables whether the earlier days' records are still in the extract or not."""
+    rows, kept = three_day_extract(), {}
+    for name, last_day in (("all", rows), ("own", [r for r in rows if r[10].day == 3])):
+        tables = [write_tables(spark, str(tmp_path / name / day), part, three_day_calendar()) for day, part in (("2", rows), ("3", last_day))]
+        for folder in tables:
+            for seed in ("departments", "job_titles"):
+                spark.read.parquet(f"{oracle_tables_dir()}/{seed}.parquet").write.parquet(f"{folder}/{seed}.parquet")
+        location = str(tmp_path / name / "state")
+        daily.daily_run(spark, tables[0], "2024-03-02", location=location)
+        daily.daily_run(spark, tables[1], "2024-03-03", location=location)
+        again = daily.daily_run(spark, tables[1], "2024-03-03", location=location)  # as after a stop
+        assert {r["model"]: r["rows"] for r in again.collect()}["employees_current"] == 5
+        fact = VersionedTable(spark, f"{location}/fact_employee_history", prefix="run=")
+        schema = spark.read.parquet(fact.committed()[0][1]).select(*FACT_COLUMNS).schema
+        frames = [VersionedTable(spark, f"{location}/{t}").read() for t in ("employees_current", "employees_snapshot", "employee_scd_runs")]
+        kept[name] = [sorted(map(str, f.collect())) for f in (*frames, fact.read_appended(schema))]
+    assert kept["all"] == kept["own"] and all(kept["all"])
+    with pytest.raises(ValueError, match="comes next"):
+        daily.daily_run(spark, tables[0], "2024-03-01", location=location)
+
+
+def test_a_later_raw_load_replaces_the_table_only_once_it_is_complete(spark, tmp_path):
+    tables, location = write_tables(spark, str(tmp_path / "t"), three_day_extract(), three_day_calendar()), str(tmp_path / "raw")
+    first = daily.load_employees_raw(spark, tables, "2024-03-01", location)
+    assert first.count() == 4
+    broken = spark.range(3).selectExpr("raise_error('stopped here') AS employee_id")
+    with pytest.raises(Exception, match="stopped here"):
+        io.full_refresh(broken, f"{location}/employees_raw")
+    table = VersionedTable(spark, f"{location}/employees_raw")
+    assert table.read().count() == 4
+    assert daily.load_employees_raw(spark, tables, "2024-03-02", location).count() == 4
+    assert sorted(r["last_name"] for r in table.read().collect()) == ["Ash", "Beech", "Elm", "Pine"]

@@ -152,3 +152,49 @@ def test_current_stream_goes_on_after_a_stop_while_its_pointer_was_written(spark
     land(spark, landing, "more", [extract_row(9, 30, "New", "2024-03-05", D(2024, 3, 6, 3))])
     out = jobs.stream_current_upsert(spark, None, source=landing, location=str(tmp_path / "state"))
     assert sorted(r["employee_id"] for r in out.collect()) == [10, 11, 30]
+
+
+def overdue(spark, landing, tmp_path, files, state="alerts"):
+    """The standing alerts and those raised and withdrawn after each of some files of made-up events."""
+    steps = []
+    for i, rows in enumerate(files):
+        land(spark, landing, f"{state}{i}", [("i", kind, model, "prod", at, "x", None, None, at, None) for kind, model, at in rows], RUN_EVENTS_SCHEMA)
+        out = jobs.stream_overdue_runs(spark, None, source=landing, location=str(tmp_path / state), max_files=1)
+        alerts = spark.read.parquet(str(tmp_path / state / "alerts")).filter(f"batch = {i}").select("alert", "model_name")
+        steps.append((sorted(r.model_name for r in out.collect()), sorted(map(tuple, alerts.collect()))))
+    return steps
+
+
+def test_overdue_runs_raise_one_alert_when_event_time_passes_their_deadline(spark, landing, tmp_path):
+    at = lambda h, m=0: D(2024, 1, 1, h, m)
+    steps = overdue(spark, landing, tmp_path, [
+        [("MODEL_START", "a", at(6)), ("MODEL_START", "b", at(6, 30)), ("MODEL_START", "c", at(6)), ("MODEL_END", "c", at(7))],
+        [("INIT", None, at(7, 10))],  # later than a's deadline only
+        [("MODEL_START", "a", at(6)), ("MODEL_END", "a", at(8)), ("model_end", "b", at(6, 40))],  # too late, and no end
+        [("ERROR", "b", at(6, 50))],  # arrives late but was in time
+        [("MODEL_END", "d", at(9)), ("MODEL_START", "e", at(12))],
+        [("MODEL_START", "d", at(7, 59))]])  # its start arrives after its end, which was late
+    assert steps == [([], []), (["a"], [("raised", "a")]), (["a", "b"], [("raised", "b")]), (["a"], [("withdrawn", "b")]),
+                     (["a"], []), (["a", "d"], [("raised", "d")])]
+
+
+@pytest.mark.parametrize("job, table", [
+    (jobs.stream_current_upsert, "hr_extract"), (jobs.stream_extract_history, "hr_extract"), (jobs.stream_staging_quarantine, "hr_extract"),
+    (jobs.stream_run_summary, "run_events"), (jobs.stream_scd_history, "hr_extract"), (jobs.stream_overdue_runs, "run_events")])
+def test_streamed_tables_may_be_folders(spark, data_dir, tmp_path, job, table):
+    """One file, a folder of three and an empty folder."""
+    from tidemark.sources.io import read_tables
+
+    results = []
+    for name, parts in (("one", 1), ("three", 3), ("none", 0)):
+        folder = tmp_path / name
+        (folder / f"{table}.parquet").mkdir(parents=True)
+        if table == "hr_extract":
+            (folder / "employee_removals.parquet").mkdir()
+        if parts:
+            source = read_tables(spark, f"{data_dir}/odd", table)
+            source.repartition(parts).write.mode("append").parquet(str(folder / f"{table}.parquet"))
+        out = job(spark, str(folder))
+        clock = {"snapshot_loaded_at"} & set(out.columns)
+        results.append(sorted(map(str, out.drop(*clock).collect())))
+    assert results[0] == results[1] and results[0] and results[2] == []

@@ -3,27 +3,30 @@
 ``daily_run`` starts from the tables as they stood after the previous
 successful run and applies the day in dependency order: seeds, raw load,
 freshness, staging, history, quality gate, marts, tests and audit events.
-A failed gate leaves the marts untouched.  Given only the input tables, it
-rebuilds the previous run's state in one pass; a schedule that keeps its
-tables between days reads them from its store instead
-(``EmployeeReplay`` does exactly that run after run).
+A failed gate leaves the marts untouched.  The tables lie in one folder from
+day to day, each as versions numbered by run, so a day reads only its own
+batch of the extract, and a day that stopped is simply run again.  A new
+folder starts with the previous run's tables, rebuilt from the whole extract.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.context import RunContext, new_work_dir
 from tidemark.functions import parse_ymd
-from tidemark.operators import audit, checks, incremental, profiling, scd
+from tidemark.operators import audit, checks, incremental, profiling, scd, staging
 from tidemark.plans import dimensions
 from tidemark.plans.employees import (CURRENT_COLUMNS, FACT_COLUMNS, SCD_PAYLOAD, current_tops,
                                       rebuild_current, rebuild_fact, rebuild_scd, scd_tops, typed_batches)
 from tidemark.plans.schedule import Run, batch_of, runs_frame, successful_runs
 from tidemark.sources.io import full_refresh, read_tables
+from tidemark.sources.versioned import VersionedTable
 
 RAW_COLUMNS = ["employee_id", "first_name", "last_name", "date_of_birth", "hire_date", "record_date"]
 SOURCE_NOT_NULL = ["employee_id", "first_name", "last_name", "record_date"]
@@ -49,22 +52,22 @@ def load_raw(spark: SparkSession, tables: str, runs: list[Run], run: Run, locati
     """Land the run's batch as the raw table; returns it and the source test report."""
     extract = read_tables(spark, tables, "hr_extract")
     batch = batch_of(spark, extract, runs, run).select(*RAW_COLUMNS)
-    full_refresh(batch, f"{location}/employees_raw")
-    raw = spark.read.parquet(f"{location}/employees_raw")
+    raw = full_refresh(batch, f"{location}/employees_raw")
     checks.store_row_failures(raw, {f"not_null_{c}": F.col(c).isNull() for c in SOURCE_NOT_NULL},
                               f"{location}/source_failures")
     report = checks.run_checks(raw, [checks.Check(c, "not_null") for c in SOURCE_NOT_NULL], "employees_raw")
     return raw, report
 
 
-def load_employees_raw(spark: SparkSession, tables: str, execution_date: str = RAW_LOAD_DATE) -> DataFrame:
+def load_employees_raw(spark: SparkSession, tables: str, execution_date: str = RAW_LOAD_DATE,
+                       location: str | None = None) -> DataFrame:
     """Land one successful run's extract batch as the raw employee table.
 
-    The source's not-null tests run on the batch; their failing rows are
-    stored and never stop the load.
+    It replaces the table that an earlier run left under ``location``.  The source's not-null
+    tests run on the batch; their failing rows are stored and never stop the load.
     """
     runs = successful_runs(spark, tables)
-    raw, _ = load_raw(spark, tables, runs, _run_for(runs, execution_date), new_work_dir(spark, "employees_raw"))
+    raw, _ = load_raw(spark, tables, runs, _run_for(runs, execution_date), location or new_work_dir(spark, "employees_raw"))
     return raw
 
 
@@ -80,17 +83,36 @@ def load_marts(spark: SparkSession, tables: str, ctx: RunContext, location: str)
 
 
 def _scd_state_from_history(history: DataFrame) -> DataFrame:
-    """One row per key: its open version, or when its last version closed."""
+    """A history as ``scd2_apply`` continues it: closed versions, and each key's open one or when its last one closed."""
     from pyspark.sql import Window
 
     w = Window.partitionBy("employee_id").orderBy(F.col("valid_from").desc())
     last = history.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-    return last.select("employee_id", *SCD_PAYLOAD, "updated_at", "valid_from", "snapshot_loaded_at",
-                       F.col("valid_to").isNull().alias("is_open"), F.col("valid_to").alias("last_valid_to"))
+    state = last.select("employee_id", *SCD_PAYLOAD, "updated_at", "valid_from", F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+                        "snapshot_loaded_at", F.col("valid_to").isNull().alias("is_open"), F.col("valid_to").alias("last_valid_to"))
+    closed = history.filter("valid_to IS NOT NULL").select(
+        "employee_id", *SCD_PAYLOAD, "updated_at", "valid_from", "valid_to", "snapshot_loaded_at",
+        F.lit(False).alias("is_open"), F.col("valid_to").alias("last_valid_to"))
+    return state.withColumn("_kind", F.lit("state")).unionByName(closed.withColumn("_kind", F.lit("closed")))
 
 
-def daily_run(spark: SparkSession, tables: str, execution_date: str | None = None) -> DataFrame:
-    """Run one scheduled day end to end; returns one report row per step.
+def _as_of_previous(table: VersionedTable, run: Run, rebuilt: Callable[[], DataFrame], partition_by: tuple[str, ...] = ()) -> str | None:
+    """Where the table lies as the run before ``run`` left it; None before the first run.
+
+    A table that doesn't exist yet is rebuilt first.  A run can be repeated, but not skipped.
+    """
+    live = table.live_version()
+    if run.idx == 1 and live in (None, 1):
+        return None
+    if live is None:
+        table.write(rebuilt(), partition_by, version=run.idx - 1)
+    elif live not in (run.idx - 1, run.idx):
+        raise ValueError(f"{table.location} was left by run {live}: run {live + 1} comes next, not {run.idx}")
+    return dict(table.committed())[run.idx - 1]
+
+
+def daily_run(spark: SparkSession, tables: str, execution_date: str | None = None, location: str | None = None) -> DataFrame:
+    """Run one scheduled day end to end on the tables under ``location``; returns one report row per step.
 
     Report columns: ``step`` (its position), ``model``, ``rows`` written or
     failures found, ``status`` and ``detail``.
@@ -98,7 +120,7 @@ def daily_run(spark: SparkSession, tables: str, execution_date: str | None = Non
     runs = successful_runs(spark, tables)
     run = _run_for(runs, execution_date)
     ctx = context_of(run)
-    location = new_work_dir(spark, f"daily_run_{run.execution_date}")
+    location = (location or new_work_dir(spark, f"daily_run_{run.execution_date}")).rstrip("/")
     runs_df = runs_frame(spark, runs)
     report: list[tuple] = []
 
@@ -120,34 +142,34 @@ def daily_run(spark: SparkSession, tables: str, execution_date: str | None = Non
     fresh = profiling.source_freshness(raw, parse_ymd("record_date").cast("timestamp_ntz"), ctx.now_col()).first()
     note("source_freshness", None, fresh["status"], f"age {fresh['age_seconds']} s")
 
-    # Staging: the tables as of the previous run, then this run's batch.
-    typed = typed_batches(spark, tables, runs).filter(F.col("run_idx") <= run.idx)
-    tops = current_tops(typed)
-    previous = rebuild_current(tops.filter(F.col("run_idx") < run.idx))
-    batch = tops.filter(F.col("run_idx") == run.idx).select(*CURRENT_COLUMNS)
+    # Staging: the tables as the previous run left them, then this run's batch.
+    prior_runs = runs_df.filter(F.col("run_idx") < run.idx)
+    earlier = cache(lambda: typed_batches(spark, tables, runs[:run.idx - 1]))  # read only to fill a new folder
+    typed = staging.stage_employees(batch_of(spark, read_tables(spark, tables, "hr_extract"), runs, run)
+                                    .withColumn("run_idx", F.lit(run.idx)), extra=["run_idx"])
+    batch = current_tops(typed).select(*CURRENT_COLUMNS)
     for model, op in (("employees_current", incremental.merge_upsert),
                       ("employees_snapshot", incremental.delete_insert)):
-        started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        start_event = audit.log_model_start(spark, model, ctx, max(started, run.run_started_at))
-        op(previous, batch, ["employee_id"]).write.parquet(f"{location}/{model}")
-        n = spark.read.parquet(f"{location}/{model}").count()
-        ended = max(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), started, run.run_started_at)
-        end_event = audit.log_model_end(spark, model, ctx, ended, n)
-        start_event.unionByName(end_event).write.mode("append").parquet(f"{location}/audit_log")
+        table = VersionedTable(spark, f"{location}/{model}")
+        before = _as_of_previous(table, run, lambda: rebuild_current(current_tops(earlier())))
+        started = max(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), run.run_started_at)
+        audit.log_model_start(spark, model, ctx, started).write.mode("append").parquet(f"{location}/audit_log")
+        table.write(op(before and spark.read.parquet(before), batch, ["employee_id"]), version=run.idx)
+        n = table.read().count()
+        ended = max(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), started)
+        audit.log_model_end(spark, model, ctx, ended, n).write.mode("append").parquet(f"{location}/audit_log")
         note(model, n, "success")
-    current = spark.read.parquet(f"{location}/employees_current")
-
-    # History: SCD2 state as of the previous run, then this run's batch.
-    prior_runs = runs_df.filter(F.col("run_idx") < run.idx)
-    stops = scd_tops(typed, runs_df)
-    if run.idx > 1:
-        state = _scd_state_from_history(rebuild_scd(stops.filter(F.col("run_idx") < run.idx), prior_runs))
-    else:
-        state = None
-    day = stops.filter(F.col("run_idx") == run.idx).select("employee_id", *SCD_PAYLOAD, "updated_at")
-    scd.scd2_apply(state, day, "employee_id", SCD_PAYLOAD, clock=ctx.started_col(),
-                   loaded_at=ctx.started_col()).write.partitionBy("_kind").parquet(f"{location}/employee_scd_run")
-    closed = spark.read.parquet(f"{location}/employee_scd_run").filter(F.col("_kind") == "closed").count()
+    current = VersionedTable(spark, f"{location}/employees_current").read()
+
+    # History: versions closed by earlier runs stay where they are; only the state is read.
+    history = VersionedTable(spark, f"{location}/employee_scd_runs")
+    before = _as_of_previous(history, run, lambda: _scd_state_from_history(
+        rebuild_scd(scd_tops(earlier(), prior_runs), prior_runs)), ("_kind",))
+    day = scd_tops(typed, runs_df).select("employee_id", *SCD_PAYLOAD, "updated_at")
+    apply = lambda state: scd.scd2_apply(state, day, "employee_id", SCD_PAYLOAD, clock=ctx.started_col(), loaded_at=ctx.started_col())
+    layout = apply(None).schema  # a table without any row leaves no file to infer it from
+    history.write(apply(before and spark.read.schema(layout).parquet(before).filter("_kind = 'state'")), ("_kind",), version=run.idx)
+    closed = history.read(layout).filter("_kind = 'closed'").count()
     note("employee_scd", closed, "success", "versions closed by this run")
 
     # Quality gate on the staged current table.
@@ -158,12 +180,11 @@ def daily_run(spark: SparkSession, tables: str, execution_date: str | None = Non
     # Marts: dimensions and the fact's append, only behind a passing gate.
     if gate["passed"]:
         dim_report = load_marts(spark, tables, ctx, location)
-        fact_prev = rebuild_fact(tops.filter(F.col("run_idx") < run.idx), prior_runs) if run.idx > 1 else None
-        appended = incremental.append_by_date(fact_prev is not None, current, "record_date", ctx)
-        if fact_prev is not None:
-            fact_prev.write.partitionBy("record_date").parquet(f"{location}/fact_employee_history")
-        appended.select(*FACT_COLUMNS).write.mode("append").partitionBy("record_date").parquet(
-            f"{location}/fact_employee_history")
+        fact = VersionedTable(spark, f"{location}/fact_employee_history", prefix="run=")  # a folder for each run's rows
+        if run.idx > 1 and not fact.exists():
+            fact.write(rebuild_fact(current_tops(earlier()), prior_runs), ("record_date",), version=run.idx - 1)
+        appended = incremental.append_by_date(run.idx > 1, current, "record_date", ctx)
+        fact.write(appended.select(*FACT_COLUMNS), ("record_date",), version=run.idx)
         note("fact_employee_history", appended.count(), "success", "rows appended")
         for r in dim_report.collect():
             note(f"{r['model']}.{r['test_name']}({r['column_name']})", r["failures"], r["status"])

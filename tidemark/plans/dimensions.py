@@ -95,8 +95,7 @@ def publish_dimension(spark: SparkSession, seed: DataFrame, name: str, build, li
                       ctx: RunContext, location: str) -> tuple[DataFrame, DataFrame]:
     """Quarantine, full refresh, then tests on the written dimension."""
     seed.filter(~within_limits(limits)).write.mode("overwrite").parquet(f"{location}/quarantine")
-    full_refresh(build(seed, ctx), f"{location}/{name}")
-    written = spark.read.parquet(f"{location}/{name}")
+    written = full_refresh(build(seed, ctx), f"{location}/{name}")
     checks.store_check_failures(written, dim_checks, f"{location}/test_failures")
     report = checks.run_checks(written, dim_checks, name)
     report.write.mode("overwrite").parquet(f"{location}/test_report")

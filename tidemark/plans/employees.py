@@ -216,10 +216,9 @@ class EmployeeReplay:
         # Fact appends only read a committed state, so they overlap the next run's merge.
         with ThreadPoolExecutor(max_workers=1) as appends:
             pending = self._make_up(table, name, fact, audit_log, appends)
-            ended: list[tuple] = []  # the last run's end event, written together with the next one's start
             for run in self._runs_after(table, until):
                 if audit_log:
-                    self._log_events([*ended, self._event(name, run, "MODEL_START", "RUNNING")])
+                    self._log_events([self._event(name, run, "MODEL_START", "RUNNING")])
                 try:
                     rows = self._step(table, name, mode, run, audit_log)
                 except Exception:
@@ -228,10 +227,9 @@ class EmployeeReplay:
                     raise
                 if audit_log:
                     self.row_counts[run.idx] = rows
-                    ended = [self._event(name, run, "MODEL_END", "SUCCESS", rows)]
+                    self._log_events([self._event(name, run, "MODEL_END", "SUCCESS", rows)])
                 if fact:
                     pending.append(appends.submit(self._append_fact, table.live_path(), run))
-            self._log_events(ended)
             for f in pending:
                 f.result()
         if not table.exists():

@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder where ``path`` lies, which need not be this machine's disk."""
     fs, jpath = _fs_and_path(spark, path)

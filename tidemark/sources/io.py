@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.sources.versioned import VersionedTable
+
 HR_EXTRACT_SCHEMA = T.StructType([
     T.StructField("record_id", T.LongType()),
     T.StructField("employee_id", T.LongType()),
@@ -160,19 +162,18 @@ def _reads_from(df: DataFrame, location: str) -> bool:
     return any(f == loc or f.startswith(loc + "/") for f in map(_plain_path, df.inputFiles()))
 
 
-def full_refresh(df: DataFrame, location: str, partition_by: Iterable[str] = ()) -> None:
-    """Replace a table's whole contents.
+def full_refresh(df: DataFrame, location: str, partition_by: Iterable[str] = ()) -> DataFrame:
+    """Replace a table's whole contents; returns the new table.
 
-    Refuses a location the DataFrame itself reads: overwriting a Parquet path
-    that is being read deletes the input before it is consumed.
+    ``location`` holds a ``VersionedTable``: the old contents stay in place until the new ones
+    are complete, so a stop in between changes nothing.  Refuses a location that the DataFrame
+    itself reads, as a table that feeds on itself is no full refresh.
     """
     if _reads_from(df, location):
-        raise ValueError(f"refusing to overwrite {location}: the DataFrame reads from it")
-    writer = df.write.mode("overwrite")
-    parts = list(partition_by)
-    if parts:
-        writer = writer.partitionBy(*parts)
-    writer.parquet(location)
+        raise ValueError(f"refusing to replace {location}: the DataFrame reads from it")
+    table = VersionedTable(df.sparkSession, location)
+    table.write(df, tuple(partition_by))
+    return table.read(df.schema)
 
 
 def truncate_if_exists(spark: SparkSession, table: str) -> bool:

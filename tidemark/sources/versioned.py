@@ -75,6 +75,12 @@ class VersionedTable:
 
     def write(self, df: DataFrame, partition_by: tuple[str, ...] = (), version: int | None = None) -> int:
         """Write the next version to a fresh folder and make it live; returns its number."""
+        v, folder = self.prepare(df, partition_by, version)
+        self.commit(v, folder)
+        return v
+
+    def prepare(self, df: DataFrame, partition_by: tuple[str, ...] = (), version: int | None = None) -> tuple[int, str]:
+        """Write the next version without making it live; returns its number and folder for ``commit``."""
         v = version if version is not None else (self.live_version() or 0) + 1
         folder = f"{self.prefix}{v:05d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
@@ -82,8 +88,7 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.location}/{folder}")
         self._written.append(folder)
-        self.commit(v, folder)
-        return v
+        return v, folder
 
     def drop_superseded(self) -> None:
         """Delete the versions that this object wrote and that are no longer live."""

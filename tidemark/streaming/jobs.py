@@ -17,7 +17,7 @@ from tidemark.context import new_work_dir
 from tidemark.functions import midnight
 from tidemark.operators import audit, scd, staging
 from tidemark.sources import fs
-from tidemark.sources.io import EMPLOYEE_REMOVALS_SCHEMA, HR_EXTRACT_SCHEMA, RUN_EVENTS_SCHEMA
+from tidemark.sources.io import EMPLOYEE_REMOVALS_SCHEMA, HR_EXTRACT_SCHEMA, RUN_EVENTS_SCHEMA, table_path
 from tidemark.sources.versioned import VersionedTable
 
 TYPED_WITH_LANDING = staging.STAGED_EMPLOYEE_COLUMNS + ["landed_at"]
@@ -27,10 +27,11 @@ def _source(spark: SparkSession, tables: str, name: str, source: str | None, sch
             max_files: int | None) -> DataFrame:
     """Files landing for one table.
 
-    By default the table's own file in the tables folder; ``source`` names
-    a landing folder instead, every Parquet file in it being part of the
-    table.
+    By default the table in the tables folder, be it a file or a folder of files; ``source``
+    names a landing folder instead, every Parquet file in it being part of the table.
     """
+    if source is None and fs.is_folder(spark, table_path(tables, name)):
+        source = table_path(tables, name)
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -57,6 +58,11 @@ def _versioned_sink(table: VersionedTable, apply):
     return run
 
 
+def _read_or_empty(table: VersionedTable, like: DataFrame) -> DataFrame:
+    """The table's live version, or no rows like those of ``like`` before its first micro-batch."""
+    return table.read() if table.exists() else table.spark.createDataFrame([], like.schema)
+
+
 class StreamLocation:
     """Where a stream keeps its checkpoints and output tables."""
 
@@ -81,14 +87,15 @@ def stream_staging_quarantine(spark: SparkSession, tables: str, source: str | No
     """
     loc = StreamLocation(spark, "stream_staging", location)
     raw = _source(spark, tables, "hr_extract", source, HR_EXTRACT_SCHEMA, max_files)
-    staged = (staging.stage_employees(raw).writeStream.format("parquet")
+    typed = staging.stage_employees(raw)
+    staged = (typed.writeStream.format("parquet")
               .option("checkpointLocation", loc.checkpoint("staged")).option("path", loc.table("staged"))
               .trigger(availableNow=True).start())
     quarantined = (staging.quarantine(raw, staging.EMPLOYEE_DATE_PARSERS).writeStream.format("parquet")
                    .option("checkpointLocation", loc.checkpoint("quarantine")).option("path", loc.table("quarantine"))
                    .trigger(availableNow=True).start())
     _finish(staged, quarantined)
-    return spark.read.parquet(loc.table("staged")).select(*staging.STAGED_EMPLOYEE_COLUMNS)
+    return spark.read.schema(typed.schema).parquet(loc.table("staged"))
 
 
 # --- de-duplicated history ------------------------------------------------
@@ -165,7 +172,8 @@ def stream_current_upsert(spark: SparkSession, tables: str, source: str | None =
          .writeStream.foreachBatch(_versioned_sink(current, upsert))
          .option("checkpointLocation", loc.checkpoint("current")).trigger(availableNow=True).start())
     _finish(q)
-    return current.read().select(*CURRENT_STREAM_COLUMNS)
+    typed = staging.stage_employees(spark.createDataFrame([], HR_EXTRACT_SCHEMA), extra=["landed_at"])
+    return _read_or_empty(current, typed).select(*CURRENT_STREAM_COLUMNS)
 
 
 # --- run summary from the audit event stream ------------------------------------
@@ -204,7 +212,7 @@ def stream_run_summary(spark: SparkSession, tables: str, source: str | None = No
     q = (partial.writeStream.outputMode("update").foreachBatch(_versioned_sink(summary, upsert))
          .option("checkpointLocation", loc.checkpoint("summary")).trigger(availableNow=True).start())
     _finish(q)
-    return summary.read()
+    return _read_or_empty(summary, audit.run_summary(spark.createDataFrame([], RUN_EVENTS_SCHEMA), sla_ms))
 
 
 # --- type 2 history from extract micro-batches ------------------------------------
@@ -275,7 +283,62 @@ def stream_scd_history(spark: SparkSession, tables: str, source: str | None = No
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", loc.checkpoint("scd"))
          .trigger(availableNow=True).start())
     _finish(q)
-    return scd.history_layout(history.read(), "employee_id", SCD_STREAM_PAYLOAD)
+    typed = staging.stage_employees(spark.createDataFrame([], HR_EXTRACT_SCHEMA)) \
+        .withColumns({c: F.lit(None).cast("timestamp_ntz") for c in scd.VERSION_COLUMNS})
+    return scd.history_layout(_read_or_empty(history, typed), "employee_id", SCD_STREAM_PAYLOAD)
+
+
+# --- alerts for overdue runs ------------------------------------------------------
+
+RUN = ["invocation_id", "model_name"]
+
+
+def stream_overdue_runs(spark: SparkSession, tables: str, source: str | None = None, location: str | None = None,
+                        max_files: int | None = None, limit_s: int = 3600) -> DataFrame:
+    """Raise an alert for every model run that has not ended within its time limit.
+
+    The stream's state keeps each run's first start and first end, so the order of events
+    doesn't matter.  A small table holds the runs without an end in time.  Every micro-batch
+    takes in the runs that it changed, and compares all deadlines with the newest event time
+    seen: an alert is raised as soon as that is later, and withdrawn if an end in time still
+    arrives.  The alerts that a micro-batch raised and withdrew go to a folder of its own under
+    ``alerts``, which a repeated batch replaces.  Returns the alerts that stand.
+    """
+    loc = StreamLocation(spark, "stream_overdue", location)
+    open_runs, clock = VersionedTable(spark, loc.table("open_runs")), VersionedTable(spark, loc.table("clock"))
+    stamp = F.col("event_timestamp")
+    runs = _source(spark, tables, "run_events", source, RUN_EVENTS_SCHEMA, max_files).groupBy(*RUN).agg(
+        F.min(F.when(F.col("event_type") == "MODEL_START", stamp)).alias("started_at"),
+        F.min(F.when(F.col("event_type").isin("MODEL_END", "ERROR"), stamp)).alias("ended_at"), F.max(stamp).alias("newest"))
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        if (open_runs.live_version() or 0) > batch_id:
+            return
+        newest = batch.select("newest")
+        if clock.exists():
+            newest = newest.unionByName(clock.read())
+        clock.write(newest.agg(F.max("newest").alias("newest")), version=batch_id + 1)
+
+        changed = batch.filter("model_name IS NOT NULL AND started_at IS NOT NULL") \
+            .withColumn("deadline", F.col("started_at") + F.make_dt_interval(secs=F.lit(limit_s)))
+        late = changed.filter("ended_at IS NULL OR ended_at > deadline").select(*RUN, "started_at", "deadline")
+        before = open_runs.read() if open_runs.exists() else late.limit(0).withColumn("overdue", F.lit(False))
+        held = before.drop("overdue").join(changed.select(*RUN), RUN, "left_anti").unionByName(late)
+        judged = held.crossJoin(F.broadcast(clock.read())) \
+            .withColumn("overdue", F.coalesce(F.col("newest") > F.col("deadline"), F.lit(False))).drop("newest")
+        version, folder = open_runs.prepare(judged, version=batch_id + 1)
+
+        was, now = before.filter("overdue"), spark.read.parquet(f"{open_runs.location}/{folder}").filter("overdue")
+        was.join(now, RUN, "left_anti").withColumn("alert", F.lit("withdrawn")) \
+            .unionByName(now.join(was, RUN, "left_anti").withColumn("alert", F.lit("raised"))) \
+            .drop("overdue").write.mode("overwrite").parquet(f"{loc.table('alerts')}/batch={batch_id}")
+        open_runs.commit(version, folder)  # last, so that a stopped batch is judged anew
+
+    q = (runs.writeStream.outputMode("update").foreachBatch(judge).option("checkpointLocation", loc.checkpoint("runs"))
+         .trigger(availableNow=True).start())
+    _finish(q)
+    layout = "invocation_id string, model_name string, started_at timestamp_ntz, deadline timestamp_ntz, overdue boolean"
+    return _read_or_empty(open_runs, spark.createDataFrame([], layout)).filter("overdue").drop("overdue")
 
 
 # Expected-result SQL (DuckDB) for the streams whose result is fixed.
@@ -300,6 +363,18 @@ SELECT employee_id, record_id, first_name, last_name, date_of_birth, hire_date,
 """
 
 
+STREAM_OVERDUE_RUNS_SQL = """
+WITH runs AS (
+  SELECT invocation_id, model_name, min(event_timestamp) FILTER (event_type = 'MODEL_START') AS started_at,
+         min(event_timestamp) FILTER (event_type IN ('MODEL_END', 'ERROR')) AS ended_at
+  FROM run_events WHERE model_name IS NOT NULL GROUP BY 1, 2)
+SELECT invocation_id, model_name, started_at, started_at + INTERVAL 1 HOUR AS deadline
+FROM runs
+WHERE started_at IS NOT NULL AND (ended_at IS NULL OR ended_at > started_at + INTERVAL 1 HOUR)
+  AND (SELECT max(event_timestamp) FROM run_events) > started_at + INTERVAL 1 HOUR
+"""
+
+
 def _summary_sql() -> str:
     from tidemark.plans.audit_log import RUN_SUMMARY_SQL
 
