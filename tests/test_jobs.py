@@ -105,6 +105,18 @@ def test_csv_seed_with_declared_types_and_limits(spark, tmp_path):
         io.read_seed(spark, str(bad), io.DEPARTMENTS_SCHEMA).collect()
 
 
+def test_dimensions_load_from_csv_seeds(spark, odd, tmp_path):
+    from tidemark.plans import dimensions
+
+    for name, job in (("departments", dimensions.dim_departments), ("job_titles", dimensions.dim_job_titles)):
+        table = oracle.duck(odd)
+        table.execute(f"COPY {name} TO '{tmp_path}/{name}.csv' (HEADER, QUOTE '\"', FORCE_QUOTE *, NULLSTR '')")
+        found = job(spark, odd, csv=f"{tmp_path}/{name}.csv")
+        if name == "job_titles":  # CSV can't tell an empty text from a missing one
+            table.execute(f"CREATE OR REPLACE VIEW job_titles AS SELECT * REPLACE (nullif(job_title, '') AS job_title) FROM '{odd}/job_titles.parquet'")
+        oracle.assert_same(found, table, getattr(dimensions, f"DIM_{name.upper()}_SQL"))
+
+
 def test_store_check_failures_one_set_per_check(spark, tmp_path):
     df = spark.createDataFrame([(None, "a"), (2, None)], "k int, v string")
     paths = checks.store_check_failures(df, [checks.Check("k", "not_null"), checks.Check("v", "not_null"),

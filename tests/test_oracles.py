@@ -53,6 +53,7 @@ FAST = {
     "stream_current_upsert": (streams.stream_current_upsert, streams.STREAM_CURRENT_UPSERT_SQL),
     "stream_extract_history": (streams.stream_extract_history, streams.STREAM_EXTRACT_HISTORY_SQL),
     "stream_run_summary": (streams.stream_run_summary, streams.STREAM_RUN_SUMMARY_SQL),
+    "stream_overdue_runs": (streams.stream_overdue_runs, streams.STREAM_OVERDUE_RUNS_SQL),
     "orphan_job_title_rows": (extract.orphan_job_title_rows, extract.ORPHAN_JOB_TITLE_ROWS_SQL),
     "reconcile_fact_history": (employee_jobs.reconcile_fact_history, employee_sql.RECONCILE_FACT_HISTORY_SQL),
     "headcount_by_department": (workforce.headcount_by_department, workforce.HEADCOUNT_BY_DEPARTMENT_SQL),

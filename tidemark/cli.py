@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    from tidemark.plans import audit_log, daily, dimensions, employee_jobs, extract, workforce
+    from tidemark.plans import (audit_log, daily, dimensions, employee_jobs, extract, histories, monitoring, people,
+                                workforce)
     from tidemark.streaming import jobs as streams
 
     found: dict[str, Callable] = {}
-    for module in (extract, audit_log, dimensions, employee_jobs, workforce, daily, streams):
+    for module in (extract, audit_log, dimensions, employee_jobs, histories, people, monitoring, workforce, daily, streams):
         for name in dir(module):
             fn = getattr(module, name)
             if (callable(fn) and getattr(fn, "__module__", "") == module.__name__

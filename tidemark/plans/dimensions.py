@@ -14,7 +14,7 @@ from tidemark.context import RunContext, new_work_dir
 from tidemark.functions import decode_labels
 from tidemark.operators import checks
 from tidemark.plans import defaults
-from tidemark.sources.io import full_refresh, read_tables
+from tidemark.sources.io import DECLARED_SCHEMAS, full_refresh, read_seed, read_tables
 
 # Declared text limits of the seeds, in characters.
 DEPARTMENT_LIMITS = {"department_name": 100, "department_code": 10, "cost_center": 20}
@@ -102,9 +102,16 @@ def publish_dimension(spark: SparkSession, seed: DataFrame, name: str, build, li
     return written, spark.read.parquet(f"{location}/test_report")
 
 
-def dim_departments(spark: SparkSession, tables: str, ctx: RunContext = defaults.DEFAULT_CONTEXT) -> DataFrame:
-    """Publish the department dimension; inactive departments and repeated ids are kept."""
-    written, _ = publish_dimension(spark, read_tables(spark, tables, "departments"), "dim_departments",
+def _seed(spark: SparkSession, tables: str, name: str, csv: str | None) -> DataFrame:
+    return read_tables(spark, tables, name) if csv is None else read_seed(spark, csv, DECLARED_SCHEMAS[name])
+
+
+def dim_departments(spark: SparkSession, tables: str, ctx: RunContext = defaults.DEFAULT_CONTEXT, csv: str | None = None) -> DataFrame:
+    """Publish the department dimension; inactive departments and repeated ids are kept.
+
+    ``csv`` names a headed CSV file to load the seed from, instead of the table.
+    """
+    written, _ = publish_dimension(spark, _seed(spark, tables, "departments", csv), "dim_departments",
                                    build_dim_departments, DEPARTMENT_LIMITS, DEPARTMENT_CHECKS, ctx,
                                    new_work_dir(spark, "dim_departments"))
     return written
@@ -121,9 +128,9 @@ FROM departments WHERE {_within_sql(DEPARTMENT_LIMITS)}
 """
 
 
-def dim_job_titles(spark: SparkSession, tables: str, ctx: RunContext = defaults.DEFAULT_CONTEXT) -> DataFrame:
-    """Publish the job-title dimension with a description of each job level."""
-    written, _ = publish_dimension(spark, read_tables(spark, tables, "job_titles"), "dim_job_titles",
+def dim_job_titles(spark: SparkSession, tables: str, ctx: RunContext = defaults.DEFAULT_CONTEXT, csv: str | None = None) -> DataFrame:
+    """Publish the job-title dimension with a description of each job level; ``csv`` as for ``dim_departments``."""
+    written, _ = publish_dimension(spark, _seed(spark, tables, "job_titles", csv), "dim_job_titles",
                                    build_dim_job_titles, JOB_TITLE_LIMITS, JOB_TITLE_CHECKS, ctx,
                                    new_work_dir(spark, "dim_job_titles"))
     return written
