@@ -72,6 +72,31 @@ def test_passages_of_smaller_ids_are_cut_to_the_byte(spark):
     assert left.columns == docs.columns and left.where("doc_id = 47").isEmpty()
 
 
+def test_columns_with_the_names_of_results_and_genuine_replacement_characters(spark):
+    passage = "ü This passage stands in two documents, word for word, ü"
+    texts = [(1, passage), (2, f"a\ufffdb{passage[1:-1]}ü\ufffd"), (3, "alone")]
+    docs = documents(spark, texts).withColumnsRenamed({"row": "_block", "h": "_kept", "id": "_removed", "words": "copy"})
+    cut, kept = drop_repeated_passages(docs), drop_near_duplicates(docs)
+    assert cut.columns == kept.columns == docs.columns
+    assert {(r.doc_id, r.text, r._kept) for r in cut.collect()} == {(1, passage, 2), (2, "a\ufffdb\ufffd", 2), (3, "alone", 2)}
+    assert kept.count() == 3
+
+
+def test_one_common_passage_in_all_documents(spark):
+    """Short texts that consist mostly of one passage: links must be those of all pairs."""
+    common = sentence(1, 36)
+    texts = [(i, " ".join([sentence(500 + i // 3, i % 13), common, sentence(900 + i % 5, i % 11), f"own{i}" if i % 2 else ""])) for i in range(1, 150)]
+    sets = {i: {tuple(t.split()[k:k + 4]) for k in range(len(t.split()) - 3)} for i, t in texts}
+    group = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = {k: low if v == high else v for k, v in group.items()}
+    found = {r.doc_id: r.component_id for r in near_duplicates(documents(spark, texts), shingle_words=4).collect()}
+    assert found == group and len(set(group.values())) > 3
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, "x")]).where("false")
     assert near_duplicates(docs).isEmpty() and remove_repeated_passages(docs).isEmpty()

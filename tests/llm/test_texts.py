@@ -44,7 +44,7 @@ def test_language_of_held_out_texts(spark):
     rng = random.Random(1)
     rows = [(i, " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(rng.randint(3, 80))), lang)
             for i in range(600) for lang in [("aa", "bb", "cc")[i % 3]]]
-    docs = spark.createDataFrame([*rows, (900, None, "aa"), (901, "12 !?", "aa"), (902, "", None), (903, rows[0][1], None)],
+    docs = spark.createDataFrame([*rows, (900, None, "aa"), (901, "12 !? ½ ² ①", "aa"), (902, "", None), (903, rows[0][1], None)],
                                  "doc_id long, text string, lang string")
     network = learn(docs.where("doc_id % 4 != 2 and doc_id < 900"))
     judged = docs.select("*", identify(F.col("text"), network).alias("found")).collect()
@@ -56,6 +56,12 @@ def test_language_of_held_out_texts(spark):
     assert kept.count() == 601 and kept.where("doc_id = 903").first().lang == "aa"
 
 
+def test_texts_without_any_label_stay_without_one(spark):
+    docs = documents(spark, [(1, "some words"), (2, "12 ½"), (3, None)]).withColumnRenamed("words", "found")
+    kept = keep_identified(docs)
+    assert kept.columns == docs.columns and [(r.doc_id, r.lang) for r in kept.collect()] == [(1, None)]
+
+
 PAGE = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><header>Site</header>
 <nav><a href=/a>Home</a></nav><div class="cookie-notice">We use cookies on this site, as all do, to serve you better.</div>
 <div id="sidebar"><p>Read this other long story too, it is really very good.</div><article><h1>Head  line</h1><p>First <b>bold</b>er part<br>of it &amp; more &lt;3.
@@ -85,6 +91,14 @@ def test_wrappers_do_not_hide_the_content_within(page):
     assert main_text(page.format(STORY)) == STORY[3:-4]
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<p>Hello world</p>", "Hello world"), ("<div>这是一个没有空格的段落。</div><div>第二段也没有空格，但是比较长。</div>", "这是一个没有空格的段落。 第二段也没有空格，但是比较长。"),
+    *[(f"<article>{STORY}<div class='{name}'><p>Other words, which are not part of it at all.</p></div></article>", STORY[3:-4])
+      for name in ("adsbygoogle", "advertising", "commentList", "sponsored-links")]])
+def test_short_pages_stay_and_adverts_go(html, text):
+    assert main_text(html) == text
+
+
 def test_labels_are_the_cheapest_ones():
     rng = random.Random(3)
     for _ in range(60):

@@ -16,7 +16,7 @@ PAGES = [
     (1, "http://a", "<p>one</p>"), (2, "http://b", "<p>one</p>"), (3, None, None), (4, "http://d", ""),
     (5, "http://e", QUOTED), (6, "http://f", "WARC/1.1\r\n" * 3), (7, "http://g", QUOTED), (8, "http://h\r\nX: y", "ü" * 70_000),
     (9, "http://i", "\r\n\r\nWARC/1.1\r\nContent-Length: 99999\r\n\r\n"), (10, "http://j", "WARC/1.1"),
-    (11, "http://k", TWICE), (12, "http://l", LAST), (13, "http://m", "<p>two</p>"),
+    (14, "http://n\u2028Content-Length: 5", "<p>three</p>"), (15, "http://o\x85Payload-Length: 5", "<p>four</p>"), (11, "http://k", TWICE), (12, "http://l", LAST), (13, "http://m", "<p>two</p>"),
 ]
 
 

@@ -83,5 +83,5 @@ def covered_words(runs: Column) -> Column:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The rows of ``docs`` whose text holds no window of the benchmark, with all their columns."""
     hit = find_overlaps(docs.select("doc_id", "text"), benchmark, window).where(F.size("runs") > 0) \
-        .select(F.col("doc_id").alias("_hit_id"), F.col("text_hash").alias("_hit_text"))
-    return docs.join(hit, F.col("_hit_id").eqNullSafe(F.col("doc_id")) & (F.col("_hit_text") == F.xxhash64("text")), "left_anti")
+        .select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_text"))
+    return docs.join(hit, hit["hit_id"].eqNullSafe(docs["doc_id"]) & (hit["hit_text"] == F.xxhash64(docs["text"])), "left_anti")

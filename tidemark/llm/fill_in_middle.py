@@ -30,7 +30,7 @@ PLAIN, SUFFIX_FIRST = 10, 20
 DOCUMENT = ["doc_id", "text_hash", "copy"]
 ABOUT = {"n": pa.int64(), "form": pa.string(), "prefix_chars": pa.int64(), "middle_chars": pa.int64()}
 #: Bytes of text that a task collects before it hands them on.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 1 << 20
 
 # The order in which the parts of a text follow each other in each form, by their first order.
 PARTS = {"plain": [(b"", 0)], "psm": [(PREFIX, 0), (SUFFIX, 2), (MIDDLE, 1)], "spm": [(SUFFIX, 2), (PREFIX, 0), (MIDDLE, 1)]}

@@ -8,7 +8,6 @@ of labelled texts; every window of every text is then judged in the executors' t
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,13 +19,13 @@ from pyspark.sql import types as T
 
 #: Bytes of a window, a power of two.  Windows of a text follow each other; the last one is filled up with spaces.
 WINDOW = 256
-#: Labelled texts per language that the network learns from, at most, and characters taken from each.
+#: Labelled texts per language that the network learns from, at most.
 TEXTS_PER_LANGUAGE = 512
-TEXT_CHARS = 1000
+#: Windows that each of these texts gives to a pass of the training, drawn anew from the whole text.
+WINDOWS_A_PASS = 4
 WIDTHS, FILTERS, EMBEDDING = (2, 3, 4), 16, 8
 UNKNOWN = "und"
 JUDGED = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())])
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters that are no letters say nothing about the language and read as spaces.
 PLAIN = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -97,15 +96,18 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, batch: int = 64,
     parts = [windows_of(text) for text in texts]
     x = np.concatenate(parts)
     y = np.repeat([languages.index(label) for label in labels], [len(p) for p in parts])
+    text = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
     lettered = (x != 32).sum(axis=1) > 4
-    x, y = x[lettered], y[lettered]
+    x, y, text = x[lettered], y[lettered], text[lettered]
+    first_window = np.searchsorted(text, text)
     net = ByteNetwork.new(languages, rng)
     share = np.bincount(y, minlength=len(languages)) / max(len(y), 1)
     weight = (1 / np.maximum(share, 1e-6) / len(languages)).astype(np.float32)
     params = [net.embedding, *net.filters, net.out, net.bias]
     first, second, step = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params], 0
     for epoch in range(epochs):
-        order = rng.permutation(len(x))
+        order = np.lexsort((rng.random(len(x)), text))
+        order = rng.permutation(order[np.arange(len(x)) - first_window < WINDOWS_A_PASS])
         for at in range(0, len(order), batch):
             rows = order[at:at + batch]
             xb, yb = x[rows].copy(), y[rows]
@@ -149,7 +151,7 @@ def _gradients(net: ByteNetwork, x: np.ndarray, y: np.ndarray, weight: np.ndarra
 
 
 def labelled_sample(docs: DataFrame) -> pd.DataFrame:
-    """Up to ``TEXTS_PER_LANGUAGE`` texts of each language, ``TEXT_CHARS`` characters from a random place of each.
+    """Up to ``TEXTS_PER_LANGUAGE`` whole texts of each language.
 
     ``lang`` is taken to have few distinct values.  The texts are chosen by hash: of each
     language and hash bucket, the row with the smallest hash.
@@ -157,10 +159,9 @@ def labelled_sample(docs: DataFrame) -> pd.DataFrame:
     h = F.xxhash64("doc_id", F.lit("sample"))
     labelled = docs.where("lang is not null and text is not null")
     chosen = labelled.groupBy("lang", F.pmod(h, F.lit(TEXTS_PER_LANGUAGE)).alias("bucket")).agg(F.min(h).alias("chosen"))
-    place = F.lit(1) + F.pmod(h, F.greatest(F.length("text") - TEXT_CHARS, F.lit(1))).cast("int")
     return labelled.join(F.broadcast(chosen.select(F.col("lang").alias("of"), "chosen")),
                          (F.col("of") == F.col("lang")) & (F.col("chosen") == h)) \
-        .groupBy("lang", "chosen").agg(F.min(F.substring("text", place, F.lit(TEXT_CHARS))).alias("text")) \
+        .groupBy("lang", "chosen").agg(F.min("text").alias("text")) \
         .orderBy("lang", "chosen").toPandas()
 
 
@@ -181,7 +182,7 @@ def identify(text: Column, network: ByteNetwork) -> Column:
     @F.pandas_udf(JUDGED)
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([network.judge(t) if t and LETTER.search(t) else (UNKNOWN, 0.0) for t in batch],
+            yield pd.DataFrame([network.judge(t) if t and any(map(str.isalpha, t)) else (UNKNOWN, 0.0) for t in batch],
                                columns=["lang", "score"])
     return judge.asNondeterministic()(text)  # so that no filter makes Spark judge every text twice
 
@@ -191,7 +192,10 @@ def keep_identified(docs: DataFrame) -> DataFrame:
 
     Rows that get no language (null texts and texts without a letter) go.  The network
     learns from the labels in ``docs`` itself; a missing label is filled with its prediction.
+    Without any label there is nothing to learn: ``lang`` stays null, and only texts without a letter go.
     """
-    judged = docs.withColumn("_judged", identify(F.col("text"), learn(docs)))
-    return judged.where(F.col("_judged.lang") != UNKNOWN) \
-        .withColumn("lang", F.coalesce("lang", "_judged.lang")).drop("_judged")
+    network = learn(docs)
+    judged = docs.select(F.struct(*docs.columns).alias("doc"), identify(F.col("text"), network).alias("found"))
+    told = F.nullif("found.lang", F.lit(UNKNOWN))
+    return judged.where(told.isNotNull() if network.languages != [UNKNOWN] else F.col("found.score") > 0) \
+        .select(*[F.coalesce("doc.lang", told).alias(c) if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -29,20 +29,24 @@ CONTENT = frozenset("article main".split())
 NAMED_FREELY = CONTENT | {"html", "body"}
 #: Words in class, id and role that tell what an element is for.
 BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|"
-    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|reply|share|sharing|"
-    r"sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"(?:^|[\s_-])(?:ad|ads\w*|advert\w*|banners?|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|"
+    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|reply|share|sharing|"
+    r"sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?:$|[\s_-])", re.I)
 #: Names of lists whose entries are often articles too, though not the page's own.
 LIST_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|related|replies|reply)(?:$|[\s_-])", re.I)
 #: Names that only tell whether something else is on the page.
 LAYOUT_NAMES = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without)[_-]\S+", re.I)
 CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.I)
 
+#: Where words in a name meet without a sign between them, as in ``commentList``.
+CAPITALS = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
+LETTER = re.compile(r"[^\W\d_]")
+
 #: Kinds of boilerplate: by name, which an article or main within overrides; lists of others' articles; by element.
 NAMED, LISTED, FIRM = -1, -2, -3
 
 #: The classifier: how much each sign speaks for content.
-IN_BOILERPLATE, IN_CONTENT, LINKED, PROSE, OTHER = -12.0, 6.0, -4.0, 2.0, -0.5
+IN_BOILERPLATE, IN_CONTENT, LINKED, PROSE, OTHER = -12.0, 6.0, -4.0, 2.0, 0.5
 #: What it costs to tell two neighbours apart, and two within one element.
 NEXT_TO, SAME_PARENT = 0.5, 1.0
 
@@ -100,7 +104,7 @@ class PageBlocks(HTMLParser):
         hidden = any(k == "hidden" or k == "style" and re.search(r"display\s*:\s*none", v or "") for k, v in attrs)
         _, _, kind, form = self.open[-1]
         self.elements += 1
-        names = "" if tag in NAMED_FREELY else LAYOUT_NAMES.sub("", names)
+        names = "" if tag in NAMED_FREELY else LAYOUT_NAMES.sub("", CAPITALS.sub("-", names))
         if tag in BOILERPLATE or hidden:
             kind = FIRM
         elif tag in CONTENT:
@@ -153,7 +157,7 @@ def lean_to_content(block: Block, text: str) -> float:
     """The classifier's score: above 0 if the block looks like content."""
     score = OTHER + (IN_BOILERPLATE if block.kind < 0 else IN_CONTENT * block.kind)
     score += LINKED * min(1.0, block.linked / max(len(text), 1))
-    return score + PROSE * min(1.0, text.count(" ") / 10)
+    return score + PROSE * min(1.0, len(LETTER.findall(text)) / 50)
 
 
 def cheapest_labels(lean: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:

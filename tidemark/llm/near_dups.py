@@ -7,8 +7,9 @@ so with every place of every chunk left out in turn they share at least one key.
 What shares a key is compared by its full set of shingles.
 
 Documents with equal sets are one class and compared once.  Within a key, everyone is
-first compared with the smallest id only; then just those that these links left in
-different components are compared with each other, if they share a rare shingle.
+first compared with the smallest id only.  Of those that these links left in different
+components, documents with the same shared shingles are represented by the one with the
+fewest shingles of its own: whoever is similar to one of them is similar to that one too.
 """
 
 from __future__ import annotations
@@ -30,11 +31,9 @@ PLACES = 96
 #: At a similarity of 0.8 a signature differs in 19 places on average, and in over 34 about once in 10,000 pairs.
 MAX_DISTANCE = 34
 CHUNKS = MAX_DISTANCE // 2 + 1
-#: One bit of each of 64 places: pairs with a similarity of 0.8 differ in 6 on average, and hardly ever in over 18.
-MAX_SKETCH_DISTANCE = 18
 #: Most document ids that are broadcast (about 100 MB) to pick texts, instead of shuffling all texts.
 BROADCAST_IDS = 1_000_000
-STORED_WORDS = 500_000
+STORED_WORDS = 200_000
 
 _RANDOM = np.random.default_rng(20240101)
 _FACTORS = _RANDOM.integers(1, 2 ** 63, PLACES, dtype=np.uint64) | np.uint64(1)
@@ -75,7 +74,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Per row: the size of its shingle set, two hashes of the set, its signature and its sketch."""
+    """Per row: the size of its shingle set, two hashes of the set and its signature."""
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingles(shingle_words)
         for batch in batches:
@@ -84,13 +83,12 @@ def _profiles(docs: DataFrame, shingle_words: int) -> DataFrame:
                 found = shingles(text)
                 places = signature(found)
                 data = found.tobytes()
-                bits = np.packbits((places[:64] & 1).astype(np.uint8)).view("<i8")[0]
                 rows.append((len(found), xxhash.xxh64_intdigest(data) - 2 ** 63, xxhash.xxh64_intdigest(data, 1) - 2 ** 63,
-                             places.tobytes(), bits))
-            out = pd.DataFrame(rows, columns=["n", "h", "h2", "places", "sketch"])
+                             places.tobytes()))
+            out = pd.DataFrame(rows, columns=["n", "h", "h2", "places"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
-    return docs.select("doc_id", "text").mapInPandas(work, "doc_id long, n long, h long, h2 long, places binary, sketch long")
+    return docs.select("doc_id", "text").mapInPandas(work, "doc_id long, n long, h long, h2 long, places binary")
 
 
 def _keys(classes: DataFrame) -> DataFrame:
@@ -111,9 +109,8 @@ def _keys(classes: DataFrame) -> DataFrame:
                         key ^= key >> np.uint64(31)
                     keys[:, k] = key
                 again = pa.array(np.repeat(np.arange(len(places)), len(kept)))
-                yield pa.record_batch([pa.array(keys.ravel().view(np.int64)), *(batch[c].take(again) for c in ("id", "n", "sketch"))],
-                                      names=["key", "id", "n", "sketch"])
-    return classes.select("id", "n", "sketch", "places").mapInArrow(work, "key long, id long, n long, sketch long")
+                yield pa.record_batch([pa.array(keys.ravel().view(np.int64)), *(batch[c].take(again) for c in ("id", "n"))], names=["key", "id", "n"])
+    return classes.select("id", "n", "places").mapInArrow(work, "key long, id long, n long")
 
 
 def _shingle_sets(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
@@ -148,31 +145,41 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _sharing_rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of ``nodes`` (``id``, ``n``, ``sketch``, ``label``) with different labels that may overlap enough.
+    """Pairs of ``nodes`` (``id``, ``n``, ``label``) that, if those that overlap enough are linked, connect all that should be.
 
     With everyone's shingles ordered from the rarest to the most common one, two sets that
     overlap by ``percent`` share one of the first ones, as many as either may lack and one
     more.  Documents that have just a common passage in common don't meet this way.
+
+    A shingle that one document has alone is in no overlap.  So of documents whose other shingles are the
+    same, the one with the fewest of its own overlaps most with any document, and only it is
+    compared with everyone.  What the two sides have alone also bounds how much they can overlap.
     """
     shingles = sets.select("id", F.explode("found").alias("shingle"))
     common = stored(shingles.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1"), "common-shingles")
     rarest = F.row_number().over(Window.partitionBy("id").orderBy("documents", "shingle"))
     # shingles that one document has alone are its rarest: they are counted, not listed
     listed = shingles.join(common, "shingle").withColumn("nth", rarest)
-    own = listed.groupBy("id").agg(F.count("*").alias("listed"))
+    same = ["listed", "part", "part2"]
+    parts = listed.groupBy("id").agg(F.count("*").alias("listed"), F.bit_xor(F.xxhash64("shingle")).alias("part"),
+                                     F.bit_xor(F.xxhash64(F.lit(1), "shingle")).alias("part2")).join(nodes, "id") \
+        .withColumn("own", F.col("n") - F.col("listed"))
+    parts = stored(parts.where(F.col("listed") * (100 - percent) >= F.col("own") * percent), "shared-parts")
+    chosen = parts.groupBy(*same).agg(F.min(F.struct("own", "id")).alias("least")).select(F.col("least.id").alias("id"), F.lit(True).alias("stands"))
     needed = F.floor(F.col("n") * (100 - percent) / 100) + 1
-    first = stored(listed.join(own, "id").join(nodes, "id").where(F.col("nth") + F.col("n") - F.col("listed") <= needed)
-                   .select("shingle", "id", "n", "sketch", "label"), "rare-shingles")
-    return first.alias("x").join(first.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label")) &
-                                 (F.col("x.id") < F.col("y.id")) & _close("x", "y", percent)) \
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    first = stored(listed.join(parts.join(chosen, "id", "left"), "id").where(F.col("nth") + F.col("own") <= needed)
+                   .select("shingle", "id", "n", "own", "listed", "label", "stands"), "rare-shingles")
+    x, y = first.alias("x"), first.where("stands").alias("y")
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label")) & _may_overlap("x", "y", percent)) \
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
-def _close(a: str, b: str, percent: int) -> Column:
-    """What similar sets must meet: sizes within the threshold, and sketches that differ in few bits."""
-    n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
+def _may_overlap(a: str, b: str, percent: int) -> Column:
+    """What similar sets must meet: sizes within the threshold, and few shingles that one of them has alone."""
+    n_a, n_b, most = F.col(f"{a}.n"), F.col(f"{b}.n"), F.least(f"{a}.listed", f"{b}.listed")
     return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & \
-        (F.bit_count(F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch"))) <= MAX_SKETCH_DISTANCE)
+        (most * (100 - percent) >= (F.greatest(n_a, n_b) - most) * percent) & \
+        (most * (100 - percent) >= (F.col(f"{a}.own") + F.col(f"{b}.own")) * percent)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -188,7 +195,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Rows that repeat an id are one document that may have several texts.
     """
     profiles = stored(_profiles(docs, shingle_words), "signatures")
-    classes = stored(profiles.where("n > 0 and doc_id is not null").groupBy("h", "h2", "n", "sketch", "places")
+    classes = stored(profiles.where("n > 0 and doc_id is not null").groupBy("h", "h2", "n", "places")
                      .agg(F.min("doc_id").alias("id")), "classes")
     keys = _keys(classes)
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("members")).where("members > 1")
@@ -199,9 +206,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = stored(_confirmed(stars, sets, percent), "links")
     labels = connected(links)
 
-    labelled = members.join(labels, "id", "left").select("key", "id", "n", "sketch", F.coalesce("component", "id").alias("label"))
+    labelled = members.join(labels, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("label"))
     apart = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
-    rest = stored(labelled.join(apart, "key", "left_semi").select("id", "n", "sketch", "label").distinct(), "apart")
+    rest = stored(labelled.join(apart, "key", "left_semi").select("id", "n", "label").distinct(), "apart")
     sets = _shingle_sets(docs, rest.select("id"), shingle_words)
     across = _confirmed(_sharing_rare_shingles(rest, sets, percent), sets, percent)
     equal = profiles.where("n > 0 and doc_id is not null").join(classes.select("h", "h2", "n", "id"), ["h", "h2", "n"]) \
@@ -215,5 +222,5 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` but for near-duplicates of a smaller ``doc_id``, with all their columns."""
-    found = near_duplicates(docs, shingle_words, percent).where(~F.col("kept")).select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(found, F.col("_copy") == F.col("doc_id"), "left_anti")
+    found = near_duplicates(docs, shingle_words, percent).where(~F.col("kept")).select(F.col("doc_id").alias("copy")).distinct()
+    return docs.join(found, found["copy"] == docs["doc_id"], "left_anti")

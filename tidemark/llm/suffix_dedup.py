@@ -354,8 +354,9 @@ def remove_repeated_passages(docs: DataFrame, most_strings: int = MOST_STRINGS)
     document with a smaller id, judged on the texts as they came.  Returns all columns and
     ``_kept`` (the remaining bytes; a cut may fall within a character), ``_removed`` (how many
     bytes went) and ``_spans`` (in how many runs).  A null text is empty.  Rows that repeat an
-    id don't take from each other; a null id counts as the greatest.
+    id don't take from each other; a null id counts as the greatest.  The results take the place of given columns of their names.
     """
+    docs = docs.drop("_block", "_kept", "_removed", "_spans")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))
     rows = docs.withColumn("_block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition(blocks, "_block")
@@ -375,7 +376,12 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Characters that a cut split go too, and so do documents of which nothing is left.
     """
-    found = remove_repeated_passages(docs)
-    left = F.replace(F.make_valid_utf8(F.col("_kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    found = remove_repeated_passages(docs.select("doc_id", "text", *[F.col(c).alias(f"column{i}") for i, c in enumerate(others)]))
+    kept, split, own, standing_in = F.col("_kept").cast("string"), F.lit("\ufffd"), F.lit("\ufffd"), F.lit("\ufdd0")
+    # a split character reads as U+FFFD; those that the text had itself are set aside meanwhile
+    mended = F.replace(F.replace(F.make_valid_utf8(F.replace(kept, own, standing_in)), split, F.lit("")), standing_in, own)
+    left = F.when(F.is_valid_utf8(kept), kept).otherwise(mended)
     return found.withColumn("text", F.when(F.col("_removed") == 0, F.col("text")).otherwise(left)) \
-        .where("_removed = 0 or text != ''").select(docs.columns)
+        .where("_removed = 0 or text != ''") \
+        .select(*[F.col(f"column{others.index(c)}").alias(c) if c in others else c for c in docs.columns])

@@ -100,7 +100,7 @@ def _candidates(folder: DataFrame) -> DataFrame:
     header = F.substring_index("value", END, 1)
 
     def named(name: str) -> Column:
-        return F.regexp_extract(header, rf"(?m)^{name}: ([^\r\n]*)", 1)
+        return F.regexp_extract(header, rf"(?:^|\r\n){name}: ([^\r\n]*)", 1)
 
     pieces = pieces.select("*", F.octet_length("value").cast("long").alias("size"), named("Content-Length").try_cast("long").alias("body_size"),
                            *[named(name).alias(name) for name in ("WARC-Type", "WARC-Record-ID", "WARC-Target-URI",
