@@ -34,6 +34,8 @@ CHUNKS = MAX_DISTANCE // 2 + 1
 #: Most document ids that are broadcast (about 100 MB) to pick texts, instead of shuffling all texts.
 BROADCAST_IDS = 1_000_000
 STORED_WORDS = 200_000
+#: Words of 64 bits that tell whether a set has an odd number of shingles in each of as many buckets.
+PARITIES = 8
 
 _RANDOM = np.random.default_rng(20240101)
 _FACTORS = _RANDOM.integers(1, 2 ** 63, PLACES, dtype=np.uint64) | np.uint64(1)
@@ -153,7 +155,10 @@ def _sharing_rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> D
 
     A shingle that one document has alone is in no overlap.  So of documents whose other shingles are the
     same, the one with the fewest of its own overlaps most with any document, and only it is
-    compared with everyone.  What the two sides have alone also bounds how much they can overlap.
+    compared with everyone.
+
+    Sets that are similar differ in few shingles.  Each shingle that only one of two sets has
+    turns the parity of its bucket, so parities that differ count some of them, and never too many.
     """
     shingles = sets.select("id", F.explode("found").alias("shingle"))
     common = stored(shingles.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1"), "common-shingles")
@@ -161,25 +166,28 @@ def _sharing_rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> D
     # shingles that one document has alone are its rarest: they are counted, not listed
     listed = shingles.join(common, "shingle").withColumn("nth", rarest)
     same = ["listed", "part", "part2"]
+    bucket = F.pmod(F.xxhash64(F.lit(2), "shingle"), F.lit(64 * PARITIES))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (bucket % 64).cast("int"))
+    parities = [F.bit_xor(F.when(F.floor(bucket / 64) == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"odd{i}") for i in range(PARITIES)]
     parts = listed.groupBy("id").agg(F.count("*").alias("listed"), F.bit_xor(F.xxhash64("shingle")).alias("part"),
-                                     F.bit_xor(F.xxhash64(F.lit(1), "shingle")).alias("part2")).join(nodes, "id") \
+                                     F.bit_xor(F.xxhash64(F.lit(1), "shingle")).alias("part2"), *parities).join(nodes, "id") \
         .withColumn("own", F.col("n") - F.col("listed"))
     parts = stored(parts.where(F.col("listed") * (100 - percent) >= F.col("own") * percent), "shared-parts")
     chosen = parts.groupBy(*same).agg(F.min(F.struct("own", "id")).alias("least")).select(F.col("least.id").alias("id"), F.lit(True).alias("stands"))
     needed = F.floor(F.col("n") * (100 - percent) / 100) + 1
     first = stored(listed.join(parts.join(chosen, "id", "left"), "id").where(F.col("nth") + F.col("own") <= needed)
-                   .select("shingle", "id", "n", "own", "listed", "label", "stands"), "rare-shingles")
+                   .select("shingle", "id", "n", "own", "label", "stands", *[f"odd{i}" for i in range(PARITIES)]), "rare-shingles")
     x, y = first.alias("x"), first.where("stands").alias("y")
     return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label")) & _may_overlap("x", "y", percent)) \
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
 def _may_overlap(a: str, b: str, percent: int) -> Column:
-    """What similar sets must meet: sizes within the threshold, and few shingles that one of them has alone."""
-    n_a, n_b, most = F.col(f"{a}.n"), F.col(f"{b}.n"), F.least(f"{a}.listed", f"{b}.listed")
-    return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & \
-        (most * (100 - percent) >= (F.greatest(n_a, n_b) - most) * percent) & \
-        (most * (100 - percent) >= (F.col(f"{a}.own") + F.col(f"{b}.own")) * percent)
+    """What similar sets must meet: sizes within the threshold, and few shingles that only one of them has."""
+    n_a, n_b, differing = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.own") + F.col(f"{b}.own")
+    for i in range(PARITIES):
+        differing = differing + F.bit_count(F.col(f"{a}.odd{i}").bitwiseXOR(F.col(f"{b}.odd{i}")))
+    return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & (differing * (100 + percent) <= (n_a + n_b) * (100 - percent))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
