@@ -8,6 +8,7 @@ sequences of one length form a bucket from which batches of equal shape are draw
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,6 +22,10 @@ from pyspark.sql import types as T
 STORED_WORDS = 1_000_000
 #: Longer words are tokenized each time, so that a few huge ones can't fill the store.
 STORED_WORD_CHARS = 64
+#: Small Latin letters, then ASCII signs other than the apostrophe, which can belong to either side.
+LETTERS_AND_SIGNS = re.compile(r"([a-z\xdf-\xf6\xf8-\xff]+)([!-&(-/:-@\[-`{-~]*)")
+#: Byte-level models write a byte without a visible Latin-1 character as the next free character from 256 on.
+BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 def power_of_two_pieces(n: int, max_length: int) -> list[tuple[int, int]]:
@@ -40,18 +45,20 @@ def power_of_two_pieces(n: int, max_length: int) -> list[tuple[int, int]]:
     return pieces
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """Token ids of whole texts, as little-endian unsigned 32-bit bytes.
 
-    For tokenizers that ignore case, drop white space and never join what stands on both sides
-    of it: each word between spaces is tokenized once and looked up afterwards.
+    For byte-level tokenizers that ignore case, drop white space, never join what stands on both
+    sides of it and keep letters apart from other signs.  Each word between spaces is tokenized
+    once and looked up afterwards.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.words: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
 
     def __call__(self, text: str) -> bytes:
         try:
@@ -59,32 +66,23 @@ class WordTokenizer:
             text = text.lower()  # the tokenizer does so too; in other scripts the order of its steps could matter
         except UnicodeEncodeError:
             pass
-        words = text.replace("\n", " ").split(" ")
-        if len(self.words) > STORED_WORDS:
-            self.words = {}
-        new = set(words).difference(self.words)
-        if new:
-            self._add(new)
-        ids = b"".join(map(self.words.__getitem__, words))
-        for word in new:
-            if len(word) > STORED_WORD_CHARS:
-                del self.words[word]
+        if len(self) > STORED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+    def __missing__(self, word: str) -> bytes:
+        """Tokenize a new word; letters are one piece for the model, and signs after them are the next."""
+        parts = LETTERS_AND_SIGNS.fullmatch(word)
+        if not parts:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif parts[2]:
+            ids = self[parts[1]] + self[parts[2]]
+        else:
+            ids = array("I", [token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_SIGNS))]).tobytes()
+        if len(word) <= STORED_WORD_CHARS:
+            self[word] = ids
         return ids
 
-    def _add(self, new: set[str]) -> None:
-        """Tokenize words; a full stop or comma after letters alone is a token of its own."""
-        closed = {word for word in new if word[-1:] in (".", ",") and word[:-1].isalpha()}
-        plain = new.difference(closed)
-        stems = {word[:-1] for word in closed}.union(".", ",").difference(self.words, plain)
-        todo = [*plain, *stems]
-        for word, found in zip(todo, self.tokenizer.encode_batch_fast(todo, add_special_tokens=False)):
-            self.words[word] = array("I", found.ids).tobytes()
-        for word in closed:
-            self.words[word] = self.words[word[:-1]] + self.words[word[-1]]
-        for word in stems:
-            if len(word) > STORED_WORD_CHARS:
-                del self.words[word]
-
 
 @lru_cache(maxsize=1)
 def word_tokenizer(tokenizer_file: str) -> WordTokenizer:
