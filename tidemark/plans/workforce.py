@@ -15,9 +15,10 @@ from tidemark.plans.schedule import runs_frame, successful_runs
 from tidemark.sources.io import read_tables
 
 
-def _latest_of_month(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
+def latest_of_month(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
     """Each employee's latest record of every calendar month: greatest record date, then record id."""
-    typed = staging.stage_employees(read_tables(spark, tables, "hr_extract"), extra=list(columns))
+    extra = [c for c in columns if c not in staging.STAGED_EMPLOYEE_COLUMNS]
+    typed = staging.stage_employees(read_tables(spark, tables, "hr_extract"), extra)
     valid = typed.filter(F.col("employee_id").isNotNull() & F.col("record_date").isNotNull()) \
         .withColumn("month", F.trunc("record_date", "month"))
     return staging.latest_per_key(valid, ["month", "employee_id"], [F.col("record_date").desc(), F.col("record_id").desc()]) \
@@ -53,7 +54,7 @@ def department_turnover(spark: SparkSession, tables: str) -> DataFrame:
 
     Months without any record are skipped: each is compared with the one before it.
     """
-    present = _latest_of_month(spark, tables, "department_id")
+    present = latest_of_month(spark, tables, "department_id")
     months = present.select("month").distinct()  # one row a month
     follows = months.withColumn("next", F.lead("month").over(Window.orderBy("month"))).filter("next IS NOT NULL")
     before = present.join(F.broadcast(follows), "month").select(F.col("next").alias("month"), "employee_id",
@@ -111,7 +112,7 @@ def payroll_by_job_level(spark: SparkSession, tables: str) -> DataFrame:
     seed = read_tables(spark, tables, "job_titles").filter(within_limits(JOB_TITLE_LIMITS))
     titles = staging.latest_per_key(seed.filter("job_title_id IS NOT NULL"), ["job_title_id"],
                                     [F.col("job_level").asc_nulls_last(), F.col("job_family").asc_nulls_last()])
-    latest = _latest_of_month(spark, tables, "job_title_id", "salary_cents")
+    latest = latest_of_month(spark, tables, "job_title_id", "salary_cents")
     paid = F.when(F.col("salary_cents") > 0, F.col("salary_cents"))
 
     def dollars(cents):
