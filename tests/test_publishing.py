@@ -44,12 +44,18 @@ def test_anonymous_workforce(spark, folder, request):
     assert found.filter("employees < 5").isEmpty()
 
 
+def tells_apart(rows, at):
+    """Whether no two rows are equal at these places."""
+    seen = set()
+    return all((value := tuple(row[i] for i in at)) not in seen and not seen.add(value) for row in rows)
+
+
 def keys_by_trying_all(rows, columns):
-    """Minimal identifying sets, by counting the distinct values of every set of columns."""
+    """Minimal identifying sets, by trying every set of columns."""
     rows, keys = set(rows), []
     for size in range(1, len(columns) + 1) if len(rows) > 1 else ():
         for at in itertools.combinations(range(len(columns)), size):
-            if not any(set(key) <= set(at) for key in keys) and len({tuple(r[i] for i in at) for r in rows}) == len(rows):
+            if not any(set(key) <= set(at) for key in keys) and tells_apart(rows, at):
                 keys.append(at)
     return sorted(sorted(columns[i] for i in key) for key in keys)
 
