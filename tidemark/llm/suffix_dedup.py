@@ -171,19 +171,24 @@ def merged_passages(transforms: list[np.ndarray], length: int = LENGTH) -> tuple
     for first, part in zip(firsts, transforms):
         before[first + np.argsort(part, kind="stable")] = first + np.arange(len(part))
     marks = np.concatenate([first + np.arange(np.count_nonzero(part == 0)) for first, part in zip(firsts, transforms)])
-    # Two bytes a pass.  What lies beyond a string's start doesn't matter: no passage reaches there.
+    # Two bytes a pass.  Key 0 marks what grew beyond its string's start: no passage reaches there.
     pairs, before_both = symbols[before].astype(np.uint16) << 8 | symbols, before[before]
+    pairs[(symbols == 0) | (symbols[before] == 0)] = 0
     order, group = np.arange(len(symbols), dtype=np.int32), np.zeros(len(symbols), np.int32)
     for bytes_more in [2] * (length // 2) + [1] * (length % 2):
         keys, longer = (pairs, before_both) if bytes_more == 2 else (symbols, before)
         key = keys.take(order)
+        inside = np.flatnonzero(key)
+        key, order, group = key.take(inside), order.take(inside), group.take(inside)
         step = np.argsort(key, kind="stable")  # of small numbers: a counting sort
         key, group = key.take(step), group.take(step)
         order = longer.take(order.take(step))
-        new = np.zeros(len(order), bool)
-        np.logical_or(key[1:] != key[:-1], group[1:] != group[:-1], out=new[1:])
-        group = np.cumsum(new, dtype=np.int32)
-    named = np.empty(len(order), np.int32)
+        new = np.ones(len(order) + 1, bool)
+        np.logical_or(key[1:] != key[:-1], group[1:] != group[:-1], out=new[1:-1])
+        # A suffix that is like no other at this depth stays so when it grows, and needs no further passes.
+        together = np.flatnonzero(~(new[:-1] & new[1:]))
+        order, group = order.take(together), np.cumsum(new[:-1], dtype=np.int32).take(together)
+    named = np.arange(len(symbols), 2 * len(symbols))  # a number of its own for each, but for those still together
     named[order] = group
     at, string, steps, found = marks, np.arange(len(marks)), 0, []
     while len(at):  # from the end of every string to its start
