@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tidemark.context import RunContext, date_lit, new_work_dir, ts_lit
 from tidemark.functions import midnight
 from tidemark.operators import checks, incremental, scd, staging
+from tidemark.operators.differences import row_differences
 from tidemark.plans import defaults
 from tidemark.plans.employee_sql import AS_OF_INSTANT
 from tidemark.plans.employees import (CURRENT_COLUMNS, FACT_COLUMNS, EmployeeReplay, current_table,
@@ -262,13 +263,27 @@ def _latest(df: DataFrame) -> DataFrame:
     return staging.latest_per_key(df, ["employee_id"], staging.latest_record_order())
 
 
-def merge_upsert_batch(spark: SparkSession, tables: str, landing_date: str = defaults.LANDING_DATE) -> DataFrame:
-    """Merge one landing day's latest record per employee into the earlier latest records."""
+def _before_and_after_merge(spark: SparkSession, tables: str, landing_date: str) -> tuple[DataFrame, DataFrame]:
     typed = _typed_with_landing(spark, tables)
     day = F.to_date("landed_at")
     target = _latest(typed.filter(day < date_lit(landing_date))).select(*TYPED_COLUMNS)
     batch = _latest(typed.filter(day == date_lit(landing_date))).select(*TYPED_COLUMNS)
-    return incremental.merge_upsert(target, batch, ["employee_id"])
+    return target, incremental.merge_upsert(target, batch, ["employee_id"])
+
+
+def merge_upsert_batch(spark: SparkSession, tables: str, landing_date: str = defaults.LANDING_DATE) -> DataFrame:
+    """Merge one landing day's latest record per employee into the earlier latest records."""
+    return _before_and_after_merge(spark, tables, landing_date)[1]
+
+
+def merged_batch_differences(spark: SparkSession, tables: str, landing_date: str = defaults.LANDING_DATE) -> DataFrame:
+    """Audit one landing day's merge row by row: what it added to the employee table and what it replaced."""
+    stored = []
+    for name, version in zip(("before-merge", "after-merge"), _before_and_after_merge(spark, tables, landing_date)):
+        path = f"{new_work_dir(spark, name)}/rows"
+        version.write.parquet(path)
+        stored.append(spark.read.schema(version.schema).parquet(path))
+    return row_differences(*stored, ["employee_id"])
 
 
 def delete_insert_batch(spark: SparkSession, tables: str, landing_date: str = defaults.LANDING_DATE) -> DataFrame:

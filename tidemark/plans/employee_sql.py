@@ -196,6 +196,17 @@ SELECT * FROM t WHERE employee_id IS NULL
    OR employee_id NOT IN (SELECT employee_id FROM b WHERE employee_id IS NOT NULL)
 """
 
+MERGED_BATCH_DIFFERENCES_SQL = f"""
+WITH before AS ({_latest_sql(f"CAST(landed_at AS DATE) < DATE '{defaults.LANDING_DATE}'")}),
+     after AS ({MERGE_UPSERT_BATCH_SQL}),
+     counted AS (SELECT sum(o)::BIGINT AS n_old, sum(n)::BIGINT AS n_new, * EXCLUDE (o, n)
+                 FROM (SELECT 1 AS o, 0 AS n, * FROM before UNION ALL SELECT 0, 1, * FROM after) GROUP BY ALL),
+     known AS (SELECT max(n_old) OVER k AS most_old, max(n_new) OVER k AS most_new, * FROM counted WINDOW k AS (PARTITION BY employee_id))
+SELECT CASE WHEN most_old = 0 THEN 'added' WHEN most_new = 0 THEN 'removed' ELSE 'changed' END AS difference,
+       * EXCLUDE (most_old, most_new)
+FROM known WHERE n_old != n_new
+"""
+
 DELETE_INSERT_BATCH_SQL = f"""
 WITH s AS ({_STAGED_LANDED}),
      t AS (SELECT {_TYPED} FROM s WHERE CAST(landed_at AS DATE) < DATE '{defaults.LANDING_DATE}'),
