@@ -25,11 +25,12 @@ def brute_scores(texts):
     return [sum(math.log(chance(t, i)) for i in range(2, len(t))) / (len(t) - 2) if len(t) > 2 else None for t in padded]
 
 
-def test_scores_equal_plain_counts(spark):
+@pytest.mark.parametrize("block_bytes", [4000, 1 << 20])
+def test_scores_equal_plain_counts(spark, block_bytes):
     texts = [sentence(1, 60), sentence(1, 60), sentence(2, 40) + " " + sentence(1, 20), "One", "one", "only here", None, "", " ?! ",
              "a a a a a", "the cat sat on the mat", "The cat, the cat sat!", "w1 " * 5000]
     rows = [(i, text) for i, text in enumerate(texts)]
-    got = {r.doc_id: r for r in score_documents(documents(spark, rows)).collect()}
+    got = {r.doc_id: r for r in score_documents(documents(spark, rows), block_bytes).collect()}
     assert [got[i].n_words for i in range(len(texts))] == [len(words(t)) for t in texts]
     for i, want in enumerate(brute_scores(texts)):
         assert got[i].score == (want if want is None else pytest.approx(want)), texts[i]

@@ -1,66 +1,120 @@
-"""Score documents with a stupid-backoff language model of the whole corpus, as joins of count tables.
+"""Score documents with a stupid-backoff language model of the whole corpus.
 
 Every occurrence is left out of its own counts.  So a phrase seen nowhere else backs off
 to its shorter ending, at ``BACKOFF`` times that one's relative frequency.
+
+1. Blocks of documents count their phrases of one to three words.
+2. The counts are dealt out by the phrases' hashes and added up, which gives the count tables.
+3. Each block gets back, in the order of its own phrases, how often the other blocks have
+   them.  It looks up the phrases of its documents and adds up their scores.
+
+So each different phrase of a block travels once, as 8 bytes, however often it occurs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.llm.stored import stored
 from tidemark.llm.text import words_of
 
 BACKOFF = 0.4
+#: Text in a block of documents; there are as many ranges of hashes as blocks.
+BLOCK_BYTES = 4 << 20
+_SEEDS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+
+
+def _hashed(*words: np.ndarray) -> np.ndarray:
+    """One number per phrase; phrases of different lengths or orders have different ones."""
+    mixed = np.full(len(words[0]), len(words), np.uint64)
+    for word in words:
+        mixed = (mixed ^ word) * _SEEDS[0]
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * _SEEDS[1]
+        mixed ^= mixed >> np.uint64(29)
+    return mixed * _SEEDS[2]
+
+
+class Phrases:
+    """The different phrases of a block of documents, and which of them end at each word."""
+
+    def __init__(self, table: pa.Table, ranges: int):
+        lists = pa.concat_arrays(table["words"].chunks)
+        self.lengths = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        word = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+        place = np.arange(len(word)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
+        earlier = lambda back: np.where(place >= back, np.roll(word, back), np.uint64(0))  # before a text stand empty words
+        last, last_but_one = earlier(1), earlier(2)
+        ends = [_hashed(word), _hashed(last, word), _hashed(last_but_one, last, word)]
+        before = [_hashed(last), _hashed(last_but_one, last)]
+        self.keys, at = np.unique(np.concatenate(ends + before), return_inverse=True)
+        self.one, self.two, self.three, self.before_two, self.before_three = np.split(at, 5)
+        #: How often each phrase occurs, and how often a word follows it.
+        self.times = np.bincount(at[:3 * len(word)], minlength=len(self.keys))
+        self.followed = np.bincount(at[3 * len(word):], minlength=len(self.keys))
+        of = (self.keys % np.uint64(ranges)).astype(np.int64)
+        order = np.argsort(of, kind="stable")
+        cuts = np.flatnonzero(np.diff(of[order], prepend=-1, append=-1)) if len(order) else np.zeros(1, np.int64)
+        #: The places of the phrases of each range.
+        self.parts = {int(of[order[a]]): order[a:b] for a, b in zip(cuts[:-1], cuts[1:])}
+
+
+def _count_phrases(ranges: int):
+    def work(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        phrases = Phrases(table, ranges)
+        blobs = lambda values: pa.array([values[at].tobytes() for at in phrases.parts.values()], pa.binary())
+        return pa.table({"range": pa.array(phrases.parts, pa.int64()), "block": pa.array([key[0].as_py()] * len(phrases.parts), pa.int64()),
+                         "keys": blobs(phrases.keys), "times": blobs(phrases.times), "followed": blobs(phrases.followed)})
+    return work
+
+
+def _add_counts(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    """For each block, how often the others have its phrases of this range."""
+    column = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
+    keys, at = np.unique(column("keys", np.uint64), return_inverse=True)
+    cuts = np.cumsum([len(x) // 8 for x in table["keys"].to_pylist()])[:-1]
+
+    def elsewhere(name: str) -> pa.Array:
+        own = column(name, np.int64)
+        total = np.zeros(len(keys), np.int64)
+        np.add.at(total, at, own)
+        return pa.array([x.tobytes() for x in np.split(total[at] - own, cuts)], pa.binary())
+
+    return pa.table({"block": table["block"], "range": pa.array([key[0].as_py()] * table.num_rows, pa.int64()),
+                     "times": elsewhere("times"), "followed": elsewhere("followed")})
+
+
+def _score(ranges: int, n_words: int):
+    def work(table: pa.Table, elsewhere: pa.Table) -> pa.Table:
+        phrases = Phrases(table, ranges)
+        times, followed = phrases.times, phrases.followed
+        for part, more_times, more_followed in zip(*(elsewhere[c].to_pylist() for c in ("range", "times", "followed"))):
+            times[phrases.parts[part]] += np.frombuffer(more_times, np.int64)
+            followed[phrases.parts[part]] += np.frombuffer(more_followed, np.int64)
+        one, two, three = (times[at] - 1 for at in (phrases.one, phrases.two, phrases.three))  # without the occurrence itself
+        before_two, before_three = (np.maximum(followed[at] - 1, 1) for at in (phrases.before_two, phrases.before_three))
+        chance = np.where(three > 0, three / before_three, np.where(
+            two > 0, BACKOFF * two / before_two, BACKOFF ** 2 * np.maximum(one, 0.5) / n_words))
+        sums = np.bincount(np.repeat(np.arange(len(phrases.lengths)), phrases.lengths), np.log(chance), len(phrases.lengths))
+        empty = phrases.lengths == 0
+        return pa.table({"doc_id": table["doc_id"], "n_words": phrases.lengths,
+                         "score": pa.array(sums / np.maximum(phrases.lengths, 1), pa.float64(), mask=empty)})
+    return work
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id``, ``n_words`` and ``score`` (mean log probability of a word) for every row of ``docs``.
 
     Other columns than ``doc_id`` and ``text`` are ignored.  Texts without words, null ones
     too, have a null score.  Rows are scored one by one, also those with a repeated or null id.
     """
-    # Rows equal in id and text have the same mean, so these two are key enough.
-    key = ["doc_id", "text_hash"]
-    words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("words"))
-
-    def phrase(i: Column) -> Column:
-        word = lambda back: F.coalesce(F.get("words", i - back), F.lit(""))  # before the text stand empty words
-        return F.struct(F.xxhash64(word(2), word(1), word(0)).alias("three"), F.xxhash64(word(1), word(0)).alias("two"),
-                        F.xxhash64(word(0)).alias("one"), F.xxhash64(word(2), word(1)).alias("before_two"),
-                        F.xxhash64(word(1)).alias("before_one"))
-
-    places = F.when(F.size("words") > 0, F.transform(F.sequence(F.lit(0), F.size("words") - 1), phrase))
-    phrases = words.select(*key, F.explode(places).alias("p")).select(*key, "p.*")
-    pair_scores = stored(_pair_scores(phrases), "pair-scores")
-
-    # A phrase of three words seen elsewhere corrects the score of its last two.
-    triples = phrases.groupBy("three", "two", "before_two").agg(F.count("*").alias("n"))
-    contexts = triples.groupBy("before_two").agg(F.sum("n").alias("n_before"))
-    corrections = triples.where("n > 1").join(contexts, "before_two").join(pair_scores, "two") \
-        .select("three", (F.log((F.col("n") - 1) / (F.col("n_before") - 1)) - F.col("score")).alias("score"))
-
-    def sums(size: str, scores: DataFrame) -> DataFrame:
-        return phrases.groupBy(*key, size).agg(F.count("*").alias("times")).join(scores, size) \
-            .groupBy(*key).agg(F.sum(F.col("times") * F.col("score")).alias("sum"), F.sum("times").alias("times"))
-
-    corrected = sums("three", corrections).withColumn("times", F.lit(0).cast("long"))  # the pairs count each word
-    means = sums("two", pair_scores).unionByName(corrected) \
-        .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg((F.sum("sum") / F.sum("times")).alias("score"))
-    return words.select(*key, F.size("words").cast("long").alias("n_words")) \
-        .join(means, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left") \
-        .select("doc_id", "n_words", "score")
-
-
-def _pair_scores(phrases: DataFrame) -> DataFrame:
-    """``two`` and ``score``, the log chance of its last word by the pair, or by the word alone if only seen here."""
-    pairs = phrases.groupBy("two", "one", "before_one").agg(F.count("*").alias("n"))
-    contexts = pairs.groupBy("before_one").agg(F.sum("n").alias("n_before"))
-    singles = pairs.groupBy("one").agg(F.sum("n").alias("n_one"))
-    total = singles.agg(F.sum("n_one").alias("total"))
-    seen = pairs.where("n > 1").join(contexts, "before_one") \
-        .select("two", F.log(BACKOFF * (F.col("n") - 1) / (F.col("n_before") - 1)).alias("score"))
-    chance = BACKOFF ** 2 * F.greatest(F.col("n_one") - 1, F.lit(0.5)) / F.col("total")
-    unseen = pairs.where("n = 1").join(singles.crossJoin(F.broadcast(total)), "one").select("two", F.log(chance).alias("score"))
-    return seen.unionByName(unseen)
+    size, n_words = docs.agg(F.sum(F.octet_length("text")), F.sum(F.size(words_of(F.col("text"))))).first()
+    blocks = max(1, -(-(size or 0) // block_bytes))
+    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")).repartition(blocks, "block")
+    rows = dealt.select("doc_id", "block", F.transform(words_of(F.col("text")), lambda word: F.xxhash64(word)).alias("words"))
+    counts = rows.groupBy("block").applyInArrow(_count_phrases(blocks), "range long, block long, keys binary, times binary, followed binary")
+    elsewhere = counts.groupBy("range").applyInArrow(_add_counts, "block long, range long, times binary, followed binary")
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("n_words", T.LongType()), T.StructField("score", T.DoubleType())])
+    return rows.groupBy("block").cogroup(elsewhere.groupBy("block")).applyInArrow(_score(blocks, n_words or 0), schema)
