@@ -2,7 +2,7 @@
 
 from tests.llm.brute import documents, sentence
 from tidemark.llm.near_dups import drop_near_duplicates, near_duplicates
-from tidemark.llm.suffix_dedup import LENGTH, drop_repeated_passages, remove_repeated_passages
+from tidemark.llm.suffix_dedup import LENGTH, drop_repeated_passages, joined, remove_repeated_passages, sorted_passages
 
 
 def changed(text, *places):
@@ -72,6 +72,19 @@ def test_passages_of_smaller_ids_are_cut_to_the_byte(spark):
     assert left.columns == docs.columns and left.where("doc_id = 47").isEmpty()
 
 
+def test_passages_are_sorted_to_their_length():
+    strings = [b"z" * 130, b"", BASE.encode()[:300], b"\0" * 60, b"a" * 49, BASE.encode()[100:220], b"z" * 51, b"z" * 49 + b"y"]
+    for length in (8, 21, LENGTH):
+        ranks = {}
+        for string, start, rank in zip(*(x.tolist() for x in sorted_passages(joined(strings), length))):
+            ranks[string, start] = rank
+        passages = {(i, at): s[at:at + length] for i, s in enumerate(strings) for at in range(len(s) - length + 1)}
+        assert ranks.keys() == passages.keys()
+        first = {passages[place]: rank for place, rank in ranks.items()}
+        assert all(first[passages[place]] == rank for place, rank in ranks.items())
+        assert sorted(first, key=first.get) == sorted(first) and len(set(first.values())) == len(first)
+
+
 def test_columns_with_the_names_of_results_and_genuine_replacement_characters(spark):
     passage = "ü This passage stands in two documents, word for word, ü"
     texts = [(1, passage), (2, f"a\ufffdb{passage[1:-1]}ü\ufffd"), (3, "alone")]

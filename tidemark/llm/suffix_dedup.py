@@ -5,18 +5,17 @@ A passage is any string of ``LENGTH`` bytes.  Its *anchor*, the least hashed run
 anchors.  Neighbouring passages that share their anchor form one string of text.
 
 1. Blocks of documents report their anchors; those found in one document only drop out.
-2. Each block builds the Burrows-Wheeler transforms of its remaining strings, one for
-   each range of anchors.
-3. The transforms of a range are merged by refining their interleave: each pass sorts the
-   suffixes by two more bytes, with stable counting sorts and without comparing suffixes.
-   Suffixes that are still together at a depth of ``LENGTH`` share a common prefix of that
-   length: a repeated passage.  The smallest document id of each goes back to the blocks.
+2. Each block sends its remaining strings to ranges of anchors.
+3. Each range builds a suffix array of its different strings, sorted to a depth of
+   ``LENGTH`` by doubling: the ranks at one depth, taken in pairs, give those at twice the
+   depth.  Suffixes that share a rank in the end share a repeated passage.  The smallest
+   document id of each goes back to the blocks.
 4. The blocks cut what these ids say from their documents.
 
-Copies collapse within a block: a string that very many documents share reaches a merge
+Copies collapse within a block: a string that very many documents share reaches a range
 at most once from each block.  A string that is the only one with its anchor everywhere
-has nothing to be merged with, so only its hash goes there, not its text.  An anchor with
-very many strings, as the edges of a common line have, would burden one merge: its passages
+has nothing to be compared with, so only its hash goes there, not its text.  An anchor with
+very many strings, as the edges of a common line have, would burden one range: its passages
 are spread over all ranges by hashes of their own bytes, so equal ones still meet.
 """
 
@@ -33,7 +32,7 @@ from pyspark.sql import types as T
 LENGTH, ANCHOR = 50, 16
 #: Text in a block of documents; there are as many ranges of anchors as blocks.
 BLOCK_BYTES = 4 << 20
-#: Most strings of one anchor that are merged together: about a block of text.
+#: Most strings of one anchor that are sorted together: about a block of text.
 MOST_STRINGS = BLOCK_BYTES // (2 * LENGTH)
 #: Text whose anchors are looked for at once: small enough for a processor's cache.
 _STEP = 1 << 18
@@ -131,75 +130,44 @@ class Block:
         self.keys = np.where(self.heavy, self.whole, self.anchors)
 
 
-def transform(strings: list[bytes]) -> np.ndarray:
-    """The Burrows-Wheeler transform of strings, each closed by an end mark (0) that sorts by the string's place."""
+def joined(strings: list[bytes]) -> np.ndarray:
+    """Strings one after the other, each closed by an end mark (0)."""
     data = np.frombuffer(b"\0".join([*strings, b""]), np.uint8) + np.uint8(1)  # no byte of UTF-8 text is 255
-    ends = np.cumsum([len(s) + 1 for s in strings]) - 1
-    data[ends] = 0
-    left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(data))  # bytes before the end mark
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    rank = _words(padded)[:len(data)].byteswap()
-    rank &= ~np.uint64(0) << (np.uint64(8) * (np.uint64(8) - np.minimum(left, 8).astype(np.uint64)) % np.uint64(64))
-    rank[left == 0] = 0
-    depth = 8
-    while True:
-        order = np.argsort(rank, kind="stable")
-        step = np.diff(rank[order], prepend=rank[order[:1]]) != 0
-        named = np.empty(len(data), np.int64)
-        named[order] = np.cumsum(step) + 1
-        if depth > left.max():
-            break
-        further = np.zeros(len(data), np.int64)
-        more = np.flatnonzero(left >= depth)
-        further[more] = named[more + depth]
-        rank = named * (len(data) + 2) + further
-        depth *= 2
-    return data[order - 1]  # before the first string stands the last one's end mark
+    data[np.cumsum([len(s) + 1 for s in strings]) - 1] = 0
+    return data
 
 
-def merged_passages(transforms: list[np.ndarray], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge transforms and name the passages of all their strings.
+def sorted_passages(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort the suffixes of joined strings by their first ``length`` bytes, at least 8, and name their passages.
 
-    Returns, for each passage of ``length`` bytes, the number of its string (counted through
-    all transforms), its start in the string and a number that equal passages share.
+    Returns, for each passage of ``length`` bytes, the number of its string, its start in the
+    string and its rank, which only equal passages share.
     """
-    if not transforms:
-        return (np.zeros(0, np.int64),) * 3
-    symbols = np.concatenate(transforms)
-    firsts = np.cumsum([0, *map(len, transforms)])
-    before = np.empty(len(symbols), np.int32)  # the suffix that is longer by the byte before
-    for first, part in zip(firsts, transforms):
-        before[first + np.argsort(part, kind="stable")] = first + np.arange(len(part))
-    marks = np.concatenate([first + np.arange(np.count_nonzero(part == 0)) for first, part in zip(firsts, transforms)])
-    # Two bytes a pass.  Key 0 marks what grew beyond its string's start: no passage reaches there.
-    pairs, before_both = symbols[before].astype(np.uint16) << 8 | symbols, before[before]
-    pairs[(symbols == 0) | (symbols[before] == 0)] = 0
-    order, group = np.arange(len(symbols), dtype=np.int32), np.zeros(len(symbols), np.int32)
-    for bytes_more in [2] * (length // 2) + [1] * (length % 2):
-        keys, longer = (pairs, before_both) if bytes_more == 2 else (symbols, before)
-        key = keys.take(order)
-        inside = np.flatnonzero(key)
-        key, order, group = key.take(inside), order.take(inside), group.take(inside)
-        step = np.argsort(key, kind="stable")  # of small numbers: a counting sort
-        key, group = key.take(step), group.take(step)
-        order = longer.take(order.take(step))
-        new = np.ones(len(order) + 1, bool)
-        np.logical_or(key[1:] != key[:-1], group[1:] != group[:-1], out=new[1:-1])
-        # A suffix that is like no other at this depth stays so when it grows, and needs no further passes.
-        together = np.flatnonzero(~(new[:-1] & new[1:]))
-        order, group = order.take(together), np.cumsum(new[:-1], dtype=np.int32).take(together)
-    named = np.arange(len(symbols), 2 * len(symbols))  # a number of its own for each, but for those still together
-    named[order] = group
-    at, string, steps, found = marks, np.arange(len(marks)), 0, []
-    while len(at):  # from the end of every string to its start
-        if steps >= length:
-            found.append((string, np.full(len(at), steps), named[at]))
-        more = symbols[at] != 0
-        at, string, steps = before[at[more]], string[more], steps + 1
-    string, to_end, name = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
-    size = np.zeros(len(marks), np.int64)
-    np.maximum.at(size, string, to_end)
-    return string, size[string] - to_end, name
+    ends = np.flatnonzero(data == 0)
+    sizes = np.diff(ends, prepend=-1)
+    left = np.repeat(ends.astype(np.int32), sizes) - np.arange(len(data), dtype=np.int32)  # bytes before the end mark
+    rank = np.zeros(len(data), np.int64)
+    at = np.flatnonzero(left >= 8)
+    key, group, depth = _words(np.append(data, np.zeros(8, np.uint8)))[at].byteswap(), np.zeros(len(at), np.int64), 8
+    while len(at):
+        order = np.argsort(key)
+        key, at, group = key[order], at[order], group[order]
+        places, new = np.arange(len(at)), np.diff(key, prepend=~key[:1]) != 0
+        # A group keeps the ranks from its own on, so that those of other groups stay as they are.
+        before = np.maximum.accumulate(np.where(np.diff(group, prepend=-1) != 0, places, 0))
+        group = group + np.maximum.accumulate(np.where(new, places, 0)) - before
+        rank[at] = group
+        if depth == length:
+            break
+        # A suffix that is like no other at this depth needs no further sorting.
+        more = min(depth, length - depth)
+        depth += more
+        further = np.flatnonzero(~(new & np.append(new[1:], True)) & (left[at] >= depth))
+        at, group = at[further], group[further]
+        key = group << 32 | rank[at + more]
+    passages = np.flatnonzero(left >= length)
+    string = np.repeat(np.arange(len(ends)), sizes)[passages]
+    return string, passages - (ends - sizes + 1)[string], rank[passages]
 
 
 def _blobs(**columns) -> pa.Table:
@@ -261,9 +229,9 @@ def _repeated_anchors(most_strings: int):
     return work
 
 
-def _build_transforms(ranges: int):
+def _collect_strings(ranges: int):
     def work(key: tuple[pa.Scalar, ...], table: pa.Table, repeated: pa.Table) -> pa.Table:
-        out = {name: [] for name in ("range", "block", "_transform", "_whole", "_first", "_several", "_alone", "_heavy")}
+        out = {name: [] for name in ("range", "block", "_text", "_whole", "_first", "_several", "_alone", "_heavy")}
         if table.num_rows and repeated.num_rows:
             block = Block(table)
             known = np.frombuffer(b"".join(repeated["_anchors"].to_pylist()), np.uint64)
@@ -277,13 +245,13 @@ def _build_transforms(ranges: int):
             new = np.flatnonzero(np.diff(block.whole[at], prepend=~block.whole[at[:1]]) != 0)
             first, last = at[new], at[np.append(new[1:], len(at))[:len(new)] - 1]
             for r, own in _split(block.keys[first], ranges):
-                own = own[np.argsort(alone[first[own]], kind="stable")]  # those to be merged come first
+                own = own[np.argsort(alone[first[own]], kind="stable")]  # those to be sorted come first
                 chosen = first[own]
                 lone = alone[chosen]
                 strings = [block.texts[row][start:start + n + LENGTH - 1] for row, start, n in zip(
                     block.rows[chosen[~lone]], block.starts[chosen[~lone]], block.passages[chosen[~lone]])]
                 ids = block.ids[block.rows[chosen]]
-                for name, value in zip(out, (r, key[0].as_py(), transform(strings) if strings else b"", block.whole[chosen], ids,
+                for name, value in zip(out, (r, key[0].as_py(), joined(strings) if strings else b"", block.whole[chosen], ids,
                                              ids != block.ids[block.rows[last[own]]], lone,
                                              np.where(block.heavy[chosen], block.anchors[chosen], np.uint64(0)))):
                     out[name].append(value)
@@ -291,31 +259,38 @@ def _build_transforms(ranges: int):
     return work
 
 
-def _merge_transforms(table: pa.Table) -> pa.Table:
+def _compare_strings(table: pa.Table) -> pa.Table:
     """For each block, the runs of passages in its strings that some document of the block must lose."""
     column = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
     whole, ids, several, alone, heavy = (column(name, kind) for name, kind in (
         ("_whole", np.uint64), ("_first", np.int64), ("_several", bool), ("_alone", bool), ("_heavy", np.uint64)))
-    string, start, name = merged_passages([np.frombuffer(x, np.uint8) for x in table["_transform"].to_pylist() if x])
-    string = np.flatnonzero(~alone)[string]
-    _, lone = np.unique(whole[alone], return_inverse=True)  # one entry stands for all passages of such a string
-    names = int(name.max(initial=-1)) + 1
-    string, start = np.append(string, np.flatnonzero(alone)), np.append(start, np.zeros(len(lone), np.int64))
-    name = np.append(name, lone + names)
-    first = np.full(int(name.max(initial=0)) + 1, _LAST)
-    np.minimum.at(first, name, ids[string])
+    # Blocks often send the same strings: each is sorted once.
+    _, one, which = np.unique(whole, return_index=True, return_inverse=True)
+    least = np.full(len(one), _LAST)
+    np.minimum.at(least, which, ids)
+    chosen = np.zeros(len(whole), bool)
+    chosen[one] = True
+    data = column("_text", np.uint8)
+    data = data[np.repeat(chosen[~alone], np.diff(np.flatnonzero(data == 0), prepend=-1))]
+    string, start, name = sorted_passages(data)
+    string = which[np.flatnonzero(chosen & ~alone)][string]
+    first = np.full(len(data), _LAST)
+    np.minimum.at(first, name, least[string])
     first = first[name]
-    lost = np.flatnonzero((first < ids[string]) | several[string])
-    lost = lost[np.lexsort((start[lost], string[lost]))]
-    string, start, first = string[lost], start[lost], first[lost]
-    new = np.ones(len(lost), bool)
-    new[1:] = (np.diff(string) != 0) | (np.diff(start) != 1) | (np.diff(first) != 0)
-    new = np.flatnonzero(new)
-    count = np.where(alone[string[new]], _ALL, np.diff(np.append(new, len(lost))))
-    string, start, first = string[new], start[new], first[new]
+    new = np.flatnonzero((np.diff(string, prepend=-1) != 0) | (np.diff(first, prepend=-1) != 0))
+    count = np.diff(np.append(new, len(string)))
+    lone = which[np.flatnonzero(chosen & alone)]  # one run stands for all passages of such a string
+    string, start, count, first = (np.append(x, y) for x, y in (
+        (string[new], lone), (start[new], np.zeros(len(lone), np.int64)), (count, np.full(len(lone), _ALL)), (first[new], least[lone])))
+    order = np.argsort(string, kind="stable")
+    low, high = (np.searchsorted(string[order], which, side) for side in ("left", "right"))
+    sent = np.repeat(np.arange(len(which)), high - low)
+    run = order[np.arange(len(sent)) - np.repeat(np.cumsum(high - low) - high, high - low)]
+    lost = (first[run] < ids[sent]) | several[sent]
+    sent, run = sent[lost], run[lost]
     sizes = np.cumsum([len(x) // 8 for x in table["_whole"].to_pylist()])
-    cuts = np.searchsorted(string, sizes)[:-1]
-    parts = [np.split(x, cuts) for x in (whole[string], start, count, first, heavy[string])]
+    cuts = np.searchsorted(sent, sizes)[:-1]
+    parts = [np.split(x, cuts) for x in (whole[sent], start[run], count[run], first[run], heavy[sent])]
     return _blobs(block=table["block"].to_pylist(), _whole=parts[0], _start=parts[1], _count=parts[2], _first=parts[3],
                   _heavy=[np.unique(x[x != 0]) for x in parts[4]])
 
@@ -369,8 +344,8 @@ def remove_repeated_passages(docs: DataFrame, most_strings: int = MOST_STRINGS)
     repeated = anchors.groupBy("range").applyInArrow(
         _repeated_anchors(most_strings), "block long, _anchors binary, _alone binary, _heavy binary")
     parts = rows.groupBy("_block").cogroup(repeated.groupBy("block")).applyInArrow(
-        _build_transforms(blocks), "range long, block long, _transform binary, _whole binary, _first binary, _several binary, _alone binary, _heavy binary")
-    passages = parts.groupBy("range").applyInArrow(_merge_transforms, "block long, _whole binary, _start binary, _count binary, _first binary, _heavy binary")
+        _collect_strings(blocks), "range long, block long, _text binary, _whole binary, _first binary, _several binary, _alone binary, _heavy binary")
+    passages = parts.groupBy("range").applyInArrow(_compare_strings, "block long, _whole binary, _start binary, _count binary, _first binary, _heavy binary")
     schema = T.StructType([*docs.schema.fields, T.StructField("_kept", T.BinaryType()), T.StructField("_removed", T.LongType()),
                            T.StructField("_spans", T.LongType())])
     return rows.groupBy("_block").cogroup(passages.groupBy("block")).applyInArrow(_cut_documents, schema)
