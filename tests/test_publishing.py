@@ -6,6 +6,7 @@ import random
 import pytest
 
 from tests.oracle import assert_same, duck
+from tidemark.operators import keys
 from tidemark.operators.changes import change_feed
 from tidemark.operators.keys import minimal_keys
 from tidemark.plans import publishing
@@ -77,3 +78,12 @@ def test_keys_of_small_random_tables(spark, seed):
     rows += rows[:3]
     table = spark.createDataFrame(rows, "a int, b int, c int, d int, e int")
     assert minimal_keys(table) == keys_by_trying_all(rows, "abcde")
+
+
+def test_key_search_stores_no_rows(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(keys, "new_work_dir", lambda _, name: str(tmp_path / f"{name}-{random.random()}"))
+    table = spark.range(3000).selectExpr("id % 2 a", "if(id < 1500, 0, id % 7) b", "1 - id % 2 c", "sha2(string(id div 2), 512) d")
+    assert minimal_keys(table) == keys_by_trying_all([tuple(r) for r in table.collect()], "abcd") == [["a", "d"], ["c", "d"]]
+    assert 0 < sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 60_000
+    monkeypatch.setattr(keys, "MOST_DOUBTFUL", 0)
+    assert minimal_keys(table) == [["a", "d"], ["c", "d"]]
