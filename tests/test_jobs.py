@@ -202,3 +202,7 @@ def test_a_later_raw_load_replaces_the_table_only_once_it_is_complete(spark, tmp
     assert table.read().count() == 4
     assert daily.load_employees_raw(spark, tables, "2024-03-02", location).count() == 4
     assert sorted(r["last_name"] for r in table.read().collect()) == ["Ash", "Beech", "Elm", "Pine"]
+
+
+def test_daily_quality_counts_ids_apart(spark, sf001):
+    assert "Expand" not in extract.daily_extract_quality(spark, sf001)._jdf.queryExecution().executedPlan().toString()

@@ -350,15 +350,23 @@ def daily_extract_quality(spark: SparkSession, tables: str) -> DataFrame:
     rd = parse_ymd("record_date")
     landing = F.to_date("landed_at")
     df = raw.join(depts, raw["department_id"] == depts["_dept"], "left")
-    return df.groupBy(landing.alias("landing_date")).agg(
+    counts = df.groupBy(landing.alias("landing_date")).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("employee_id").alias("n_employees"),
         F.count_if(F.col("employee_id").isNull()).alias("null_employee_id"),
-        (F.count(F.lit(1)) - F.count_distinct("record_id")).alias("repeated_rows"),
         F.count_if(rd.isNull()).alias("bad_record_date"),
         F.count_if(rd < F.date_sub(landing, 1)).alias("late_rows"),
         F.count_if(F.col("department_id").isNotNull() & F.col("_known").isNull()).alias("orphan_department"),
     )
+    # Distinct ids are counted apart, over rows that hold nothing but a day and an id.
+    ids = F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).cast("long").alias("id")) for c in ("employee_id", "record_id")])
+    distinct = raw.select(landing.alias("landing_date"), F.inline(ids)).where("id IS NOT NULL").distinct() \
+        .groupBy("landing_date").agg(F.count_if(F.col("kind") == "employee_id").alias("n_employees"),
+                                     F.count_if(F.col("kind") == "record_id").alias("n_records"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
+    return counts.unionByName(distinct, allowMissingColumns=True).groupBy("landing_date").agg(
+        total("n_rows"), total("n_employees"), total("null_employee_id"),
+        (F.sum("n_rows") - F.coalesce(F.sum("n_records"), F.lit(0))).alias("repeated_rows"),
+        total("bad_record_date"), total("late_rows"), total("orphan_department"))
 
 
 DAILY_EXTRACT_QUALITY_SQL = f"""
