@@ -134,3 +134,11 @@ def test_audit_hooks_skip_ci_target(spark):
     assert (start["event_type"], start["status"], start["row_count"]) == ("MODEL_START", "RUNNING", None)
     assert audit.log_model_end(spark, "m", prod, at, 7).first()["row_count"] == 7
     assert audit.log_model_start(spark, "m", prod.with_(target="ci"), at).count() == 0
+
+
+def test_distinct_counts_keep_rows_narrow(spark):
+    """Every type of column, with NULLs; no row holds more than one column's value while they are counted."""
+    df = spark.createDataFrame([(1, 2, "a", None), (1, 3, "A", None), (None, 3, "a ", None)], "a int, b int, c string, d date")
+    profile = profiling.column_profile(df)
+    assert {r["column_name"]: r["distinct_count"] for r in profile.collect()} == {"a": 1, "b": 2, "c": 3, "d": 0}
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()

@@ -8,6 +8,7 @@ executors.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -208,15 +209,27 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def _distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``distinct_count`` of the non-NULL values of each column, by its place ``_i``; no row for a column without values."""
+    places: dict[str, list[int]] = {}
+    for i, c in enumerate(cols):
+        places.setdefault(df.schema[c].dataType.simpleString(), []).append(i)
+    counts = []
+    for alike in places.values():
+        values = F.array(*[F.struct(F.lit(i).alias("_i"), F.col(cols[i]).alias("_v")) for i in alike])
+        counts.append(df.select(F.inline(values)).where("_v IS NOT NULL").distinct()
+                      .groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_count")))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def column_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One row per column: counts, NULL share, exact distinct count, min and max.
 
     Minimum and maximum follow each column's own order (numbers
     numerically, text by code point, timestamps in time) and are reported
-    as text.  Two one-row aggregations: counts, minima and maxima in one;
-    exact distinct counts in the other, where Spark expands the rows once
-    per column and pre-combines repeated values before the shuffle, on the
-    columns' own types.
+    as text.  One aggregation finds counts, minima and maxima; exact distinct
+    counts come from one more for each type of column, over narrow rows of a
+    column's number and one value, so that a task's memory holds little else.
     """
     cols = list(cols or df.columns)
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -226,14 +239,12 @@ def column_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
                  _as_text(F.min(c), types[c]).alias(f"_mn{i}"),
                  _as_text(F.max(c), types[c]).alias(f"_mx{i}")]
     basic = df.agg(*aggs)
-    distinct = df.agg(*[F.count_distinct(F.col(c)).alias(f"_dc{i}") for i, c in enumerate(cols)])
-    a = basic.crossJoin(distinct)
-    stack = ", ".join(f"'{c}', _nn{i}, _dc{i}, _mn{i}, _mx{i}" for i, c in enumerate(cols))
-    long = a.selectExpr("_total", f"stack({len(cols)}, {stack}) as "
-                                  "(column_name, non_null_count, distinct_count, min_value, max_value)")
+    stack = ", ".join(f"{i}, '{c}', _nn{i}, _mn{i}, _mx{i}" for i, c in enumerate(cols))
+    long = basic.selectExpr("_total", f"stack({len(cols)}, {stack}) as (_i, column_name, non_null_count, min_value, max_value)") \
+        .join(F.broadcast(_distinct_counts(df, cols)), "_i", "left")
     return long.select(
         "column_name",
         F.col("_total").cast("long").alias("total_count"),
         F.col("non_null_count").cast("long").alias("non_null_count"),
         pct_2dp(F.col("_total") - F.col("non_null_count"), F.col("_total")).alias("null_percentage"),
-        F.col("distinct_count").cast("long").alias("distinct_count"), "min_value", "max_value")
+        F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"), "min_value", "max_value")
