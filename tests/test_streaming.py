@@ -135,6 +135,16 @@ def test_scd_stream_is_the_same_from_one_file_as_from_many(spark, landing, tmp_p
         ("C2", "2024-03-03", "2024-03-05 12:00:00"), ("D", "2024-03-09", "None")]
 
 
+def test_scd_stream_stores_one_record_of_an_id_that_many_share(spark, landing, tmp_path):
+    # Made-up records: a placeholder id that 500 records of each day have.
+    rows = [extract_row(1000 * day + i, 99, f"N{i:03d}", f"2024-03-0{day}", D(2024, 3, day + 1, 3)) for day in (1, 2) for i in range(500)]
+    land(spark, landing, "many", rows)
+    out = jobs.stream_scd_history(spark, None, source=landing, location=str(tmp_path / "state"))
+    assert sorted((r["last_name"], str(r["valid_from"])[:10]) for r in out.collect()) == [("N499", "2024-03-01"), ("N499", "2024-03-02")]
+    stored = spark.read.parquet(str(tmp_path / "state" / "landed")).select("record_id").collect()
+    assert sorted(r["record_id"] for r in stored) == [1499, 2499]
+
+
 def test_history_stream_starts_with_an_empty_file_or_a_half_written_batch(spark, landing, tmp_path):
     (tmp_path / "state" / "history" / "_temporary" / "0").mkdir(parents=True)
     land(spark, landing, "empty", [])

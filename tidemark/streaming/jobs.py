@@ -220,24 +220,37 @@ def stream_run_summary(spark: SparkSession, tables: str, source: str | None = No
 SCD_STREAM_PAYLOAD = ["first_name", "last_name", "date_of_birth", "hire_date", "record_date"]
 
 
+#: Rows that one task sorts at a time, whatever the size of the table.
+ROWS_PER_TASK = 500_000
+
+SAME_DAY = ["employee_id", "landed_day", "record_date", "removed_at"]
+
+
+def _spread(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys`` to as many tasks as ``n_rows`` rows need."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_TASK)), *keys)
+
+
+def _last_of_day(landed: DataFrame) -> DataFrame:
+    """Of the records of an employee that landed on one day with one record date, the last; each notice once."""
+    return staging.latest_per_key(landed, SAME_DAY, [F.col("record_id").desc()])
+
+
 def _scd_versions(landed: DataFrame) -> DataFrame:
     """The versions that landed records and removal notices of some employees add up to.
 
     A record date opens a version if it is later than all that landed on earlier days.  It
-    ends where the next one begins or at the first removal after its start.
+    ends where the next one begins or at the first removal after its start.  Records and
+    notices stay in one frame, so that rows dealt by employee need no further exchange.
     """
-    same = ["employee_id", "landed_day", "record_date"]
-    records = staging.latest_per_key(landed.filter("removed_at IS NULL"), same, [F.col("record_id").desc()])
     earlier = Window.partitionBy("employee_id").orderBy(F.unix_date("landed_day")).rangeBetween(Window.unboundedPreceding, -1)
-    opening = records.withColumn("_before", F.max("record_date").over(earlier)) \
-        .filter(F.col("_before").isNull() | (F.col("record_date") > F.col("_before"))).drop("_before") \
+    events = _last_of_day(landed).withColumn("_before", F.max("record_date").over(earlier)) \
+        .filter("removed_at IS NOT NULL OR _before IS NULL OR record_date > _before").drop("_before") \
         .withColumn("valid_from", midnight("record_date"))
-    removals = landed.filter("removed_at IS NOT NULL").withColumn("valid_from", F.lit(None).cast("timestamp_ntz"))
     # at one instant a removal stands first, as it ends only what began before it
     later = Window.partitionBy("employee_id").orderBy(F.coalesce("removed_at", "valid_from"), F.col("removed_at").isNull()) \
         .rowsBetween(1, Window.unboundedFollowing)
-    return opening.unionByName(removals) \
-        .withColumn("valid_to", F.least(F.min("valid_from").over(later), F.min("removed_at").over(later))) \
+    return events.withColumn("valid_to", F.least(F.min("valid_from").over(later), F.min("removed_at").over(later))) \
         .filter("removed_at IS NULL").withColumn("updated_at", F.col("valid_from")) \
         .select("employee_id", *SCD_STREAM_PAYLOAD, "updated_at", "valid_from", "valid_to")
 
@@ -248,7 +261,9 @@ def stream_scd_history(spark: SparkSession, tables: str, source: str | None = No
 
     Each micro-batch stores what it brought in a folder of its own, which a replayed batch
     replaces, and then computes the history of just the employees it touched anew.  So the
-    result doesn't depend on how the input was cut into micro-batches.  Records without an
+    result doesn't depend on how the input was cut into micro-batches.  Only the last record of
+    an employee, landing day and record date can open a version, so the others aren't stored:
+    an id that very many records share costs no more than any other.  Records without an
     employee id or valid record date are quarantined.  ``removals`` names the notices'
     landing folder; with ``source`` alone there are none.
     """
@@ -271,11 +286,13 @@ def stream_scd_history(spark: SparkSession, tables: str, source: str | None = No
             "employee_id", "record_id", *SCD_STREAM_PAYLOAD, F.to_date("landed_at").alias("landed_day"))
         notices = batch.filter("removed_at IS NOT NULL AND employee_id IS NOT NULL").select("employee_id", "removed_at")
         rows = records.unionByName(notices, allowMissingColumns=True)
-        rows.write.mode("overwrite").parquet(f"{landed}/batch={batch_id}")
+        _last_of_day(_spread(rows, batch.count(), *SAME_DAY)).write.mode("overwrite").parquet(f"{landed}/batch={batch_id}")
         all_landed = spark.read.schema(rows.schema).parquet(landed)
+        dealt = _spread(all_landed, all_landed.count(), "employee_id")
         touched = spark.read.schema(rows.schema).parquet(f"{landed}/batch={batch_id}").select("employee_id").distinct()
-        versions = _scd_versions(all_landed.join(touched, "employee_id", "left_semi")) \
-            .withColumn("snapshot_loaded_at", F.current_timestamp().cast("timestamp_ntz"))
+        if history.exists():  # else every landed row is of this micro-batch
+            dealt = dealt.join(touched, "employee_id", "left_semi")
+        versions = _scd_versions(dealt).withColumn("snapshot_loaded_at", F.current_timestamp().cast("timestamp_ntz"))
         if history.exists():
             versions = history.read().join(touched, "employee_id", "left_anti").unionByName(versions)
         history.write(versions, version=batch_id + 1)
