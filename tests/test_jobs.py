@@ -6,7 +6,7 @@ import pytest
 from tests import oracle
 from tests.fixtures import three_day_calendar, three_day_extract, write_tables
 from tidemark.operators import checks
-from tidemark.plans import daily, employee_jobs, extract
+from tidemark.plans import daily, employee_jobs, employees, extract
 from tidemark.plans.employees import FACT_COLUMNS
 from tidemark.sources import io
 from tidemark.sources.versioned import VersionedTable
@@ -49,6 +49,16 @@ def test_audit_model_events_pair_every_run(spark, tmp_path):
         assert end["log_id"] is not None and end["created_at"] == end["event_timestamp"]
 
 
+def test_a_large_batch_is_merged_from_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(employees, "ROWS_PER_FILE", 1)
+    tables = write_tables(spark, str(tmp_path), three_day_extract(), three_day_calendar())
+    replay = employees.EmployeeReplay(spark, tables, str(tmp_path / "replay"))
+    table = replay.current("merge", audit_log=True)
+    first = spark.read.parquet(str(tmp_path / "replay" / "staged" / "current" / "run_idx=1"))
+    assert len(first.inputFiles()) == first.count() == 4
+    assert replay.row_counts == {1: 4, 2: 5, 3: 5} and table.read().count() == 5
+
+
 def test_daily_run_reports_each_step(spark, tmp_path):
     tables = write_tables(spark, str(tmp_path / "t"), three_day_extract(), three_day_calendar())
     for name in ("departments", "job_titles"):

@@ -39,6 +39,9 @@ SCD_COLUMNS = ["employee_id", *SCD_PAYLOAD, "full_name", "snapshot_loaded_at", "
                "valid_from", "valid_to"]
 FACT_COLUMNS = CURRENT_COLUMNS + ["loaded_at"]
 
+#: Rows of a run's batch in one file at most.
+ROWS_PER_FILE = 100_000
+
 
 def typed_batches(spark: SparkSession, tables: str, runs: list[Run], extra: tuple[str, ...] = ()) -> DataFrame:
     """The typed extract with ``run_idx`` and ``extra`` columns; rows landing after the last run are left out."""
@@ -50,15 +53,17 @@ def typed_batches(spark: SparkSession, tables: str, runs: list[Run], extra: tupl
 
 def current_tops(typed: DataFrame) -> DataFrame:
     """Per run and employee id (NULL ids forming one group): the latest record,
-    a NULL record date ranking first, then the greatest ``record_id``."""
-    return staging.latest_per_key(typed, ["run_idx", "employee_id"], staging.latest_record_order())
+    a NULL record date ranking first, then the greatest ``record_id``.
+
+    The id stands first in the keys, as it tells rows apart sooner than the run while they are sorted."""
+    return staging.latest_per_key(typed, ["employee_id", "run_idx"], staging.latest_record_order())
 
 
 def scd_tops(typed: DataFrame, runs_df: DataFrame) -> DataFrame:
     """Per run and non-NULL employee id: the row with the greatest valid record date,
     then record id, with ``updated_at`` at that date's midnight."""
     valid = typed.filter(F.col("employee_id").isNotNull() & F.col("record_date").isNotNull())
-    tops = staging.latest_per_key(valid, ["run_idx", "employee_id"],
+    tops = staging.latest_per_key(valid, ["employee_id", "run_idx"],
                                   [F.col("record_date").desc(), F.col("record_id").desc()])
     clocks = runs_df.select("run_idx", F.col("clock").alias("snapshot_loaded_at"))
     return tops.withColumn("updated_at", midnight("record_date")).join(clocks, "run_idx")
@@ -170,11 +175,10 @@ class EmployeeReplay:
         if not fs.exists(self.spark, f"{path}/_SUCCESS"):
             if name == "scd":
                 typed.transform(scd_quarantine).write.mode("overwrite").parquet(f"{self.location}/scd_quarantine")
-            # Range-partitioning on (run, employee) gives tasks of even size that
-            # each cover a few consecutive runs, so every run's folder holds few
-            # files however large a run's batch is.
-            (tops.repartitionByRange("run_idx", "employee_id")
-             .write.mode("overwrite").partitionBy("run_idx").parquet(path))
+            # Tasks of even size that each cover a few runs.  A large batch goes to
+            # several files, as a run reads and merges each file in one task.
+            (tops.hint("rebalance", "run_idx").write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE)
+             .partitionBy("run_idx").parquet(path))
         present = {int(n.split("=", 1)[1]) for n in fs.list_names(self.spark, path) if n.startswith("run_idx=")}
         self._staged[name] = present
         self._schemas[name] = tops.drop("run_idx").schema
